@@ -1,0 +1,59 @@
+"""Co-occurrence within a small, fixed set of things, summed over any number of rows."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sales_margin.operators.joins import join_lookup
+
+# The matrix is dense and returns to the application: 2 MB at this size.
+MAX_GRAM_SIZE = 512
+
+
+def with_place(rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
+    """Add ``place``: where the column's value stands in a short list, from 0, else null."""
+    listed = F.posexplode(F.lit(list(values)).cast("array<string>")).alias("place", column)
+    return join_lookup(rows, rows.sparkSession.range(1).select(listed), [column])
+
+
+def gram_matrix(rows: DataFrame, size: int) -> np.ndarray:
+    """Entry (i, j) is the total ``weight`` of the rows whose array ``places`` has both i and j.
+
+    Each task multiplies out its own rows and hands on a single matrix.
+    """
+    if size > MAX_GRAM_SIZE:
+        raise ValueError(f"a Gram matrix has at most {MAX_GRAM_SIZE} rows, not {size}")
+
+    def multiply(batches):
+        total = np.zeros((size, size))
+        for batch in batches:
+            places = batch.column("places")
+            present = np.zeros((batch.num_rows, size))
+            present[places.value_parent_indices().to_numpy(), places.flatten().to_numpy()] = 1
+            total += (present.T * batch.column("weight").to_numpy()) @ present
+        cells = np.flatnonzero(total)
+        yield pa.record_batch({"cell": cells, "total": total.ravel()[cells]})
+
+    summed = (
+        rows.select("places", F.col("weight").cast("double"))
+        .mapInArrow(multiply, "cell bigint, total double")
+        .groupBy("cell")
+        .agg(F.sum("total").alias("total"))
+        .toArrow()
+    )
+    matrix = np.zeros(size * size)
+    matrix[summed["cell"].to_numpy()] = summed["total"].to_numpy()
+    return matrix.reshape(size, size)
+
+
+def invert_positive_definite(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a symmetric, positive definite matrix.
+
+    Not ``np.linalg.inv``: its threaded LU step can deadlock in a process that has forked, as
+    PySpark does to start the JVM.
+    """
+    values, vectors = np.linalg.eigh(matrix)
+    return (vectors / values) @ vectors.T
