@@ -11,8 +11,8 @@ VIN_LENGTH = 17
 
 
 def is_valid_vin(folded_vin: Column) -> Column:
-    """Whether a sale with this VIN is kept. Blanks and fillers pass: their sales are real."""
-    return folded_vin.isNotNull() & (folded_vin != UNKNOWN_VIN)
+    """True unless the VIN is null or unknown. Blanks and fillers pass: their sales are real."""
+    return folded_vin != UNKNOWN_VIN
 
 
 def vin_class(folded_vin: Column) -> Column:

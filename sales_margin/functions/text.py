@@ -13,7 +13,10 @@ WHITE_SPACE = (
 
 def strip(text: Column | str) -> Column:
     """The text without outer white space. Spark's ``trim`` only knows the plain space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Trimming by a set is slow, and hardly any value needs it.
+    bare = _starts_visibly(text) & _starts_visibly(F.substring(text, -1, 1))
+    return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def lower(text: Column | str) -> Column:
@@ -34,3 +37,8 @@ def is_padded(text: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """The runs of letters and digits in the text, in order and in lower case."""
     return F.regexp_extract_all(lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def _starts_visibly(text: Column) -> Column:
+    """Whether the first character is printable ASCII other than the space."""
+    return (text >= "!") & (text < "\x7f")

@@ -16,7 +16,7 @@ from sales_margin.schemas import COST_KEY, SALE, SALE_TO_COST, TABLES
 from sales_margin.sources.batch_tables import KeyedTable
 from sales_margin.sources.monthly_table import MonthlyTable, months_of
 from sales_margin.sources.scratch import new_folder, store
-from sales_margin.sources.tables import read_table
+from sales_margin.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -100,9 +100,7 @@ def reprice(table: MonthlyTable, changes: DataFrame) -> DataFrame:
 
 def write_cost_history(cost_sheet: DataFrame, changes: DataFrame, path: str) -> DataFrame:
     """Replace the table of each key's validity periods, and return it."""
-    periods = validity_periods(cost_sheet, changes)
-    periods.write.mode("overwrite").parquet(path)
-    return periods.sparkSession.read.schema(periods.schema).parquet(path)
+    return write_table(validity_periods(cost_sheet, changes), path)
 
 
 def cost_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

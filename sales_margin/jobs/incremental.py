@@ -11,7 +11,7 @@ from sales_margin.operators.cleaning import merge_copies, paid, valid_sales
 from sales_margin.operators.costing import apply_costs, clean_and_enrich, first_costs
 from sales_margin.operators.joins import join_lookup
 from sales_margin.operators.portions import cut_ascending
-from sales_margin.schemas import ENRICHED_SALE, SALE
+from sales_margin.schemas import ENRICHED_SALE, SALE, TABLES, conform
 from sales_margin.sources.batch_tables import BatchTable
 from sales_margin.sources.monthly_table import MonthlyTable, months_of
 from sales_margin.sources.scratch import new_folder, store
@@ -43,7 +43,8 @@ def merge_batches(
         if table.holds(batch_id):
             inserted.append(0)
         else:
-            table.append(batch_id, apply_costs(_unseen_sales(batch, table.read()), lookup))
+            unseen = _unseen_sales(conform(batch, TABLES["option_sales"]), table.read())
+            table.append(batch_id, apply_costs(unseen, lookup))
             inserted.append(table.read_batches([batch_id]).count())
         log.info("Batch %d inserted %d rows into %s", batch_id, inserted[-1], table.path)
     return inserted
@@ -56,7 +57,7 @@ def refresh_months(
 
     Only months with an arrival are read, and only those that gain a row are written.
     """
-    enriched = store(clean_and_enrich(arrivals, cost_sheet))
+    enriched = store(clean_and_enrich(conform(arrivals, SALE), cost_sheet))
     stored = table.read_months(months_of(enriched)).select(*SALE)
     new = store(join_lookup(enriched, stored, list(SALE), "left_anti").select(*ENRICHED_SALE))
     months = months_of(new)
@@ -104,8 +105,5 @@ def _unseen_sales(batch: DataFrame, stored: DataFrame) -> DataFrame:
     ).first()
     span = [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (earliest, latest)]
     nearby = stored.where(sold_at.isNull() | sold_at.between(*span)).select(*SALE)
-    sales = merge_copies(
-        valid_sales(paid(batch.select(*SALE, "received_on"))),
-        F.min("received_on").alias("first_received_on"),
-    )
+    sales = merge_copies(valid_sales(paid(batch)), F.min("received_on").alias("first_received_on"))
     return join_lookup(sales, nearby, list(SALE), "left_anti")

@@ -13,7 +13,7 @@ from sales_margin.plans.costing import enriched_sales
 from sales_margin.schemas import ENRICHED_SALE, Columns, ddl
 from sales_margin.sources.csv_files import read_written_csv, write_csv, write_csv_copies
 from sales_margin.sources.scratch import new_folder, unique_name
-from sales_margin.sources.warehouse import append_rows, ensure_table
+from sales_margin.sources.warehouse import ensure_table, insert_rows
 
 log = logging.getLogger(__name__)
 
@@ -60,10 +60,12 @@ def load_csv(
     table: str,
     location: str | None = None,
     preferred: Columns = ENRICHED_SALE,
+    replace: bool = False,
 ) -> int:
     """Append CSV files with headers to a table, creating it with the detected schema if need be.
 
-    Returns the number of rows once they are all in the table.
+    Loading the same files twice doubles their rows, unless ``replace`` is set. Returns the number
+    of rows once they are all in the table.
 
     Raises:
         LoadError: if the files cannot be read or do not fit the table.
@@ -78,7 +80,7 @@ def load_csv(
             raise ValueError(f"values do not fit the table's type in {', '.join(unfit)}")
         ensure_table(spark, table, types, location)
         typed = (_read_as(name, kind).alias(name) for name, kind in types.items())
-        append_rows(text.select(*typed), table)
+        insert_rows(text.select(*typed), table, replace)
     except (PySparkException, Py4JJavaError, ValueError) as error:
         raise LoadError(f"could not load {csv_path} into {table}: {error}") from error
     log.info("Loaded %d rows from %s into %s", row_count, csv_path, table)

@@ -12,8 +12,8 @@ from sales_margin.operators import deliveries
 from sales_margin.operators.joins import join_lookup
 from sales_margin.operators.portions import cut_ascending
 from sales_margin.sources.scratch import new_folder, unique_name
-from sales_margin.sources.tables import read_table
-from sales_margin.sources.warehouse import add_columns, append_rows, ensure_table
+from sales_margin.sources.tables import read_table, write_table
+from sales_margin.sources.warehouse import add_columns, ensure_table, insert_rows
 
 # Where a row of a drifting table came from. Header names that start with an underscore, and the
 # empty name, get another underscore in front, so that no header can clash with these.
@@ -40,16 +40,12 @@ def quarantine(files: DataFrame, lines: DataFrame, output: str) -> QuarantineOut
         RuntimeError: if the stored rows do not add up to the lines examined.
     """
     relevant = deliveries.files_of(files, *deliveries.LAYOUTS)
-
-    def save(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.mode("overwrite").parquet(f"{output}/{name}")
-        return rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/{name}")
-
-    accepted_count = sum(
-        save(deliveries.read_records(files, lines, layout), layout.dataset).count()
-        for layout in deliveries.LAYOUTS
-    )
-    rejected = save(deliveries.rejected_lines(deliveries.judge_lines(relevant, lines)), "quarantine")
+    accepted_count = 0
+    for layout in deliveries.LAYOUTS:
+        records = deliveries.read_records(files, lines, layout)
+        accepted_count += write_table(records, f"{output}/{layout.dataset}").count()
+    unreadable = deliveries.rejected_lines(deliveries.judge_lines(relevant, lines))
+    rejected = write_table(unreadable, f"{output}/quarantine")
     rejected_count = rejected.count()
 
     present = relevant.where(F.col("header_line").isNotNull())
@@ -86,7 +82,7 @@ def load_drifting(
         *(deliveries.field(name).alias(_column_for(name)) for name in names),
     )
     values = (field_value(column(name)).alias(name) for name in map(_column_for, names))
-    append_rows(raw.select(*_ORIGIN, *values), table)
+    insert_rows(raw.select(*_ORIGIN, *values), table)
 
 
 def column_fill(drifting: DataFrame) -> DataFrame:

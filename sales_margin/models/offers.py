@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sales_margin.operators.baskets import fitted_options
 from sales_margin.operators.gram import gram_matrix, invert_positive_definite, with_place
 from sales_margin.operators.joins import join_lookup
-from sales_margin.operators.ordered import scan_in_order, sum_before, top_per_group
+from sales_margin.operators.ordered import number_rows, top_per_group
 from sales_margin.sources.scratch import checkpoint, store
 from sales_margin.sources.tables import read_table
 
@@ -101,9 +101,7 @@ def _popular_offers(
     A vehicle with n options lacks ``count`` of the n + ``count`` most popular, so it need look no
     further down the list.
     """
-    ranked = scan_in_order(
-        popularity.withColumn("one", F.lit(1)), [], ["rarity", "options_code"], place=sum_before("one")
-    ).select("place", "options_code")
+    ranked = number_rows(popularity, ["rarity", "options_code"], "place").drop("rarity")
     reach = F.sequence(F.lit(modelled), F.col("owned") + count - 1)
     within_reach = vehicles.select("vin", "learned", F.explode(reach).alias("place"))
     candidates = join_lookup(within_reach, ranked, ["place"], "inner")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sales_margin.functions.text import words
 from sales_margin.operators.joins import join_lookup
-from sales_margin.operators.ordered import top_per_group
+from sales_margin.operators.ordered import first_per_group
 
 # Words that only join the parts of a description, as in "tow bar in moss" and "tow bar, moss".
 CONNECTIVES = ("and", "for", "in", "with")
@@ -23,7 +23,7 @@ def usual_wordings(sales: DataFrame, code: str = "options_code") -> DataFrame:
         .agg(F.sum("count").alias("uses"))
     )
     order = [F.coalesce(F.col("wording") == "", F.lit(True)), F.desc("uses"), "wording"]
-    return top_per_group(uses, [code], order, 1, "choice").select(
+    return first_per_group(uses, [code], order).select(
         code, F.nullif("wording", F.lit("")).alias("wording")
     )
 

@@ -1,105 +1,168 @@
 """Running totals, neighbours and medians within groups of any size.
 
 A window partitioned by a key sends the whole group to one task, and one option or one filler VIN
-can hold a third of the sales. Here the rows are first cut into evenly sized slices of the sort
-order. The window runs inside each slice, and the few groups that straddle a cut are completed
-from one summary row per slice.
+can hold a third of the sales. Here a sample first finds the large groups and cuts each into even
+slices of its sort order. The window runs inside each slice, and one summary row per slice carries
+over what the other slices of the group add. The sample decides only how the work is spread: any
+cuts give the same result.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sales_margin.operators.joins import join_lookup
-from sales_margin.sources.scratch import checkpoint
+from sales_margin.sources.scratch import store
 
-_SLICE = "_slice"
+# Slices are hashed to tasks, so it takes several per task for the tasks to come out even.
+SLICES_PER_TASK = 8
+SAMPLES_PER_SLICE = 16
+
+_SLICE, _CUTS = "_slice", "_cuts"
 
 
 @dataclass(frozen=True)
 class Look:
-    """What a row wants to know about a column, from the rows before or after it in its group."""
+    """What a row wants to know about a column from the other rows of its group."""
 
     column: str
     summed: bool
-    ahead: bool
+    reach: Literal["before", "after", "all"]
 
     def over(self, value: str, partition: Sequence[str], order: Sequence[str]) -> Column:
-        # Looking ahead is looking back in reverse order: only frames that grow take linear time.
-        direction = F.desc if self.ahead else F.asc
-        frame = (
-            Window.partitionBy(*partition)
-            .orderBy(*map(direction, order))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
+        """The look as a window function."""
+        frame = Window.partitionBy(*partition)
+        if self.reach != "all":
+            # Looking ahead is looking back in reverse: only frames that grow take linear time.
+            direction = F.desc if self.reach == "after" else F.asc
+            frame = frame.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
         return (F.sum(value) if self.summed else F.last(value, ignorenulls=True)).over(frame)
 
     def summary(self, order: Sequence[str]) -> Column:
+        """Aggregate: all that the other slices need to know about a slice."""
         if self.summed:
             return F.sum(self.column)
         position = F.when(F.col(self.column).isNotNull(), F.struct(*order))
-        return (F.min_by if self.ahead else F.max_by)(self.column, position)
+        return (F.min_by if self.reach == "after" else F.max_by)(self.column, position)
 
     def combine(self, inside: str, carried: str) -> Column:
-        if self.summed:
-            return F.coalesce(inside, F.lit(0)) + F.coalesce(carried, F.lit(0))
-        return F.coalesce(inside, carried)
+        """The answer for the group, from that within the row's slice and that across slices."""
+        if not self.summed:
+            return F.coalesce(inside, carried)
+        if self.reach == "all":
+            return F.coalesce(carried, inside, F.lit(0))
+        return F.coalesce(inside, F.lit(0)) + F.coalesce(carried, F.lit(0))
 
 
 def sum_before(column: str) -> Look:
     """The column's total over the earlier rows of the group, 0 if there are none."""
-    return Look(column, summed=True, ahead=False)
+    return Look(column, summed=True, reach="before")
 
 
-def sum_after(column: str) -> Look:
-    """The column's total over the later rows of the group, 0 if there are none."""
-    return Look(column, summed=True, ahead=True)
+def group_total(column: str) -> Look:
+    """The column's total over the whole group, 0 if it has no value."""
+    return Look(column, summed=True, reach="all")
 
 
 def value_before(column: str) -> Look:
     """The column's nearest non-null value among the earlier rows of the group."""
-    return Look(column, summed=False, ahead=False)
+    return Look(column, summed=False, reach="before")
 
 
 def value_after(column: str) -> Look:
     """The column's nearest non-null value among the later rows of the group."""
-    return Look(column, summed=False, ahead=True)
+    return Look(column, summed=False, reach="after")
+
+
+@dataclass(frozen=True)
+class Slices:
+    """Where large groups are cut along ``order``, which is ascending with nulls first.
+
+    All groups together have about ``count`` cuts. That number follows the shuffle partitions and
+    not the data, so the cuts and the summaries of their slices are always fit to broadcast.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    cuts: DataFrame
+    count: int
+
+    @classmethod
+    def fitted_to(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slices":
+        """The slices for these rows, or any spread like them. The rows are read twice."""
+        count = SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        wanted = count * SAMPLES_PER_SLICE
+        turn = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        cuts = (
+            rows.select(*keys, *order)
+            .sample(wanted / max(rows.count(), wanted), seed=0)
+            .withColumn("_turn", turn)
+            .where(F.col("_turn") % SAMPLES_PER_SLICE == 0)
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias(_CUTS))
+        )
+        return cls(keys, order, store(cuts), count)
+
+    def scan(self, rows: DataFrame, **looks: Look) -> DataFrame:
+        """Add one column per look, with a single shuffle of the rows.
+
+        Rows with a value to look at are read a second time, and must come out the same. Rows that
+        tie in keys and order stay in one slice, in no particular sequence, so callers aggregate
+        them first or add a tie-breaker.
+        """
+        piece = [*self.keys, _SLICE]
+        sliced = self._with_slice(rows)
+        inside = sliced.drop(_CUTS).withColumns(
+            {name: look.over(look.column, piece, self.order) for name, look in looks.items()}
+        )
+        return (
+            join_lookup(inside, F.broadcast(self._carries(sliced, looks)), piece)
+            .withColumns({name: look.combine(name, _carried(name)) for name, look in looks.items()})
+            .drop(_SLICE, *map(_carried, looks))
+        )
+
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Number each row's slice by a binary search of its group's cuts; 0 in an uncut group."""
+        found, position = F.col(_SLICE), F.struct(*self.order)
+        sliced = join_lookup(rows, F.broadcast(self.cuts), self.keys).withColumn(_SLICE, F.lit(0))
+        for step in (1 << bit for bit in reversed(range(self.count.bit_length()))):
+            beyond = F.get(_CUTS, found + (step - 1)) < position
+            sliced = sliced.withColumn(_SLICE, F.when(beyond, found + step).otherwise(found))
+        return sliced
+
+    def _carries(self, sliced: DataFrame, looks: dict[str, Look]) -> DataFrame:
+        numbers = F.explode(F.sequence(F.lit(0), F.array_size(_CUTS)))
+        every_slice = self.cuts.select(*self.keys, numbers.alias(_SLICE))
+        has_value = reduce(or_, (F.col(look.column).isNotNull() for look in looks.values()))
+        return (
+            sliced.where(F.col(_CUTS).isNotNull() & has_value)
+            .unionByName(every_slice, allowMissingColumns=True)
+            .groupBy(*self.keys, _SLICE)
+            .agg(*(look.summary(self.order).alias(name) for name, look in looks.items()))
+            .withColumns(
+                {_carried(name): look.over(name, self.keys, [_SLICE]) for name, look in looks.items()}
+            )
+            .drop(*looks)
+        )
 
 
 def scan_in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **looks: Look
 ) -> DataFrame:
-    """Add one column per look, going through each group by ``order``, ascending with nulls first.
+    """``Slices.scan`` for rows that are costly to compute. Without keys, they form one group."""
+    stored = store(rows.withColumn("_group", F.lit(0)))
+    return Slices.fitted_to(stored, keys or ["_group"], order).scan(stored, **looks).drop("_group")
 
-    Rows that tie in keys and order stay in one slice, in no particular sequence, so callers
-    aggregate them first or add a tie-breaker. Without keys, all rows form one group.
-    """
-    # The cuts come from a sample; the checkpoint makes both passes below see the same ones.
-    sliced = checkpoint(
-        rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    )
-    piece = [_SLICE, *keys]
-    carried = {name: f"_carried_{name}" for name in looks}
-    carries = (
-        sliced.groupBy(*piece)
-        .agg(*(look.summary(order).alias(name) for name, look in looks.items()))
-        .select(
-            *piece,
-            *(look.over(name, keys, [_SLICE]).alias(carried[name]) for name, look in looks.items()),
-        )
-        .dropna(how="all", subset=list(carried.values()))
-    )
-    inside = sliced.withColumns(
-        {name: look.over(look.column, piece, order) for name, look in looks.items()}
-    )
-    # Only the first and the last group of a slice go on in another: two carries per slice at most.
-    return (
-        join_lookup(inside, F.broadcast(carries), piece)
-        .withColumns({name: look.combine(name, carried[name]) for name, look in looks.items()})
-        .drop(_SLICE, *carried.values())
-    )
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 0, ascending by ``order``, without passing them through one task."""
+    counted = rows.withColumn("_one", F.lit(1))
+    return scan_in_order(counted, [], order, **{name: sum_before("_one")}).drop("_one")
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -112,14 +175,14 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_equal"))
     )
     walked = scan_in_order(
-        counts, keys, [value], _below=sum_before("_equal"), _above=sum_after("_equal")
+        counts, keys, [value], _below=sum_before("_equal"), group_size=group_total("_equal")
     )
-    below, equal, above = F.col("_below"), F.col("_equal"), F.col("_above")
+    below, half = F.col("_below"), F.col("group_size") / 2
     # A value is in the middle if neither side of it holds more than half. One or two are.
     return (
-        walked.where(F.abs(below - above) <= equal)
-        .groupBy(*keys)
-        .agg(F.max(below + equal + above).alias("group_size"), F.avg(value).alias("median"))
+        walked.where(half.between(below, below + F.col("_equal")))
+        .groupBy(*keys, "group_size")
+        .agg(F.avg(value).alias("median"))
     )
 
 
@@ -133,3 +196,14 @@ def top_per_group(
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)
+
+
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """The first row of each group."""
+    return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def _carried(name: str) -> str:
+    return f"_carried_{name}"

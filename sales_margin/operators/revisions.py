@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sales_margin.functions.amounts import nan_to_null
-from sales_margin.operators.cleaning import with_model_code
+from sales_margin.operators.cleaning import clean, paid, with_model_code
 from sales_margin.operators.costing import DEFAULT_RULE, first_costs, with_profit
-from sales_margin.operators.ordered import scan_in_order, top_per_group, value_after, value_before
+from sales_margin.operators.ordered import Slices, first_per_group, value_after, value_before
 from sales_margin.schemas import COST_KEY, SALE_COST_KEY
+from sales_margin.sources.scratch import store
 
 
 def effective_changes(changes: DataFrame) -> DataFrame:
@@ -33,9 +34,7 @@ def newest_first() -> list[Column]:
 
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """The last of each key's ``effective_changes``."""
-    return top_per_group(effective_changes(changes), COST_KEY, newest_first(), 1, "_age").drop(
-        "_age"
-    )
+    return first_per_group(effective_changes(changes), COST_KEY, newest_first())
 
 
 def cost_timeline(cost_sheet: DataFrame, changes: DataFrame) -> DataFrame:
@@ -57,45 +56,50 @@ def validity_periods(cost_sheet: DataFrame, changes: DataFrame) -> DataFrame:
     ``valid_from`` is inclusive and null for the sheet's own cost; ``valid_to`` is exclusive and
     null while the cost lasts. Times without a cost have no row.
     """
+    timeline = store(
+        cost_timeline(cost_sheet, changes).withColumnRenamed("effective_at", "valid_from")
+    )
+    slices = Slices.fitted_to(timeline, COST_KEY, ["valid_from"])
     # Wrapped in a struct, "no cost" is a value that the next row can see.
-    timeline = cost_timeline(cost_sheet, changes).withColumn("state", F.struct("material_cost"))
-    compared = scan_in_order(timeline, COST_KEY, ["effective_at"], previous=value_before("state"))
-    starts = compared.where(
-        ~F.col("material_cost").eqNullSafe(F.col("previous.material_cost"))
-    ).select(*COST_KEY, F.col("effective_at").alias("valid_from"), "material_cost")
+    states = timeline.withColumn("state", F.struct("material_cost"))
+    starts = (
+        slices.scan(states, previous=value_before("state"))
+        .where(~F.col("material_cost").eqNullSafe(F.col("previous.material_cost")))
+        .select(*COST_KEY, "valid_from", "material_cost")
+    )
     return (
-        scan_in_order(starts, COST_KEY, ["valid_from"], valid_to=value_after("valid_from"))
+        slices.scan(store(starts), valid_to=value_after("valid_from"))
         .where(F.col("material_cost").isNotNull())
         .select(*COST_KEY, "valid_from", "valid_to", "material_cost")
     )
 
 
 def cost_at_sale(sales: DataFrame, cost_sheet: DataFrame, changes: DataFrame) -> DataFrame:
-    """Cost each sale at the cost in force at ``sold_at``, and name its source in ``change_id``.
+    """Clean raw sales and cost the paid ones as of ``sold_at``, naming the source in ``change_id``.
 
     This is an as-of join. Sales and cost settings are sorted into one sequence per key, in which
     each sale takes the setting before it, so no sale is ever paired with all changes of its key.
     A sale without a time sorts right after the sheet's row and takes that cost.
     """
-    settings = cost_timeline(cost_sheet, changes).select(
+    settings = store(cost_timeline(cost_sheet, changes)).select(
         "options_code",
         F.col("model").alias("model_code"),
         F.col("effective_at").alias("sold_at"),
         F.struct("change_id", "material_cost").alias("_setting"),
     )
-    # Null on a setting, the tie-breaker puts it ahead of the sales of its own instant. It also
-    # lets the sales of one key and instant be split.
-    events = (
-        with_model_code(sales)
-        .withColumn("_tie", F.hash("*"))
-        .unionByName(settings, allowMissingColumns=True)
-    )
-    matched = scan_in_order(
-        events, SALE_COST_KEY, ["sold_at", "_tie"], _in_force=value_before("_setting")
-    ).where(F.col("_setting").isNull())
+
+    def among_settings(rows: DataFrame) -> DataFrame:
+        # Null on a setting, the tie-breaker puts it ahead of the sales of its own instant. It also
+        # lets the sales of one key and instant be split.
+        tied = with_model_code(rows.withColumn("_tie", F.hash("*")))
+        return tied.unionByName(settings, allowMissingColumns=True)
+
+    # Raw sales are spread much like clean ones, and sampling them takes no shuffle.
+    slices = Slices.fitted_to(among_settings(paid(sales)), SALE_COST_KEY, ["sold_at", "_tie"])
+    matched = slices.scan(among_settings(clean(paid(sales))), _in_force=value_before("_setting"))
     cost = DEFAULT_RULE.cost(F.col("sales_price"), F.col("_in_force.material_cost"))
     return (
-        with_profit(matched, cost)
+        with_profit(matched.where(F.col("_setting").isNull()), cost)
         .withColumn("change_id", F.col("_in_force.change_id"))
         .drop("_tie", "_setting", "_in_force")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sales_margin.operators.joins import join_lookup
-from sales_margin.operators.ordered import top_per_group
+from sales_margin.operators.ordered import first_per_group
 
 LINE_DETAILS = ("brand", "platform", "nameplate_display")
 
@@ -17,7 +17,7 @@ def with_vehicle_line(rows: DataFrame, vehicle_lines: DataFrame) -> DataFrame:
     """
     listed = vehicle_lines.where(F.col("nameplate_code").isNotNull())
     order = [F.asc_nulls_last(name) for name in LINE_DETAILS]
-    lines = top_per_group(listed, ["nameplate_code"], order, 1, "entry_no").select(
+    lines = first_per_group(listed, ["nameplate_code"], order).select(
         "nameplate_code", *LINE_DETAILS, F.lit(True).alias("mapped")
     )
     joined = join_lookup(rows, lines, {"model_code": "nameplate_code"})

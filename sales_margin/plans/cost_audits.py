@@ -38,7 +38,7 @@ def find_conflicting_costs(paid: DataFrame, cost_sheet: DataFrame) -> DataFrame:
 
     def profit_at(unit_cost: str) -> Column:
         spent = F.coalesce(F.col("sale_count") * F.col(unit_cost), F.col("revenue") * FALLBACK_RATIO)
-        return F.coalesce(F.col("revenue") - spent, F.lit(0.0))
+        return F.coalesce(without_noise(F.col("revenue") - spent), F.lit(0.0))
 
     return join_lookup(conflicts, _by_key(paid), dict(zip(COST_KEY, SALE_COST_KEY))).select(
         *conflicts.columns,

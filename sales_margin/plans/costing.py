@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sales_margin.operators import costing
 from sales_margin.operators.cleaning import clean, paid, with_model_code
 from sales_margin.operators.costing import DEFAULT_RULE, CostingRule
-from sales_margin.operators.ordered import top_per_group
+from sales_margin.operators.ordered import first_per_group
 from sales_margin.operators.revisions import cost_at_sale
 from sales_margin.operators.vehicle_lines import with_vehicle_line
 from sales_margin.plans.cleaning import clean_sales
@@ -34,8 +34,7 @@ def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost sheet without the lines that repeat a key, all columns as they were."""
-    sheet = read_table(spark, data_dir, "option_costs")
-    return top_per_group(sheet, COST_KEY, ["row_no"], 1, "repeat_no").drop("repeat_no")
+    return first_per_group(read_table(spark, data_dir, "option_costs"), COST_KEY, ["row_no"])
 
 
 def first_cost_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +117,7 @@ def enrich_all_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_cost_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched sales at the costs that were in force when they were sold."""
     return cost_at_sale(
-        clean(paid(read_table(spark, data_dir, "option_sales"))),
+        read_table(spark, data_dir, "option_sales"),
         read_table(spark, data_dir, "option_costs"),
         read_table(spark, data_dir, "cost_changes"),
     )

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from sales_margin.functions.calendar import utc_quarter
 from sales_margin.functions.totals import sale_count, sale_totals
-from sales_margin.operators.cleaning import fitted, valid_sales, with_known_vehicle
+from sales_margin.operators.baskets import fitted_options
+from sales_margin.operators.cleaning import with_known_vehicle
 from sales_margin.operators.joins import join_lookup
 from sales_margin.operators.ordered import top_per_group
 from sales_margin.plans.costing import enriched_sales
 from sales_margin.sources.scratch import checkpoint, new_folder
-from sales_margin.sources.tables import read_table
+from sales_margin.sources.tables import read_table, write_table
 
 # 2^14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -25,13 +26,12 @@ def write_vehicle_sketches(sales: DataFrame, path: str) -> DataFrame:
     A sketch ignores repeats, so the raw sales need no deduplication.
     """
     sketches = (
-        with_known_vehicle(valid_sales(fitted(sales)))
+        fitted_options(sales)
         .where(F.col("sold_at").isNotNull())
         .groupBy("options_code", utc_quarter("sold_at").alias("sale_period"))
         .agg(F.hll_sketch_agg("vin", SKETCH_PRECISION).alias("sketch"))
     )
-    sketches.write.mode("overwrite").parquet(path)
-    return sales.sparkSession.read.schema(sketches.schema).parquet(path)
+    return write_table(sketches, path)
 
 
 def estimate_vehicles(sketches: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sales_margin.operators.baskets import Baskets, fitted_options
 from sales_margin.operators.cleaning import with_model_code
 from sales_margin.operators.joins import join_lookup
-from sales_margin.operators.ordered import scan_in_order, sum_after
+from sales_margin.operators.ordered import number_rows
 from sales_margin.sources.scratch import checkpoint, store
 from sales_margin.sources.tables import read_table
 
@@ -114,9 +114,8 @@ def _widest_vehicles(items: DataFrame, wider_than: int, at_most: int) -> tuple[D
     wide = store(items.groupBy("vin").count().where(F.col("count") > wider_than))
     found = wide.count()
     if found > at_most:
-        numbered = wide.withColumn("one", F.lit(1))
-        ranked = scan_in_order(numbered, [], ["count", "vin"], wider=sum_after("one"))
-        wide = store(ranked.where(F.col("wider") < at_most))
+        ranked = number_rows(wide, ["count", "vin"], "narrower")
+        wide = store(ranked.where(F.col("narrower") >= found - at_most))
     return wide.select("vin"), min(found, at_most)
 
 

@@ -9,7 +9,7 @@ from sales_margin.operators import costing
 from sales_margin.operators.cleaning import paid, with_model_code
 from sales_margin.operators.costing import FALLBACK_RATIO, CostingRule
 from sales_margin.operators.joins import join_lookup
-from sales_margin.operators.ordered import scan_in_order, sum_after
+from sales_margin.operators.ordered import scan_in_order, sum_before
 from sales_margin.plans.cleaning import clean_sales
 from sales_margin.schemas import SALE_COST_KEY
 from sales_margin.sources.scratch import checkpoint
@@ -93,14 +93,16 @@ def _under_all_matches(prices: DataFrame, cost_sheet: DataFrame) -> DataFrame:
 
 
 def _losing_pairs(prices: DataFrame, lines: DataFrame) -> DataFrame:
-    """Sorted in among its key's costs, a price loses against exactly the lines that follow it."""
+    """Sorted in among its key's costs, dearest first, a price loses against the lines before it."""
     costs = lines.dropna(subset="amount").groupBy(*SALE_COST_KEY, "amount").count()
     break_even = (F.col("sales_price") + AMOUNT_TOLERANCE).alias("amount")
-    merged = prices.select(*SALE_COST_KEY, break_even, "sale_count").unionByName(
-        costs, allowMissingColumns=True
+    merged = (
+        prices.select(*SALE_COST_KEY, break_even, "sale_count")
+        .unionByName(costs, allowMissingColumns=True)
+        .withColumn("cheapness", -F.col("amount"))
     )
     return (
-        scan_in_order(merged, SALE_COST_KEY, ["amount", "sale_count"], dearer=sum_after("count"))
+        scan_in_order(merged, SALE_COST_KEY, ["cheapness", "count"], dearer=sum_before("count"))
         .dropna(subset="sale_count")
         .select("model_code", (F.col("sale_count") * F.col("dearer")).alias("loss_count"))
     )

@@ -73,6 +73,17 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
 
 
+def conform(rows: DataFrame, columns: Columns) -> DataFrame:
+    """Exactly the given columns, in their order and types. One that the rows lack is null."""
+    present = {name.lower() for name in rows.columns}
+    return rows.selectExpr(
+        *(
+            f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}"
+            for name, kind in columns.items()
+        )
+    )
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], source: str) -> DataFrame:
     """Return the rows if they have all the named columns, in any case; raise otherwise."""
     present = {name.lower() for name in rows.columns}

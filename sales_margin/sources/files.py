@@ -5,6 +5,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# What a finished or interrupted Spark write leaves in its folder.
+_OUTPUT_NAME = re.compile(r"part-[0-9]+-.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
@@ -34,12 +37,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a destination that holds anything but earlier Spark output.
+
+    Overwriting clears the whole folder, so a mistyped path would otherwise cost unrelated data.
+    """
+    foreign = [name for name in list_names(spark, path) if not _OUTPUT_NAME.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {min(foreign)}, which is no output to be replaced")
+
+
 def put_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it is either there or not, on every store."""
     system, location = _resolve(spark, path)
     system.create(location, False).close()
 
 
+def remove_on_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this run has made removed when the application ends."""
+    system, location = _resolve(spark, path)
+    system.deleteOnExit(location)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     configuration = spark._jsparkSession.sessionState().newHadoopConf()

@@ -1,10 +1,9 @@
-"""Sales and cost sheets at any location: Parquet if the path ends in ``.parquet``, else CSV."""
+"""Inputs at any location: Parquet if the path ends in ``.parquet``, else CSV with a header."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_margin.schemas import (
-    COST,
     REQUIRED_COST_COLUMNS,
     REQUIRED_SALE_COLUMNS,
     TABLES,
@@ -16,35 +15,44 @@ from sales_margin.sources.csv_files import read_csv
 _FILE_ORDER = "_file_order"
 
 
+def is_parquet(path: str) -> bool:
+    """Whether the path is taken for Parquet rather than CSV."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_sales(spark: SparkSession, path: str, **csv_options: bool) -> DataFrame:
     """Raw sales with their known columns typed. Unknown columns pass through."""
-    types = TABLES["option_sales"]
-    if _is_parquet(path):
-        sales = _cast(spark.read.parquet(path), types)
-    else:
-        sales = read_csv(spark, path, types, **csv_options)
+    sales = _read(spark, path, TABLES["option_sales"], **csv_options)
     return require_columns(sales, REQUIRED_SALE_COLUMNS, path)
 
 
 def read_cost_sheet(spark: SparkSession, path: str, **csv_options: bool) -> DataFrame:
     """A cost sheet with a ``row_no`` to order it: its own if it has one, else the file order."""
-    types = {"row_no": "bigint", **COST}
-    if _is_parquet(path):
-        position = F.struct("_metadata.file_path", "_metadata.row_index")
-        sheet = _cast(spark.read.parquet(path).withColumn(_FILE_ORDER, position), types)
-    else:
-        sheet = read_csv(spark, path, types, order_column=_FILE_ORDER, **csv_options)
+    sheet = _read(spark, path, TABLES["option_costs"], _FILE_ORDER, **csv_options)
     require_columns(sheet, REQUIRED_COST_COLUMNS, path)
     if "row_no" in sheet.columns:
         return sheet.drop(_FILE_ORDER)
     return sheet.withColumnRenamed(_FILE_ORDER, "row_no")
 
 
-def _is_parquet(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
-
-
-def _cast(rows: DataFrame, types: Columns) -> DataFrame:
+def read_changes(spark: SparkSession, path: str, **csv_options: bool) -> DataFrame:
+    """Revisions of the cost sheet."""
+    columns = TABLES["cost_changes"]
+    return require_columns(_read(spark, path, columns, **csv_options), columns, path)
+
+
+def _read(
+    spark: SparkSession,
+    path: str,
+    types: Columns,
+    order_column: str | None = None,
+    **csv_options: bool,
+) -> DataFrame:
+    if not is_parquet(path):
+        return read_csv(spark, path, types, order_column=order_column, **csv_options)
+    rows = spark.read.parquet(path)
+    if order_column:
+        rows = rows.withColumn(order_column, F.struct("_metadata.file_path", "_metadata.row_index"))
     present = {name.lower() for name in rows.columns}
     return rows.withColumns(
         {name: F.col(name).cast(kind) for name, kind in types.items() if name in present}

@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sales_margin.sources import files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -36,11 +40,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Compute a lookup or the state of a loop once, as a Parquet table.
+    """Compute a lookup or the state of a loop once, as a Parquet table that lasts for this run.
 
     Unlike a checkpoint, a table shows the planner its true size. A small one is then broadcast
     without first shuffling the other side of the join, and a large one is not.
     """
-    path = new_folder(rows.sparkSession, "stored")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = new_folder(spark, "stored")
+    # The write fails if the folder exists, so only a folder made right here is ever removed.
+    rows.write.mode("errorifexists").parquet(path)
+    files.remove_on_exit(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,8 +1,9 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""Plain Parquet tables: the inputs in a data folder, each as ``<name>.parquet``, and results."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sales_margin.schemas import TABLES, require_columns
+from sales_margin.schemas import TABLES, conform, require_columns
+from sales_margin.sources import files
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,5 +15,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its columns bound by name and cast to their declared types."""
     path = table_path(data_dir, name)
     columns = TABLES[name]
-    rows = require_columns(spark.read.parquet(path), columns, path)
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()))
+    return conform(require_columns(spark.read.parquet(path), columns, path), columns)
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows in place of older output, and return them as stored."""
+    files.require_replaceable(rows.sparkSession, path)
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -42,7 +42,7 @@ class LatestCostsJob(StreamJob):
         return effective_changes(arrivals)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._table.read_keys(batch.select(*COST_KEY)).select(
+        earlier = self.table.read_keys(batch.select(*COST_KEY)).select(
             *COST_KEY, F.inline(F.array_compact(F.array("last", "previous")))
         )
         changes = batch.unionByName(earlier).distinct()
@@ -55,13 +55,13 @@ class LatestCostsJob(StreamJob):
                 F.max(F.when(age == 2, change)).alias("previous"),
             )
         )
-        self._table.upsert(batch_id, last_two)
+        self.table.upsert(batch_id, last_two)
 
     def result(self) -> DataFrame:
         """Each key's last change, the cost before it, and whether the cost moved sharply."""
         now, before = F.col("last.material_cost"), F.col("previous.material_cost")
         apart = F.greatest(now, before) > F.least(now, before) * SHARP_MOVE_FACTOR
-        return self._table.read().select(
+        return self.table.read().select(
             *COST_KEY,
             "last.change_id",
             "last.effective_at",
@@ -72,7 +72,7 @@ class LatestCostsJob(StreamJob):
         )
 
     @property
-    def _table(self) -> KeyedTable:
+    def table(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/costs", _STORED, COST_KEY)
 
 

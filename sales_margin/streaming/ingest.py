@@ -31,6 +31,10 @@ class LineIngestJob(StreamJob):
             self.spark, f"{root}/quarantine", {**_LINE, "reason": "string", "line_text": "string"}
         )
 
+    @property
+    def table(self) -> BatchTable:
+        return self.quarantine
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         judged = deliveries.judge_lines(self.files, batch)
         self.records.append(batch_id, deliveries.accepted_records(judged, deliveries.SALES))

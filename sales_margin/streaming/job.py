@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sales_margin.operators.portions import cut_ascending
 from sales_margin.schemas import TABLES, ddl
 from sales_margin.session import using_settings
+from sales_margin.sources.batch_tables import BatchTable, KeyedTable
 
 # State grows with the history, so it lives on disk and only its changes are uploaded.
 _STATE_SETTINGS = {
@@ -15,6 +16,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -38,13 +40,21 @@ class StreamJob(ABC):
         """The part of the work that is done on the stream itself."""
         return arrivals
 
+    @property
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the job's tables up to date with one batch of prepared rows."""
+    def table(self) -> BatchTable | KeyedTable:
+        """The table that ``apply`` writes last."""
 
     @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the job's tables up to date with one batch of prepared rows.
+
+        Where ``prepare`` keeps state, the batch must be computed once only.
+        """
+
     def result(self) -> DataFrame:
         """What the job has stored so far."""
+        return self.table.read()
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume: at an interval like ``"5 minutes"``, or just for what has arrived."""
@@ -77,11 +87,10 @@ class StreamJob(ABC):
         return self.result()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # State is saved only if the batch is computed in full, even one that the tables ignore.
-        batch.persist().count()
-        try:
-            # Spark turns adaptive execution off for stateful streams; the joins here need it back.
-            with using_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                self.apply(batch, batch_id)
-        finally:
-            batch.unpersist()
+        if self.table.holds(batch_id):
+            # The rows are stored already, but the stream's state only moves on by computing them.
+            batch.write.format("noop").mode("append").save()
+            return
+        # Spark turns adaptive execution off for stateful streams; the joins here need it back.
+        with using_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            self.apply(batch, batch_id)
