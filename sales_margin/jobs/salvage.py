@@ -12,7 +12,7 @@ from sales_margin.operators import deliveries
 from sales_margin.operators.joins import join_lookup
 from sales_margin.operators.portions import cut_ascending
 from sales_margin.sources.scratch import new_folder, unique_name
-from sales_margin.sources.tables import read_table, write_table
+from sales_margin.sources.tables import read_deliveries, write_table
 from sales_margin.sources.warehouse import add_columns, ensure_table, insert_rows
 
 # Where a row of a drifting table came from. Header names that start with an underscore, and the
@@ -40,12 +40,12 @@ def quarantine(files: DataFrame, lines: DataFrame, output: str) -> QuarantineOut
         RuntimeError: if the stored rows do not add up to the lines examined.
     """
     relevant = deliveries.files_of(files, *deliveries.LAYOUTS)
+    judged = deliveries.judge_lines(relevant, lines)
     accepted_count = 0
     for layout in deliveries.LAYOUTS:
-        records = deliveries.read_records(files, lines, layout)
+        records = deliveries.accepted_records(judged, layout)
         accepted_count += write_table(records, f"{output}/{layout.dataset}").count()
-    unreadable = deliveries.rejected_lines(deliveries.judge_lines(relevant, lines))
-    rejected = write_table(unreadable, f"{output}/quarantine")
+    rejected = write_table(deliveries.rejected_lines(judged), f"{output}/quarantine")
     rejected_count = rejected.count()
 
     present = relevant.where(F.col("header_line").isNotNull())
@@ -81,7 +81,7 @@ def load_drifting(
         F.col("line_id").alias("_line_id"),
         *(deliveries.field(name).alias(_column_for(name)) for name in names),
     )
-    values = (field_value(column(name)).alias(name) for name in map(_column_for, names))
+    values = (field_value(name).alias(name) for name in map(_column_for, names))
     insert_rows(raw.select(*_ORIGIN, *values), table)
 
 
@@ -100,19 +100,14 @@ def column_fill(drifting: DataFrame) -> DataFrame:
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readable records of all deliveries, and return each other line with its reason."""
-    return quarantine(
-        read_table(spark, data_dir, "source_files"),
-        read_table(spark, data_dir, "source_lines"),
-        new_folder(spark, "salvage"),
-    ).rejected
+    return quarantine(*read_deliveries(spark, data_dir), new_folder(spark, "salvage")).rejected
 
 
 def schema_drift_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the older, then the newer sales files into one table, and show which fill what."""
-    files = deliveries.files_of(read_table(spark, data_dir, "source_files"), deliveries.SALES)
-    lines = read_table(spark, data_dir, "source_lines")
+    files, lines = read_deliveries(spark, data_dir)
     table, location = unique_name("raw_sales"), new_folder(spark, "raw_sales")
-    for portion in cut_ascending(files, "file_id", 2):
+    for portion in cut_ascending(deliveries.files_of(files, deliveries.SALES), "file_id", 2):
         load_drifting(portion, lines, table, location)
     return column_fill(spark.table(table))
 

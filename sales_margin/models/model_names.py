@@ -39,7 +39,7 @@ def name_models(sales: DataFrame) -> DataFrame:
     verdicts = (
         join_lookup(cues, _learn_rules(cues.where(stated.isNotNull())), ["fold", "cue"], "inner")
         .groupBy("text_id")
-        .agg(F.max(F.struct("certainty", "code"))["code"].alias("code"))
+        .agg(F.max(F.struct(F.col("cue") != "", "certainty", "code"))["code"].alias("code"))
     )
     # With all labelled texts in one fold, that fold's list is empty and any code is as good.
     any_code = F.lit(texts.agg(F.min(stated)).first()[0])
@@ -54,7 +54,7 @@ def classify_model_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cues(tokens: str) -> Column:
-    """The words, the pairs of adjacent words, and an empty cue that stands for any text at all."""
+    """The words, the pairs of adjacent words, and an empty cue to fall back on if none is known."""
     following = F.slice(tokens, 2, F.array_size(tokens))
     pairs = F.zip_with(tokens, following, lambda first, second: F.concat_ws(" ", first, second))
     return F.array_distinct(F.concat(F.array(F.lit("")), tokens, pairs))

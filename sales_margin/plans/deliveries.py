@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sales_margin.operators.deliveries import SALES, check_files, detect_column_types, read_records
-from sales_margin.sources.tables import read_table
+from sales_margin.operators import deliveries
+from sales_margin.sources.tables import read_deliveries
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable lines of all usable sales files as typed rows, each by its file's header."""
-    return read_records(*_files_and_lines(spark, data_dir), SALES)
+    return deliveries.read_records(*read_deliveries(spark, data_dir), deliveries.SALES)
 
 
 def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered file is there, has its required columns and is readable throughout."""
-    return check_files(*_files_and_lines(spark, data_dir)).select(
+    files, lines = read_deliveries(spark, data_dir)
+    return deliveries.check_files(files, deliveries.judge_lines(files, lines)).select(
         "file_id",
         "dataset",
         "verdict",
@@ -26,8 +27,4 @@ def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of every delivered file, judged from all its values."""
-    return detect_column_types(*_files_and_lines(spark, data_dir))
-
-
-def _files_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "source_files"), read_table(spark, data_dir, "source_lines")
+    return deliveries.detect_column_types(*read_deliveries(spark, data_dir))

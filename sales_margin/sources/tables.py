@@ -18,6 +18,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(require_columns(spark.read.parquet(path), columns, path), columns)
 
 
+def read_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The raw CSV deliveries: the table of files and that of their lines."""
+    return read_table(spark, data_dir, "source_files"), read_table(spark, data_dir, "source_lines")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows in place of older output, and return them as stored."""
     files.require_replaceable(rows.sparkSession, path)

@@ -7,7 +7,7 @@ from tests.helpers import at, delivered, write_tables
 
 NAN = float("nan")
 VINS = [
-    *(None, "", " 　", "unknown", "\tUnKnown\x85", "n/a", "0" * 17, "short", "ab​"),
+    *(None, "", " \u3000", "unknown", "\tUnKnown\x85", "n/a", "0" * 17, "short", "ab\u200b"),
     *("TBD", " tbd", "tbd\xa0", "tbd", "Tbd", "\x1ftbd"),
     *("1VAAAA0A0AA000001", "1vaaaa0a0aa000002 ", "1VAAAA0A0AA000012", "1VAAAA0A0AA000112"),
     *("1VÄAAA0A0AA000001", "1V\U0001f697AAA0A0AA000001", "1VIAAA0A0AA999999"),
@@ -75,9 +75,12 @@ def write_awkward_tables(folder, seed=1):
     sales = [{**row, "received_on": pick(days)} for row in originals + copies]
 
     def cost():
-        return {"options_code": pick(OPTIONS[:-2]), "model": pick(MODELS), "material_cost": pick(COSTS)}
+        key = {"options_code": pick(OPTIONS[:-2]), "model": pick(MODELS)}
+        return {**key, "material_cost": pick(COSTS)}
 
-    costs = [{"row_no": -3 * number, "option_desc": pick(DESCRIPTIONS), **cost()} for number in range(70)]
+    costs = [
+        {"row_no": -3 * number, "option_desc": pick(DESCRIPTIONS), **cost()} for number in range(70)
+    ]
     costs.append({"row_no": 5, "options_code": "never sold", "model": "K412", "material_cost": 1.0})
     changes = [
         {
@@ -106,7 +109,7 @@ def write_awkward_tables(folder, seed=1):
         (1, "mapping", None, "line,of,a,missing,file"),
         (2, "sales", SALES_HEADER, *SOUND_LINES, *DAMAGED_LINES),
         (2, "options", *COSTS_FILE, "A,K412,tbc"),
-        (3, "sales", '﻿"Sales_Price",VIN,vin,Model_Text,Options_Code,VIN', "9,v1,x,K412,A,y"),
+        (3, "sales", '\ufeff"Sales_Price",VIN,vin,Model_Text,Options_Code,VIN', "9,v1,x,K412,A,y"),
         (3, "options", "Material_Cost,Model,Options_Code", "4,K412,A"),
         (3, "mapping", '"broken', "a", 'b"'),
         (4, "sales", "vin,Options_Code,a.b,`c`,,_file_id,file_id,Größe m", "v,A,1,2,3,4,5,6", "v"),

@@ -2,7 +2,9 @@ import os
 
 import pytest
 
-from sales_margin.session import build_session
+from sales_margin.session import build_session, using_settings
+from tests.awkward import write_awkward_tables
+from tests.helpers import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +15,10 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Tests run many plans once each, too briefly for the optimizing compiler to pay off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(folder / "shared"),
@@ -32,6 +38,17 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def as_if_large(spark):
+    with using_settings(spark, AS_IF_LARGE):
+        yield
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)

@@ -1,5 +1,6 @@
 """Building small tables, and comparing results. All rows built here are made up for the tests."""
 
+import csv
 import math
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
@@ -68,7 +69,7 @@ def change(change_id, effective_at, cost, **values):
 
 
 def delivered(*files):
-    """Rows of files and of lines from (delivery, dataset, header, *lines); file ids count from 1."""
+    """Rows of files and of lines from (delivery, dataset, header, *lines). File ids start at 1."""
     entries, lines = [], []
     for file_id, (delivery_id, dataset, header, *texts) in enumerate(files, 1):
         entries.append(
@@ -117,13 +118,31 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
-def stated(name, data_dir):
-    """The result of the named SQL statement over a data folder, as an Arrow table."""
+def stated(name, data_dir, select="SELECT * FROM result"):
+    """A selection from the ``result`` of a named SQL statement over a data folder, in Arrow."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in TABLES:
             connection.read_parquet(table_path(data_dir, table)).create_view(table)
-        return connection.sql(sql_statement(name)).to_arrow_table()
+        return connection.sql(f"WITH result AS ({sql_statement(name)}) {select}").to_arrow_table()
+
+
+def write_text(path, *lines):
+    """A text file of the given lines."""
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def published(folder):
+    """The distinct headers and the sorted records of the CSV files in a folder, read by Python."""
+    headers, records = set(), []
+    for path in Path(folder).glob("part-*"):
+        with open(path, newline="", encoding="utf-8") as file:
+            header, *rest = map(tuple, csv.reader(file))
+        headers.add(header)
+        records += rest
+    return headers, sorted(records)
 
 
 def tuples(rows, *columns):
@@ -135,7 +154,7 @@ def tuples(rows, *columns):
 
 def assert_same_table(actual, expected):
     """Equal columns, types and rows in any order, amounts within floating-point noise."""
-    found = actual.toArrow()
+    found = actual if isinstance(actual, pa.Table) else actual.toArrow()
     assert found.column_names == expected.column_names
     assert found.schema.types == expected.schema.types
     assert found.num_rows == expected.num_rows

@@ -1,11 +1,12 @@
 """Every named query against its SQL statement, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from sales_margin.catalog import named_queries
 from sales_margin.session import using_settings
 from sales_margin.sql_statements import sql_statement_names
-from tests.awkward import write_awkward_tables
 from tests.helpers import AS_IF_LARGE, assert_same_table, stated, write_tables
 
 QUERIES = named_queries()
@@ -26,37 +27,45 @@ UNSTATED = [
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+def data_dirs(data_root, awkward_dir, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    return {"sample": f"{data_root}/sf0.001", "awkward": awkward_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def results(request, spark, data_dirs):
+    """Runs the selected cases side by side, since a small query keeps only one core busy."""
+
+    def run(name, tables):
+        session = spark.newSession()
+        with using_settings(session, AS_IF_LARGE if tables == "awkward" else {}):
+            return QUERIES[name](session, data_dirs[tables]).toArrow()
+
+    batches, streams = ThreadPoolExecutor(5), ThreadPoolExecutor(1)
+    futures = {}
+    for test in request.session.items:
+        if "results" in test.fixturenames:
+            name, tables = test.callspec.params["name"], test.callspec.params["tables"]
+            pool = streams if name.startswith("stream_") else batches
+            futures[name, tables] = pool.submit(run, name, tables)
+    yield futures
+    for pool in (batches, streams):
+        pool.shutdown(cancel_futures=True)
 
 
 def test_every_query_is_checked_one_way_or_the_other():
     assert sorted(STATED + UNSTATED) == sorted(QUERIES)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.001"
-    assert_same_table(QUERIES[name](spark, data_dir), stated(name, data_dir))
+def test_query_equals_its_statement(results, data_dirs, name, tables):
+    expected = stated(name, data_dirs[tables])
+    assert expected.num_rows > 0 or tables != "awkward"
+    assert_same_table(results[name, tables].result(), expected)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_tables(spark, awkward_dir, name):
-    expected = stated(name, awkward_dir)
-    assert expected.num_rows > 0
-    with using_settings(spark, AS_IF_LARGE):
-        assert_same_table(QUERIES[name](spark, awkward_dir), expected)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATED:
-        assert_same_table(result, stated(name, empty_dir))
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", UNSTATED)
+def test_nothing_is_estimated_from_nothing(results, name, tables):
+    assert results[name, tables].result().num_rows == 0
