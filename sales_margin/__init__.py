@@ -13,6 +13,7 @@ from sales_margin.operators.costing import (
     first_costs,
 )
 from sales_margin.session import build_session
+from sales_margin.sources.inputs import read_cost_sheet, read_sales
 
 __all__ = [
     "CostingRule",
@@ -25,6 +26,8 @@ __all__ = [
     "first_costs",
     "land",
     "load_csv",
+    "read_cost_sheet",
+    "read_sales",
     "run_transform",
     "with_model_code",
 ]

@@ -32,6 +32,11 @@ def without_noise(amount: Column) -> Column:
     return F.when(F.abs(amount) < 1e-6, 0.0).otherwise(amount)
 
 
+def outlier_direction(amount: Column, usual: Column, factor: float) -> Column:
+    """``high`` or ``low`` for an amount more than ``factor`` away from the usual one, else null."""
+    return F.when(amount > factor * usual, "high").when(factor * amount < usual, "low")
+
+
 def sum_if(condition: Column, amount: Column) -> Column:
     """Aggregate: the total over the rows that meet the condition, 0 if there are none."""
     return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0.0))

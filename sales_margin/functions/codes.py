@@ -1,5 +1,7 @@
 """Vehicle identifiers (VINs) and model codes."""
 
+from string import ascii_lowercase, ascii_uppercase, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ UNKNOWN_VIN = "unknown"
 MODEL_CODE_PATTERN = "[A-Z]+[0-9]{3}"
 VIN_LENGTH = 17
 
+# Unicode has a full-width form of each printable ASCII character, this many code points on.
+_FULL_WIDTH_OFFSET = 0xFEE0
+
 
 def is_valid_vin(folded_vin: Column) -> Column:
     """True unless the VIN is null or unknown. Blanks and fillers pass: their sales are real."""
@@ -36,3 +41,12 @@ def stated_model_code(model_text: Column | str) -> Column:
 def model_code(model_text: Column | str) -> Column:
     """The key under which a description is costed: its model code, else the text itself."""
     return F.coalesce(stated_model_code(model_text), model_text)
+
+
+def possible_model_codes(model_text: Column | str) -> Column:
+    """All that may be meant as a model code, in order, even if lower-case, spaced or full-width."""
+    narrow, plain = digits + ascii_uppercase + ascii_lowercase, digits + 2 * ascii_uppercase
+    wide = "".join(chr(ord(character) + _FULL_WIDTH_OFFSET) for character in narrow)
+    capitals = F.translate(model_text, narrow + wide, 2 * plain)
+    closed_up = F.regexp_replace(capitals, "([A-Z])[ -]([0-9])", "$1$2")
+    return F.regexp_extract_all(closed_up, F.lit(MODEL_CODE_PATTERN), 0)

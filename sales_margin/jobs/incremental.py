@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_margin.operators.cleaning import merge_copies, paid, valid_sales
+from sales_margin.operators.cleaning import first_arrivals, paid
 from sales_margin.operators.costing import apply_costs, clean_and_enrich, first_costs
 from sales_margin.operators.joins import join_lookup
 from sales_margin.operators.portions import cut_ascending
@@ -105,5 +105,5 @@ def _unseen_sales(batch: DataFrame, stored: DataFrame) -> DataFrame:
     ).first()
     span = [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (earliest, latest)]
     nearby = stored.where(sold_at.isNull() | sold_at.between(*span)).select(*SALE)
-    sales = merge_copies(valid_sales(paid(batch)), F.min("received_on").alias("first_received_on"))
+    sales = first_arrivals(paid(batch)).withColumnRenamed("received_on", "first_received_on")
     return join_lookup(sales, nearby, list(SALE), "left_anti")

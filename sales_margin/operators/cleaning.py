@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sales_margin.functions.amounts import is_not_negative, is_positive, nan_to_null
 from sales_margin.functions.codes import is_valid_vin, model_code
-from sales_margin.functions.columns import column
+from sales_margin.functions.columns import quoted
 from sales_margin.functions.text import fold
 
 # The day a row arrived is no fact of the sale: its copy may arrive on another day.
@@ -35,15 +35,14 @@ def clean(sales: DataFrame) -> DataFrame:
     return drop_copies(valid_sales(sales))
 
 
-def merge_copies(sales: DataFrame, *aggregates: Column) -> DataFrame:
-    """The rows of ``drop_copies``, each with aggregates over its copies."""
-    facts = sales.drop(ARRIVAL_COLUMN).columns
-    return sales.groupBy(*map(column, facts)).agg(*aggregates)
+def first_arrivals(sales: DataFrame) -> DataFrame:
+    """The rows of ``clean``, each with the earliest day on which a copy of it arrived."""
+    return _merge_copies(valid_sales(sales), F.min(ARRIVAL_COLUMN).alias(ARRIVAL_COLUMN))
 
 
 def count_copies(sales: DataFrame) -> DataFrame:
     """The rows of ``drop_copies``, with the number of rows that each stands for in ``_copies``."""
-    return merge_copies(sales, F.count("*").alias("_copies"))
+    return _merge_copies(sales, F.count("*").alias("_copies"))
 
 
 def audit_copies(counted: DataFrame) -> DataFrame:
@@ -76,3 +75,8 @@ def with_known_vehicle(sales: DataFrame) -> DataFrame:
 def with_model_code(sales: DataFrame) -> DataFrame:
     """Add ``model_code``: the first code in ``model_text``, else the text itself."""
     return sales.withColumn("model_code", model_code("model_text"))
+
+
+def _merge_copies(sales: DataFrame, aggregate: Column) -> DataFrame:
+    facts = sales.drop(ARRIVAL_COLUMN).columns
+    return sales.groupBy(*map(quoted, facts)).agg(aggregate)

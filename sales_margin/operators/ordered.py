@@ -165,15 +165,17 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return scan_in_order(counted, [], order, **{name: sum_before("_one")}).drop("_one")
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
     """One row per group with its ``group_size`` and exact ``median``, null values left out.
 
     Spark's own ``median`` holds all distinct values of a group in the memory of one task. This
-    counts equal values and walks the counts up to the middle.
+    counts equal values and walks the counts up to the middle. ``weight`` names a column that says
+    how many rows each row stands for.
     """
-    counts = (
-        rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_equal"))
-    )
+    equal = F.sum(weight) if weight else F.count("*")
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(equal.alias("_equal"))
     walked = scan_in_order(
         counts, keys, [value], _below=sum_before("_equal"), group_size=group_total("_equal")
     )

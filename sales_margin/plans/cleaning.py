@@ -1,10 +1,12 @@
 """The sales at each step of cleaning, and what cleaning takes away."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sales_margin.functions.codes import UNKNOWN_VIN, is_valid_vin, model_code, stated_model_code
+from sales_margin.functions.calendar import month_number, utc_month
+from sales_margin.functions.codes import UNKNOWN_VIN, is_valid_vin
 from sales_margin.functions.text import fold
+from sales_margin.functions.totals import revenue, sale_count
 from sales_margin.operators import cleaning
 from sales_margin.operators.joins import join_lookup
 from sales_margin.sources.tables import read_table
@@ -33,7 +35,7 @@ def account_for_rows(sales: DataFrame) -> DataFrame:
         "kept": price > 0,
     }
     originals = (
-        cleaning.merge_copies(cleaning.valid_sales(sales), F.min("received_on").alias("received_on"))
+        cleaning.first_arrivals(sales)
         .groupBy(month)
         .agg(*(F.count_if(test).alias(name) for name, test in by_price.items()))
     )
@@ -45,6 +47,23 @@ def account_for_rows(sales: DataFrame) -> DataFrame:
     )
 
 
+def measure_delays(sales: DataFrame) -> DataFrame:
+    """The published sales of each month, by the calendar months that they took to first arrive.
+
+    ``known_share`` is how much of the month's revenue had arrived by then.
+    """
+    month = utc_month("sold_at")
+    delay = month_number("received_on") - month_number(month)
+    arrived = (
+        cleaning.first_arrivals(cleaning.paid(sales).where(F.col("sold_at").isNotNull()))
+        .groupBy(month.alias("sale_month"), delay.alias("months_late"))
+        .agg(sale_count(), revenue())
+    )
+    whole_month = Window.partitionBy("sale_month")
+    so_far = F.sum("revenue").over(whole_month.orderBy("months_late"))
+    return arrived.withColumn("known_share", so_far / F.sum("revenue").over(whole_month))
+
+
 def normalize_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a VIN in the raw sales, what cleaning makes of it, and its row count."""
     spellings = read_table(spark, data_dir, "option_sales").groupBy("vin").count()
@@ -96,17 +115,11 @@ def empty_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("outcome", outcome.otherwise("publish"))
 
 
-def extract_model_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model code that each distinct model description yields, and whether it has one."""
-    texts = read_table(spark, data_dir, "option_sales").groupBy("model_text").count()
-    return texts.select(
-        "model_text",
-        model_code("model_text").alias("model_code"),
-        stated_model_code("model_text").isNotNull().alias("has_code"),
-        F.col("count").alias("row_count"),
-    )
-
-
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every received row, month by month, by the rule that removed or kept it."""
     return account_for_rows(read_table(spark, data_dir, "option_sales"))
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each month's revenue took to arrive, and so how long a month should stay open."""
+    return measure_delays(read_table(spark, data_dir, "option_sales"))

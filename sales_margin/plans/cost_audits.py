@@ -7,14 +7,26 @@ row in each join. All functions take cleaned sales with a ``model_code``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_margin.functions.amounts import is_not_negative, nan_to_null, sum_if, without_noise
+from sales_margin.functions.amounts import (
+    is_not_negative,
+    nan_to_null,
+    outlier_direction,
+    sum_if,
+    without_noise,
+)
 from sales_margin.functions.text import fold
 from sales_margin.functions.totals import revenue, sale_count, sums
 from sales_margin.operators.cleaning import clean, valid_sales, with_model_code
-from sales_margin.operators.costing import FALLBACK_RATIO, first_costs, with_exact_cost
+from sales_margin.operators.costing import (
+    DEFAULT_RULE,
+    FALLBACK_RATIO,
+    first_costs,
+    with_exact_cost,
+)
 from sales_margin.operators.joins import join_lookup
+from sales_margin.operators.ordered import exact_medians
 from sales_margin.plans.costing import paid_sales
-from sales_margin.schemas import COST_KEY, SALE_COST_KEY, SALE_TO_COST
+from sales_margin.schemas import COST_KEY, COST_TO_SALE, SALE_COST_KEY, SALE_TO_COST
 from sales_margin.sources.tables import read_table
 
 
@@ -40,7 +52,7 @@ def find_conflicting_costs(paid: DataFrame, cost_sheet: DataFrame) -> DataFrame:
         spent = F.coalesce(F.col("sale_count") * F.col(unit_cost), F.col("revenue") * FALLBACK_RATIO)
         return F.coalesce(without_noise(F.col("revenue") - spent), F.lit(0.0))
 
-    return join_lookup(conflicts, _by_key(paid), dict(zip(COST_KEY, SALE_COST_KEY))).select(
+    return join_lookup(conflicts, _by_key(paid), COST_TO_SALE).select(
         *conflicts.columns,
         F.coalesce("sale_count", F.lit(0)).alias("sale_count"),
         profit_at("first_cost").alias("profit_first"),
@@ -146,6 +158,53 @@ def fit_cost_ratios(paid: DataFrame, cost_sheet: DataFrame) -> DataFrame:
     )
 
 
+def find_cost_outliers(
+    paid: DataFrame, cost_sheet: DataFrame, factor: float = 5, min_group: int = 3
+) -> DataFrame:
+    """The first costs that are over ``factor`` away from their option's median positive cost.
+
+    Options with fewer than ``min_group`` positive costs are not judged. ``profit_correction`` is
+    what the published profit would gain if the key were costed at the median.
+    """
+    cost, median = F.col("material_cost"), F.col("median")
+    lookup = first_costs(cost_sheet).dropna(subset=["options_code", "material_cost"])
+    usual = exact_medians(lookup.where(cost > 0), ["options_code"], "material_cost")
+    outliers = (
+        join_lookup(lookup, usual.where(F.col("group_size") >= min_group), ["options_code"], "inner")
+        .withColumn("direction", outlier_direction(cost, median, factor))
+        .dropna(subset="direction")
+    )
+    sold = F.coalesce("sale_count", F.lit(0))
+    return join_lookup(outliers, _by_key(paid), COST_TO_SALE).select(
+        *lookup.columns,
+        median.alias("median_cost"),
+        "direction",
+        sold.alias("sale_count"),
+        (sold * (cost - median)).alias("profit_correction"),
+    )
+
+
+def reconcile_profit(sales: DataFrame, cost_sheet: DataFrame) -> DataFrame:
+    """Each model's published profit, less what the price filter hides: giveaways and refunds.
+
+    A giveaway has no price to take a share of. One without a listed cost is therefore only counted.
+    """
+    price, cost, count = F.col("sales_price"), F.col("material_cost"), F.col("sale_count")
+    published = sum_if(price > 0, count * (price - DEFAULT_RULE.cost(price, cost)))
+    given_away, refunded = sum_if(price == 0, count * cost), sum_if(price < 0, count * -price)
+    return (
+        with_exact_cost(_by_price(sales.where(price.isNotNull())), first_costs(cost_sheet))
+        .groupBy("model_code")
+        .agg(
+            published.alias("published_profit"),
+            given_away.alias("giveaway_cost"),
+            _sales_where((price == 0) & cost.isNull()).alias("uncosted_giveaways"),
+            refunded.alias("refunded"),
+            (published - given_away - refunded).alias("net_profit"),
+        )
+    )
+
+
 def cost_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost keys whose lines disagree, and how much profit hangs on the first line winning."""
     sheet = read_table(spark, data_dir, "option_costs")
@@ -181,14 +240,29 @@ def fit_fallback_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_cost_ratios(paid_sales(spark, data_dir), read_table(spark, data_dir, "option_costs"))
 
 
+def cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Costs far from what their option costs on other models, and the profit that they distort."""
+    sheet = read_table(spark, data_dir, "option_costs")
+    return find_cost_outliers(paid_sales(spark, data_dir), sheet)
+
+
+def net_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's published profit, less the cost of giveaways and the refunds paid out."""
+    sales = with_model_code(clean(read_table(spark, data_dir, "option_sales")))
+    return reconcile_profit(sales, read_table(spark, data_dir, "option_costs"))
+
+
 def _by_key(sales: DataFrame) -> DataFrame:
     return sales.groupBy(*SALE_COST_KEY).agg(sale_count(), revenue())
 
 
+def _by_price(sales: DataFrame) -> DataFrame:
+    return sales.groupBy(*SALE_COST_KEY, "sales_price").agg(sale_count())
+
+
 def _costed_prices(sales: DataFrame, cost_sheet: DataFrame) -> DataFrame:
     """The number of sales at each price, for the pairs whose cost the sheet knows."""
-    prices = sales.groupBy(*SALE_COST_KEY, "sales_price").agg(sale_count())
-    return with_exact_cost(prices, first_costs(cost_sheet)).where(F.col("material_cost").isNotNull())
+    return with_exact_cost(_by_price(sales), first_costs(cost_sheet)).dropna(subset="material_cost")
 
 
 def _sales_where(condition: Column) -> Column:

@@ -1,11 +1,34 @@
 """Looking into raw CSV deliveries before they are used."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from sales_margin.functions.amounts import sum_if
+from sales_margin.functions.totals import sale_count
 from sales_margin.operators import deliveries
+from sales_margin.operators.cleaning import clean, paid
+from sales_margin.schemas import SALE
 from sales_margin.sources.tables import read_deliveries
 
 
+def find_resent_sales(delivered: DataFrame) -> DataFrame:
+    """For each ``delivery_id``, how many of its sales a delivery with a lower id has as well.
+
+    The sales are clean within each delivery, as in the warehouse table, so the window over a sale
+    holds at most one row per delivery.
+    """
+    first_sent = F.min("delivery_id").over(Window.partitionBy(*SALE))
+    return (
+        delivered.withColumn("resent", F.col("delivery_id") > first_sent)
+        .groupBy("delivery_id")
+        .agg(
+            sale_count(),
+            F.count_if("resent").alias("resent_count"),
+            sum_if(F.col("resent"), F.col("sales_price")).alias("resent_revenue"),
+        )
+    )
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable lines of all usable sales files as typed rows, each by its file's header."""
     return deliveries.read_records(*read_deliveries(spark, data_dir), deliveries.SALES)
@@ -28,3 +51,10 @@ def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_schema_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of every delivered file, judged from all its values."""
     return deliveries.detect_column_types(*read_deliveries(spark, data_dir))
+
+
+def delivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid sales that an earlier delivery already sent, which loading both would count twice."""
+    files, lines = read_deliveries(spark, data_dir)
+    records = deliveries.read_records(files, lines, deliveries.SALES, ["delivery_id"])
+    return find_resent_sales(clean(paid(records.select("delivery_id", *SALE))))

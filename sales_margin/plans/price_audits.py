@@ -1,9 +1,10 @@
-"""Revenue that may not be real: double bookings, slipped decimal points and refunded sales."""
+"""Prices that deserve a look: double bookings, slipped decimal points, discounts and refunds."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_margin.functions.totals import sale_count
+from sales_margin.functions.amounts import outlier_direction
+from sales_margin.functions.totals import sale_count, sums
 from sales_margin.operators.cleaning import (
     drop_copies,
     paid,
@@ -13,6 +14,7 @@ from sales_margin.operators.cleaning import (
 )
 from sales_margin.operators.joins import join_lookup
 from sales_margin.operators.ordered import exact_medians, scan_in_order, sum_before
+from sales_margin.plans.costing import paid_sales
 from sales_margin.schemas import SALE_COST_KEY
 from sales_margin.sources.scratch import store
 from sales_margin.sources.tables import read_table
@@ -49,13 +51,36 @@ def find_price_outliers(sales: DataFrame, factor: float = 5, min_group: int = 5)
     usual = store(
         medians.where(F.col("group_size") >= min_group).withColumnRenamed("median", "median_price")
     )
-    price, median = F.col("sales_price"), F.col("median_price")
-    direction = F.when(price > factor * median, "high").when(factor * price < median, "low")
+    direction = outlier_direction(F.col("sales_price"), F.col("median_price"), factor)
     judged = join_lookup(with_model_code(valid), usual, SALE_COST_KEY, "inner")
     # Copies are judged alike, so only the few outliers need to be shuffled to remove them.
     return drop_copies(judged.withColumn("direction", direction).dropna(subset="direction"))
 
 
+def measure_discounts(sales: DataFrame, factor: float = 5, min_group: int = 5) -> DataFrame:
+    """What each dealer took for cleaned, paid sales, against their option and model's median price.
+
+    Sales that ``find_price_outliers`` flags or cannot judge are left out, since one slipped decimal
+    point would outweigh a dealer's real discounts.
+    """
+    prices = store(sales.groupBy(*SALE_COST_KEY, "sales_price", "dealer_id").agg(sale_count()))
+    medians = exact_medians(prices, SALE_COST_KEY, "sales_price", weight="sale_count")
+    price, median, count = F.col("sales_price"), F.col("median"), F.col("sale_count")
+    discount = F.sum(count * (median - price))
+    return (
+        join_lookup(prices, medians.where(F.col("group_size") >= min_group), SALE_COST_KEY, "inner")
+        .where(outlier_direction(price, median, factor).isNull())
+        .groupBy("dealer_id")
+        .agg(
+            *sums("sale_count"),
+            F.sum(F.when(price < median, count).otherwise(0)).alias("discounted_count"),
+            F.sum(count * price).alias("revenue"),
+            discount.alias("discount"),
+            (discount / F.sum(count * median)).alias("discount_rate"),
+        )
+    )
+
+
 def match_refunds(sales: DataFrame) -> DataFrame:
     """For each vehicle, option and amount with a refund, how many refunds reverse an earlier sale.
 
@@ -98,6 +123,11 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_price_outliers(read_table(spark, data_dir, "option_sales"))
 
 
+def dealer_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each dealer sells below the usual price of the same option on the same model."""
+    return measure_discounts(paid_sales(spark, data_dir))
+
+
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refunds that the main job discards, matched to the sales that they reverse."""
     return match_refunds(read_table(spark, data_dir, "option_sales"))

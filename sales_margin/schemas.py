@@ -34,6 +34,7 @@ REQUIRED_COST_COLUMNS = ("options_code", "model", "material_cost")
 COST_KEY = ("options_code", "model")
 SALE_COST_KEY = ("options_code", "model_code")
 SALE_TO_COST = dict(zip(SALE_COST_KEY, COST_KEY))
+COST_TO_SALE = dict(zip(COST_KEY, SALE_COST_KEY))
 
 TABLES = {
     "option_sales": {**SALE, "received_on": "date"},
