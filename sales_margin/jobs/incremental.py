@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_margin.operators.cleaning import first_arrivals, paid
+from sales_margin.operators.arrivals import unseen_sales
 from sales_margin.operators.costing import apply_costs, clean_and_enrich, first_costs
 from sales_margin.operators.joins import join_lookup
 from sales_margin.operators.portions import cut_ascending
-from sales_margin.schemas import ENRICHED_SALE, SALE, TABLES, conform
+from sales_margin.schemas import ENRICHED_SALE, SALE, conform
 from sales_margin.sources.batch_tables import BatchTable
 from sales_margin.sources.monthly_table import MonthlyTable, months_of
 from sales_margin.sources.scratch import new_folder, store
@@ -43,8 +43,7 @@ def merge_batches(
         if table.holds(batch_id):
             inserted.append(0)
         else:
-            unseen = _unseen_sales(conform(batch, TABLES["option_sales"]), table.read())
-            table.append(batch_id, apply_costs(unseen, lookup))
+            table.append(batch_id, apply_costs(unseen_sales(batch, table.read()), lookup))
             inserted.append(table.read_batches([batch_id]).count())
         log.info("Batch %d inserted %d rows into %s", batch_id, inserted[-1], table.path)
     return inserted
@@ -57,9 +56,8 @@ def refresh_months(
 
     Only months with an arrival are read, and only those that gain a row are written.
     """
-    enriched = store(clean_and_enrich(conform(arrivals, SALE), cost_sheet))
-    stored = table.read_months(months_of(enriched)).select(*SALE)
-    new = store(join_lookup(enriched, stored, list(SALE), "left_anti").select(*ENRICHED_SALE))
+    unseen = unseen_sales(arrivals, table.read_months(months_of(conform(arrivals, SALE))))
+    new = store(apply_costs(unseen, first_costs(cost_sheet)).select(*ENRICHED_SALE))
     months = months_of(new)
     if months:
         table.replace_months(table.read_months(months).select(*ENRICHED_SALE).unionByName(new))
@@ -95,15 +93,3 @@ def late_month_refresh(spark: SparkSession, data_dir: str, since: date = REFRESH
         .select("sale_month", "rows_before", "rows_after", "profit")
         .withColumn("rewritten", F.col("rows_after") > F.col("rows_before"))
     )
-
-
-def _unseen_sales(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    # A copy has the same time of sale, so stored row groups outside the batch's span are skipped.
-    sold_at = F.col("sold_at")
-    earliest, latest = batch.agg(
-        F.unix_micros(F.min(sold_at)), F.unix_micros(F.max(sold_at))
-    ).first()
-    span = [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (earliest, latest)]
-    nearby = stored.where(sold_at.isNull() | sold_at.between(*span)).select(*SALE)
-    sales = first_arrivals(paid(batch)).withColumnRenamed("received_on", "first_received_on")
-    return join_lookup(sales, nearby, list(SALE), "left_anti")

@@ -1,6 +1,7 @@
 """Loading published CSV into a warehouse table without altering a value."""
 
 import logging
+from collections import Counter
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -29,29 +30,33 @@ class LoadError(RuntimeError):
 
 
 def detect_schema(text: DataFrame, preferred: Columns) -> tuple[dict[str, str], int]:
-    """The type of each text column, judged from all its values in one pass, and the row count.
+    """The type of each text column, judged from all its values, and the number of rows.
 
     Values alone can leave the type open: a column may be empty, or hold codes that happen to be
     all digits. The ``preferred`` type wins if every value fits it, else the narrowest that does.
+    A single pass is enough unless a preferred type does not fit.
     """
-    candidates = {
-        name: _candidate_types(preferred.get(name.lower()))
-        for name in text.columns
-        if preferred.get(name.lower()) != "string"
-    }
-    tests = [(name, kind) for name, kinds in candidates.items() for kind in (*kinds, "string")]
-    counters = (F.count(_read_as(name, kind)) for name, kind in tests)
-    row_count, *counts = text.agg(F.count("*"), *counters).first()
-    readable = dict(zip(tests, counts))
+    wanted = {name: preferred.get(name.lower()) for name in text.columns}
+    candidates = {name: [kind] if kind else _NARROWEST_FIRST for name, kind in wanted.items()}
+    tests = [
+        (name, kind)
+        for name, kinds in candidates.items()
+        if wanted[name] != "string"
+        for kind in (*kinds, "string")
+    ]
+    row_count, *counts = text.agg(F.count("*"), *(F.count(_read_as(*t)) for t in tests)).first()
+    readable = Counter(dict(zip(tests, counts)))
 
     def detect(name: str) -> str:
-        for kind in candidates.get(name, ()):
-            values = readable[name, "string"]
-            if readable[name, kind] == values and (values or kind == preferred.get(name.lower())):
-                return kind
-        return "string"
-
-    return {name: detect(name) for name in text.columns}, row_count
+        values = readable[name, "string"]
+        fitting = [kind for kind in candidates[name] if readable[name, kind] == values]
+        return fitting[0] if fitting and (values or wanted[name]) else "string"
+
+    types = {name: detect(name) for name in text.columns}
+    unfit = [name for name, kind in wanted.items() if kind not in (None, types[name])]
+    if unfit:
+        types |= detect_schema(text.select(*map(column, unfit)), {})[0]
+    return types, row_count
 
 
 def load_csv(

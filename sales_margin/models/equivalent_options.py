@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_margin.functions.text import fold
-from sales_margin.models.option_profiles import list_prices, usual_wordings
+from sales_margin.models.option_profiles import list_prices, price_points, usual_wordings
 from sales_margin.operators.costing import first_costs
 from sales_margin.operators.joins import join_lookup
-from sales_margin.operators.ordered import scan_in_order, value_after, value_before
+from sales_margin.operators.ordered import exact_medians, scan_in_order, value_after, value_before
 from sales_margin.plans.costing import paid_sales
 from sales_margin.schemas import SALE_COST_KEY
-from sales_margin.sources.scratch import checkpoint, store
+from sales_margin.sources.scratch import store
 from sales_margin.sources.tables import read_table
 
 # Of two codes described alike, the dearer may list at this many times the price of the other.
@@ -72,15 +72,14 @@ def find_equivalents(
 
 def match_equivalent_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each option code, a costed code for the same item and the cost to borrow from it."""
-    return find_equivalents(paid_sales(spark, data_dir), read_table(spark, data_dir, "option_costs"))
+    sheet = read_table(spark, data_dir, "option_costs")
+    return find_equivalents(paid_sales(spark, data_dir), sheet)
 
 
 def _describe_codes(paid: DataFrame, cost_sheet: DataFrame) -> DataFrame:
-    named = paid.where(F.col("options_code").isNotNull())
-    sales = checkpoint(named.select(*SALE_COST_KEY, "option_desc", "sales_price"))
-    prices = sales.groupBy(*SALE_COST_KEY).agg(
-        F.percentile_approx("sales_price", 0.5).alias("median_price")
-    )
+    points = price_points(paid.where(F.col("options_code").isNotNull()))
+    medians = exact_medians(points, SALE_COST_KEY, "sales_price", weight="count")
+    prices = store(medians.withColumnRenamed("median", "median_price"))
     costs = (
         first_costs(cost_sheet)
         .where(F.col("material_cost") > 0)
@@ -91,6 +90,6 @@ def _describe_codes(paid: DataFrame, cost_sheet: DataFrame) -> DataFrame:
         )
     )
     # A blank code is used for anything and stands for no item.
-    wordings = usual_wordings(sales).where(F.col("wording").isNotNull() & (fold("options_code") != ""))
-    described = join_lookup(list_prices(store(prices)), wordings, ["options_code"], "inner")
+    wordings = usual_wordings(points).dropna(subset="wording").where(fold("options_code") != "")
+    described = join_lookup(list_prices(prices), wordings, ["options_code"], "inner")
     return join_lookup(described, costs, ["options_code"])

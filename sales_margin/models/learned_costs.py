@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from sales_margin.functions.text import fold
 from sales_margin.models.folds import NO_FOLD, fold_of, for_training
-from sales_margin.models.option_profiles import list_prices, usual_wordings
+from sales_margin.models.option_profiles import list_prices, price_points, usual_wordings
 from sales_margin.models.two_way_costs import known_log_costs
 from sales_margin.operators.costing import FALLBACK_RATIO, first_costs, with_exact_cost
 from sales_margin.operators.joins import join_lookup
 from sales_margin.operators.ordered import exact_medians
 from sales_margin.plans.costing import paid_sales
 from sales_margin.schemas import SALE_COST_KEY
-from sales_margin.sources.scratch import checkpoint, store
+from sales_margin.sources.scratch import store
 from sales_margin.sources.tables import read_table
 
 # What each factor depends on, and how many known costs' worth of weight pulls it towards 1.
@@ -31,12 +31,10 @@ MAX_LOG_ERROR = math.log(4)
 
 def predict_costs(paid: DataFrame, cost_sheet: DataFrame) -> DataFrame:
     """Each sold pair's median price, its known cost if any, and a prediction made without it."""
-    sales = checkpoint(
-        paid.dropna(subset=SALE_COST_KEY).select(*SALE_COST_KEY, "option_desc", "sales_price")
-    )
+    points = price_points(paid.dropna(subset=SALE_COST_KEY))
     # Padded and lower-cased spellings of a code learn together, and are held out together.
     option, model = fold("options_code").alias("option"), fold("model_code").alias("model")
-    medians = exact_medians(sales, SALE_COST_KEY, "sales_price")
+    medians = exact_medians(points, SALE_COST_KEY, "sales_price", weight="count")
     pairs = store(
         with_exact_cost(medians, first_costs(cost_sheet)).select(
             *SALE_COST_KEY,
@@ -46,7 +44,7 @@ def predict_costs(paid: DataFrame, cost_sheet: DataFrame) -> DataFrame:
             model,
         )
     )
-    wordings = usual_wordings(sales.select(option, "option_desc"), "option")
+    wordings = usual_wordings(points.select(option, "option_desc", "count"), "option")
     profiles = store(
         join_lookup(list_prices(pairs, "option"), wordings, ["option"]).select(
             "option", "wording", F.ln(F.col("list_price") * FALLBACK_RATIO).alias("estimate")

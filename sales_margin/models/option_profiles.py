@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from sales_margin.functions.text import words
 from sales_margin.operators.joins import join_lookup
 from sales_margin.operators.ordered import first_per_group
+from sales_margin.schemas import SALE_COST_KEY
+from sales_margin.sources.scratch import store
 
 # Words that only join the parts of a description, as in "tow bar in moss" and "tow bar, moss".
 CONNECTIVES = ("and", "for", "in", "with")
@@ -13,14 +15,19 @@ CONNECTIVES = ("and", "for", "in", "with")
 _MAX_MODEL_MARKUP = 1.0
 
 
-def usual_wordings(sales: DataFrame, code: str = "options_code") -> DataFrame:
+def price_points(paid: DataFrame) -> DataFrame:
+    """The ``count`` of sales per option, model, description and price, stored for several uses."""
+    return store(paid.groupBy(*SALE_COST_KEY, "option_desc", "sales_price").count())
+
+
+def usual_wordings(points: DataFrame, code: str = "options_code") -> DataFrame:
     """The ``wording`` most used for each code: a description's distinct words in sorted order."""
     significant = F.array_except(words("option_desc"), F.lit(list(CONNECTIVES)))
     uses = (
-        sales.groupBy(code, "option_desc")
-        .count()
-        .groupBy(code, F.array_join(F.sort_array(significant), " ").alias("wording"))
+        points.groupBy(code, "option_desc")
         .agg(F.sum("count").alias("uses"))
+        .groupBy(code, F.array_join(F.sort_array(significant), " ").alias("wording"))
+        .agg(F.sum("uses").alias("uses"))
     )
     order = [F.coalesce(F.col("wording") == "", F.lit(True)), F.desc("uses"), "wording"]
     return first_per_group(uses, [code], order).select(

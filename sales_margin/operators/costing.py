@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sales_margin.functions.amounts import is_positive, nan_to_null
+from sales_margin.functions.amounts import is_positive, nan_to_null, without_noise
+from sales_margin.functions.totals import revenue, sale_count
 from sales_margin.operators.cleaning import clean, with_model_code
 from sales_margin.operators.joins import join_lookup
-from sales_margin.schemas import COST_KEY, SALE_TO_COST
+from sales_margin.schemas import COST_KEY, SALE_COST_KEY, SALE_TO_COST
 
 # The share of the price that is taken as the cost when the sheet has none.
 FALLBACK_RATIO = 0.45
@@ -136,6 +137,23 @@ def clean_and_enrich(
     return apply_costs(kept, usable_costs(cost_sheet, rule), rule)
 
 
+def cost_totals(paid: DataFrame, cost_sheet: DataFrame, *by: Column | str) -> DataFrame:
+    """``sale_count``, ``revenue`` and ``profit`` per option, model and ``by``, by the default rule.
+
+    The result equals the totals of the enriched sales. But the clean, paid sales, which need their
+    ``model_code``, are summed before they meet the sheet, so that only totals are joined.
+    """
+    totals = paid.groupBy(*SALE_COST_KEY, *by).agg(sale_count(), revenue())
+    costed = with_exact_cost(totals, first_costs(cost_sheet))
+    return costed.withColumn("profit", total_profit("material_cost")).drop("material_cost")
+
+
+def total_profit(unit_cost: str) -> Column:
+    """The profit on a ``sale_count`` and ``revenue``, at the named cost or else by the fallback."""
+    takings = F.col("revenue")
+    return without_noise(takings - DEFAULT_RULE.cost(takings, F.col("sale_count") * F.col(unit_cost)))
+
+
 def _with_every_cost(
     sales: DataFrame, cost_sheet: DataFrame, name: str, within: Sequence[str]
 ) -> DataFrame:

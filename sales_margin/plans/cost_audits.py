@@ -21,12 +21,14 @@ from sales_margin.operators.costing import (
     DEFAULT_RULE,
     FALLBACK_RATIO,
     first_costs,
+    total_profit,
     with_exact_cost,
 )
 from sales_margin.operators.joins import join_lookup
 from sales_margin.operators.ordered import exact_medians
 from sales_margin.plans.costing import paid_sales
 from sales_margin.schemas import COST_KEY, COST_TO_SALE, SALE_COST_KEY, SALE_TO_COST
+from sales_margin.sources.scratch import store
 from sales_margin.sources.tables import read_table
 
 
@@ -47,16 +49,11 @@ def find_conflicting_costs(paid: DataFrame, cost_sheet: DataFrame) -> DataFrame:
         .where(F.col("disagree"))
         .drop("disagree")
     )
-
-    def profit_at(unit_cost: str) -> Column:
-        spent = F.coalesce(F.col("sale_count") * F.col(unit_cost), F.col("revenue") * FALLBACK_RATIO)
-        return F.coalesce(without_noise(F.col("revenue") - spent), F.lit(0.0))
-
     return join_lookup(conflicts, _by_key(paid), COST_TO_SALE).select(
         *conflicts.columns,
         F.coalesce("sale_count", F.lit(0)).alias("sale_count"),
-        profit_at("first_cost").alias("profit_first"),
-        profit_at("last_cost").alias("profit_last"),
+        F.coalesce(total_profit("first_cost"), F.lit(0.0)).alias("profit_first"),
+        F.coalesce(total_profit("last_cost"), F.lit(0.0)).alias("profit_last"),
     )
 
 
@@ -138,10 +135,9 @@ def find_losses(sales: DataFrame, cost_sheet: DataFrame) -> DataFrame:
 def fit_cost_ratios(paid: DataFrame, cost_sheet: DataFrame) -> DataFrame:
     """Each model's ratio of known costs to prices, and the mean error of it and of the default."""
     price, cost, count = F.col("sales_price"), F.col("material_cost"), F.col("sale_count")
-    known = _costed_prices(paid, cost_sheet)
-    ratios = known.groupBy("model_code").agg(
-        (F.sum(count * cost) / F.sum(count * price)).alias("fitted_ratio")
-    )
+    known = store(_costed_prices(paid, cost_sheet))
+    fitted_ratio = (F.sum(count * cost) / F.sum(count * price)).alias("fitted_ratio")
+    ratios = store(known.groupBy("model_code").agg(fitted_ratio))
 
     def mean_error(ratio: Column | float) -> Column:
         return without_noise(F.sum(count * F.abs(cost - price * ratio)) / F.sum(count))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from sales_margin.operators import ordered
+from sales_margin.operators.arrivals import unseen_sales
 from sales_margin.operators.baskets import Baskets
 from sales_margin.operators.components import connected_components
 from sales_margin.operators.gram import gram_matrix
@@ -95,6 +96,16 @@ def test_portions_ascend_and_hold_every_row_once(spark):
     assert all(portions)
 
 
+@pytest.mark.parametrize("broadcast_up_to", [0, 100])
+def test_unseen_sales_are_the_same_for_few_and_for_many_arrivals(spark, broadcast_up_to):
+    held = [sale(), sale(sold_at=None), sale(options_code=None, option_desc="A"), sale(vin="old")]
+    # A null does not count in a hash, so the first of these hashes like a stored sale.
+    new = [sale(options_code="A", option_desc=None), sale(sold_at=at(microseconds=1))]
+    arrivals = sales_frame(spark, *held[:3], *new, *new, sale(vin=" V1"), sale(sales_price=0.0))
+    found = unseen_sales(arrivals, sales_frame(spark, *held), broadcast_up_to)
+    assert tuples(found) == tuples(sales_frame(spark, *new))
+
+
 @pytest.fixture(scope="module")
 def vehicles():
     draw = random.Random(5)

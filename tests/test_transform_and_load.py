@@ -94,6 +94,11 @@ def test_a_load_detects_types_without_altering_values(spark, tmp_path, table):
     ]
 
 
+def test_a_usual_type_gives_way_to_values_that_do_not_fit_it(spark, tmp_path, table):
+    load_csv(spark, write_text(tmp_path / "in.csv", "dealer_id,profit", "1.5,tbc", "2,7"), table)
+    assert tuples(spark.table(table)) == [(1.5, "tbc"), (2.0, "7")]
+
+
 def test_loads_append_by_column_name_unless_told_to_replace(spark, tmp_path, table):
     load_csv(spark, write_text(tmp_path / "one.csv", "code,amount", "x,1.5"), table)
     second = write_text(tmp_path / "two.csv", "Amount,Code", "2,7")
