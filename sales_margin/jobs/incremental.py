@@ -13,7 +13,7 @@ from sales_margin.operators.joins import join_lookup
 from sales_margin.operators.portions import cut_ascending
 from sales_margin.schemas import ENRICHED_SALE, SALE, conform
 from sales_margin.sources.batch_tables import BatchTable
-from sales_margin.sources.monthly_table import MonthlyTable, months_of
+from sales_margin.sources.monthly_table import MonthlyTable, in_months, months_of
 from sales_margin.sources.scratch import new_folder, store
 from sales_margin.sources.tables import read_table
 
@@ -81,7 +81,7 @@ def late_month_refresh(spark: SparkSession, data_dir: str, since: date = REFRESH
     table.replace_months(clean_and_enrich(sales.where(F.col("received_on") < since), cost_sheet))
     before = store(table.read().groupBy("sale_month").agg(F.count("*").alias("rows_before")))
 
-    refresh_months(table, sales.where(F.col("received_on") >= since), cost_sheet)
+    rewritten = refresh_months(table, sales.where(F.col("received_on") >= since), cost_sheet)
     after = (
         table.read()
         .groupBy("sale_month")
@@ -91,5 +91,5 @@ def late_month_refresh(spark: SparkSession, data_dir: str, since: date = REFRESH
         join_lookup(after, before, ["sale_month"])
         .fillna(0, ["rows_before"])
         .select("sale_month", "rows_before", "rows_after", "profit")
-        .withColumn("rewritten", F.col("rows_after") > F.col("rows_before"))
+        .withColumn("rewritten", in_months(rewritten))
     )

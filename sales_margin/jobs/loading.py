@@ -123,11 +123,6 @@ def multi_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _candidate_types(preferred: str | None) -> list[str]:
-    others = [kind for kind in _NARROWEST_FIRST if kind != preferred]
-    return [preferred, *others] if preferred else others
-
-
 def _read_as(name: str, kind: str) -> Column:
     """The column's text as a value of the type, or null where it is none."""
     text = column(name)

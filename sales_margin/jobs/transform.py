@@ -57,7 +57,7 @@ def run_transform(
     if audit.rows_after == 0:
         log.error("No sale in %s has a valid VIN; nothing was written", sales_path)
         return TransformOutcome(enriched, 0, 0, written=False)
-    log.info("Removed %d duplicates from %d valid rows", audit.duplicates_removed, audit.rows_before)
+    log.info("Removed %d duplicates from %d rows", audit.duplicates_removed, audit.rows_before)
     for destination in destinations:
         write_csv(enriched, destination)
         log.info("Published the enriched sales to %s", destination)

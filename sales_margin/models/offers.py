@@ -50,7 +50,7 @@ def make_offers(orders: DataFrame, count: int = 5, modelled: int = MODELLED_OPTI
     together = gram_matrix(vehicles.withColumn("weight", F.lit(1)), len(codes))
     offers = _learned_offers(vehicles, codes, *_regress(together, vehicle_count), count)
     if short_count:
-        rare = _popular_offers(vehicles.where(short), orders, popularity, len(codes), count)
+        rare = _popular_offers(store(vehicles.where(short)), orders, popularity, len(codes), count)
         offers = offers.unionByName(rare)
     return offers
 
@@ -98,16 +98,26 @@ def _popular_offers(
 ) -> DataFrame:
     """Fill the ranks left open for vehicles that own nearly every modelled option.
 
-    A vehicle with n options lacks ``count`` of the n + ``count`` most popular, so it need look no
-    further down the list.
+    Down the list of popularity, each of the first ``count`` options that a vehicle lacks lies at
+    most ``count`` places behind one that it owns, or behind the last modelled one. So a filler VIN
+    that owns millions of options is searched by as many tasks as hold them.
     """
-    ranked = number_rows(popularity, ["rarity", "options_code"], "place").drop("rarity")
-    reach = F.sequence(F.lit(modelled), F.col("owned") + count - 1)
-    within_reach = vehicles.select("vin", "learned", F.explode(reach).alias("place"))
-    candidates = join_lookup(within_reach, ranked, ["place"], "inner")
-    lacking = join_lookup(candidates, orders, ["vin", "options_code"], "left_anti")
+    place = F.col("place")
+    ranked = number_rows(popularity, ["rarity", "options_code"], "place").where(place >= modelled)
+    rare = store(ranked.drop("rarity"))
+    short = vehicles.select("vin", "learned")
+    their_orders = join_lookup(orders, short, ["vin"], "inner")
+    owned = join_lookup(their_orders, rare, ["options_code"], "inner")
+    behind = (
+        owned.drop("options_code")
+        .unionByName(short.withColumn("place", F.lit(modelled - 1)))
+        .withColumn("place", F.explode(F.sequence(place + 1, place + count)))
+        .distinct()
+    )
+    lacking = join_lookup(behind, owned, ["vin", "place"], "left_anti")
+    first = top_per_group(lacking, ["vin"], ["place"], count, "turn")
     return (
-        top_per_group(lacking, ["vin"], ["place"], count, "turn")
+        join_lookup(first, rare, ["place"], "inner")
         .select("vin", (F.col("learned") + F.col("turn")).alias("offer_rank"), "options_code")
         .where(F.col("offer_rank") <= count)
     )

@@ -21,11 +21,11 @@ def find_segments(baskets: Baskets, segments: int = 5, one_in: int = 100) -> Dat
     and a popular configuration costs no more than a rare one.
     """
     common = baskets.common_options(baskets.one_in(one_in))
-    is_common = F.col("carriers").isNotNull()
+    common_code = F.when(F.col("carriers").isNotNull(), F.col("options_code"))
     vehicles = checkpoint(
         join_lookup(baskets.items, common, ["options_code"])
         .groupBy("vin")
-        .agg(F.sort_array(F.collect_list(F.when(is_common, F.col("options_code")))).alias("options"))
+        .agg(F.sort_array(F.collect_list(common_code)).alias("options"))
     )
     configurations = checkpoint(vehicles.groupBy("options").count())
     few = sorted(row.options for row in configurations.take(segments + 1))

@@ -1,8 +1,8 @@
 """Missing costs from a level per option and a level per model.
 
 The fit is ``ln(cost) = option level + model level`` by least squares, with the squared model levels
-as a penalty that makes it unique. Given the model levels, an option's level is a plain mean. Putting
-that in leaves one linear equation per model, however many options there are:
+as a penalty that makes it unique. Given the model levels, an option's level is a plain mean.
+Putting that in leaves one linear equation per model, however many options there are:
 
     (1 + known) * level - sum over its options of (their mean model level) = excess
 
@@ -63,7 +63,7 @@ def fit_levels(
 
 
 def impute_costs(paid: DataFrame, cost_sheet: DataFrame) -> DataFrame:
-    """The fitted cost of each sold pair that has none, if its option and its model each have one."""
+    """The fitted cost of each sold pair that has none, if its option and model each have one."""
     options, models = fit_levels(cost_sheet)
     with_option = join_lookup(uncosted_keys(paid, cost_sheet), options, ["options_code"], "inner")
     return join_lookup(with_option, models, {"model_code": "model"}, "inner").select(
@@ -81,10 +81,11 @@ def impute_costs_two_way(spark: SparkSession, data_dir: str) -> DataFrame:
 def _excess(keys: DataFrame, value: str) -> DataFrame:
     """Per model, its number of keys and the total by which their values exceed the option means."""
     means = keys.groupBy("options_code").agg(F.avg(value).alias("option_mean"))
+    excess = F.sum(F.col(value) - F.col("option_mean"))
     return (
         join_lookup(keys, means, ["options_code"])
         .groupBy("model")
-        .agg(F.count("*").alias("known"), F.sum(F.col(value) - F.col("option_mean")).alias("excess"))
+        .agg(F.count("*").alias("known"), excess.alias("excess"))
     )
 
 
@@ -116,8 +117,8 @@ def _solve_by_conjugate_gradients(known: DataFrame, equations: DataFrame) -> Dat
         if squared <= TOLERANCE**2:
             return state.select("model", "model_level")
         state = state.withColumn("direction", scaled + current / previous * direction)
-        spread = _excess(join_lookup(known, state.select("model", direction), ["model"]), "direction")
-        state = store(join_lookup(state, spread.drop("known"), ["model"]))
+        spread = join_lookup(known, state.select("model", direction), ["model"])
+        state = store(join_lookup(state, _excess(spread, "direction").drop("known"), ["model"]))
         product = direction + F.col("excess")
         step = current / state.agg(F.sum(direction * product)).first()[0]
         state = state.withColumns(

@@ -150,8 +150,8 @@ def cost_totals(paid: DataFrame, cost_sheet: DataFrame, *by: Column | str) -> Da
 
 def total_profit(unit_cost: str) -> Column:
     """The profit on a ``sale_count`` and ``revenue``, at the named cost or else by the fallback."""
-    takings = F.col("revenue")
-    return without_noise(takings - DEFAULT_RULE.cost(takings, F.col("sale_count") * F.col(unit_cost)))
+    takings, listed = F.col("revenue"), F.col("sale_count") * F.col(unit_cost)
+    return without_noise(takings - DEFAULT_RULE.cost(takings, listed))
 
 
 def _with_every_cost(

@@ -139,15 +139,16 @@ class Slices:
         numbers = F.explode(F.sequence(F.lit(0), F.array_size(_CUTS)))
         every_slice = self.cuts.select(*self.keys, numbers.alias(_SLICE))
         has_value = reduce(or_, (F.col(look.column).isNotNull() for look in looks.values()))
+        across = (
+            look.over(name, self.keys, [_SLICE]).alias(_carried(name))
+            for name, look in looks.items()
+        )
         return (
             sliced.where(F.col(_CUTS).isNotNull() & has_value)
             .unionByName(every_slice, allowMissingColumns=True)
             .groupBy(*self.keys, _SLICE)
             .agg(*(look.summary(self.order).alias(name) for name, look in looks.items()))
-            .withColumns(
-                {_carried(name): look.over(name, self.keys, [_SLICE]) for name, look in looks.items()}
-            )
-            .drop(*looks)
+            .select(*self.keys, _SLICE, *across)
         )
 
 

@@ -85,7 +85,7 @@ def uncosted_keys(paid: DataFrame, cost_sheet: DataFrame) -> DataFrame:
 
 
 def list_missing_costs(paid: DataFrame, cost_sheet: DataFrame) -> DataFrame:
-    """The ``uncosted_keys``, each with the first costed line that matches but for case or padding."""
+    """The ``uncosted_keys``, with the first costed line that matches but for case or padding."""
     loose = ["loose_option", "loose_model"]
     near = (
         cost_sheet.where(nan_to_null("material_cost").isNotNull())
@@ -164,9 +164,10 @@ def find_cost_outliers(
     """
     cost, median = F.col("material_cost"), F.col("median")
     lookup = first_costs(cost_sheet).dropna(subset=["options_code", "material_cost"])
-    usual = exact_medians(lookup.where(cost > 0), ["options_code"], "material_cost")
+    medians = exact_medians(lookup.where(cost > 0), ["options_code"], "material_cost")
+    usual = medians.where(F.col("group_size") >= min_group)
     outliers = (
-        join_lookup(lookup, usual.where(F.col("group_size") >= min_group), ["options_code"], "inner")
+        join_lookup(lookup, usual, ["options_code"], "inner")
         .withColumn("direction", outlier_direction(cost, median, factor))
         .dropna(subset="direction")
     )

@@ -56,8 +56,8 @@ def frequent_pairs(
     for option, count in (("option_a", "count_a"), ("option_b", "count_b")):
         carriers = common.withColumnRenamed("carriers", count)
         frequent = join_lookup(frequent, carriers, {option: "options_code"})
-    by_chance = F.col("count_a").cast("double") * F.col("count_b")
-    return frequent.withColumn("lift", F.col("both_count") * float(baskets.vehicle_count) / by_chance)
+    by_chance = F.col("count_a").cast("double") * F.col("count_b") / baskets.vehicle_count
+    return frequent.withColumn("lift", F.col("both_count") / by_chance)
 
 
 def frequent_bundles(baskets: Baskets, at_least: int = 10, one_in: int = 100) -> DataFrame:
@@ -68,7 +68,8 @@ def frequent_bundles(baskets: Baskets, at_least: int = 10, one_in: int = 100) ->
     vehicles counted together, so no option ever has its vehicles gathered in one task.
     """
     minimum = max(at_least, baskets.one_in(one_in))
-    items = join_lookup(baskets.items, baskets.common_options(minimum), ["options_code"], "left_semi")
+    common = baskets.common_options(minimum)
+    items = join_lookup(baskets.items, common, ["options_code"], "left_semi")
     distinct_baskets = checkpoint(
         items.groupBy("vin")
         .agg(F.sort_array(F.collect_list("options_code")).alias("later"))

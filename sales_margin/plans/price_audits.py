@@ -85,7 +85,7 @@ def match_refunds(sales: DataFrame) -> DataFrame:
     """For each vehicle, option and amount with a refund, how many refunds reverse an earlier sale.
 
     A refund that finds no open sale stays unmatched for good. The number of those is how far the
-    running balance of sales over refunds ever falls below zero, so no row-by-row matching is needed.
+    running balance of sales over refunds ever falls below zero, so rows need not be paired off.
     """
     price = F.col("sales_price")
     booked = (

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from sales_margin.functions.amounts import nan_to_null
 from sales_margin.functions.codes import model_code
-from sales_margin.functions.columns import column
+from sales_margin.functions.columns import column, quoted
 from sales_margin.functions.text import fold, is_padded
 from sales_margin.operators.joins import join_lookup
 from sales_margin.sources.tables import read_table
 
 PROFILED_TABLES = ("option_sales", "option_costs", "vehicle_lines")
+# The counters of all scan tasks are merged by this many tasks.
+SHARES = 64
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -24,19 +26,24 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 def frequent_values(keys: DataFrame, one_in: int = 500) -> DataFrame:
     """The non-null values that fill at least one in ``one_in`` rows of each text column.
 
-    A first pass keeps a fixed number of counters per column (Karp, Shenker and Papadimitriou,
-    2003), which cannot lose a frequent value. A second pass counts only those candidates. Neither
-    shuffles the distinct values, of which a column of VINs has billions.
+    A first pass keeps a fixed number of counters (Misra and Gries, 1982) for each of a few shares
+    of the rows. A value that is frequent overall is so in one of the shares, and cannot be lost
+    there. A second pass counts only those candidates. Neither pass shuffles the distinct values, of
+    which a column of VINs has billions.
     """
-    names = keys.columns
-    found = keys.freqItems(names, support=1 / (2 * one_in)).toDF(*names)
+    names, kept = keys.columns, 2 * one_in
+    leaders = (F.expr(f"approx_top_k({quoted(name)}, {kept}, {5 * kept}).item") for name in names)
     candidates = (
-        found.unpivot([], names, "key_name", "values")
+        keys.withColumn("_share", F.spark_partition_id() % SHARES)
+        .groupBy("_share")
+        .agg(*(values.alias(name) for name, values in zip(names, leaders)))
+        .unpivot([], names, "key_name", "values")
         .select("key_name", F.explode("values").alias("value"))
+        .distinct()
         .withColumn("key_value", F.col("value"))
     )
     cells = keys.unpivot([], names, "key_name", "value")
-    # There are at most 2 * one_in candidates per column; all other values are counted as one null.
+    # There are at most SHARES * kept candidates per column; all other values count as one null.
     counts = (
         join_lookup(cells, F.broadcast(candidates), ["key_name", "value"])
         .groupBy("key_name", "key_value")
@@ -61,8 +68,8 @@ def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profile(table_name: str, rows: DataFrame) -> DataFrame:
-    cells = F.array(*(_as_text(name, kind) for name, kind in rows.dtypes))
-    counts = rows.select(F.posexplode(cells).alias("place", "value")).groupBy("place", "value").count()
+    cells = F.posexplode(F.array(*(_as_text(name, kind) for name, kind in rows.dtypes)))
+    counts = rows.select(cells.alias("place", "value")).groupBy("place", "value").count()
     # A count of zero for each column gives an empty table its rows in the profile.
     places = rows.sparkSession.range(len(rows.columns), numPartitions=1).select(
         F.col("id").cast("int").alias("place"), F.lit(0).alias("count")

@@ -1,6 +1,7 @@
 """The few file-system calls that jobs need, on any store that Spark itself can reach."""
 
 import re
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -53,10 +54,13 @@ def put_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def remove_on_exit(spark: SparkSession, path: str) -> None:
-    """Have a folder that this run has made removed when the application ends."""
-    system, location = _resolve(spark, path)
-    system.deleteOnExit(location)
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a random name, which is removed again when the application ends."""
+    path = f"{parent}/temporary_{uuid.uuid4().hex}"
+    system, made = _resolve(spark, path)
+    system.mkdirs(made)
+    system.deleteOnExit(made)
+    return path
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_margin.functions.calendar import utc_month
@@ -17,6 +17,13 @@ def months_of(sales: DataFrame) -> list[date | None]:
     return sorted((month for (month,) in months), key=lambda month: month or date.min)
 
 
+def in_months(months: list[date | None]) -> Column:
+    """Whether a row's ``sale_month`` is one of these."""
+    month = F.col("sale_month")
+    listed = month.isin([each for each in months if each is not None])
+    return listed | month.isNull() if None in months else listed & month.isNotNull()
+
+
 @dataclass(frozen=True)
 class MonthlyTable:
     """A partitioned Parquet folder that any tool can read. Sales without a time form a month."""
@@ -31,9 +38,7 @@ class MonthlyTable:
 
     def read_months(self, months: list[date | None]) -> DataFrame:
         """The rows of some months. The other months' files are not opened."""
-        month = F.col("sale_month")
-        wanted = month.isin([each for each in months if each is not None])
-        return self.read().where(wanted | month.isNull() if None in months else wanted)
+        return self.read().where(in_months(months))
 
     def replace_months(self, sales: DataFrame) -> None:
         """Make the sales the whole content of their months. Other months' files stay untouched.

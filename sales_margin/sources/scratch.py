@@ -46,10 +46,8 @@ def store(rows: DataFrame) -> DataFrame:
     without first shuffling the other side of the join, and a large one is not.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "stored")
-    # The write fails if the folder exists, so only a folder made right here is ever removed.
-    rows.write.mode("errorifexists").parquet(path)
-    files.remove_on_exit(spark, path)
+    path = files.make_temporary_folder(spark, f"{shared_folder(spark)}/sales_margin")
+    rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

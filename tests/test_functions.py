@@ -1,9 +1,9 @@
 """Column expressions against Python's own text handling and against worked cases."""
 
 import csv
-import itertools
 import sys
 from datetime import date, datetime, timezone
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -76,13 +76,13 @@ def test_exactly_the_lines_that_a_writer_can_produce_are_split(evaluate):
 
     def expected(line):
         (values,) = csv.reader([line])
-        writable = map(",".join, itertools.product(*map(spellings, values)))
+        writable = map(",".join, product(*map(spellings, values)))
         return values if line in writable else None
 
     def split(line):
         return F.transform(csv_fields.split_record(line), csv_fields.unquote)
 
-    lines = ["".join(each) for size in range(1, 7) for each in itertools.product('a," ', repeat=size)]
+    lines = ["".join(each) for size in range(1, 7) for each in product('a," ', repeat=size)]
     assert evaluate(split, lines) == {line: expected(line) for line in lines}
 
 

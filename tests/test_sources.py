@@ -1,9 +1,11 @@
 """Reading and writing files and stored tables. All file contents are made up for the tests."""
 
 import gzip
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +79,15 @@ def test_written_csv_gives_every_value_back(spark, folder):
     assert tuples(read_written_csv(spark, folder, ddl(SALE))) == tuples(sales)
 
 
+def test_every_short_text_of_special_characters_survives_a_round_trip(spark, folder):
+    alphabet = 'a,"\\\n\r \0#\ufeff'
+    texts = ["".join(each) for size in range(1, 5) for each in product(alphabet, repeat=size)]
+    rows = pa.table({"first": texts, "number": range(len(texts)), "last": texts})
+    write_csv(spark.createDataFrame(rows), folder)
+    found = read_written_csv(spark, folder, "first string, number bigint, last string")
+    assert tuples(found) == tuples(rows)
+
+
 @pytest.mark.parametrize("write", [write_csv, write_table])
 def test_output_replaces_older_output_but_nothing_else(spark, tmp_path, write):
     write(spark.range(3), str(tmp_path / "out"))
@@ -109,8 +120,9 @@ def test_source_files_keep_their_lines_in_order(spark, tmp_path):
 @pytest.mark.parametrize("second", ["1,1,options,b.csv,b.csv", "2,,options,b.csv,b.csv"])
 def test_a_faulty_manifest_is_refused(spark, tmp_path, second):
     header = ",".join(ManifestEntry._fields)
+    path = write_text(tmp_path / "manifest.csv", header, "1,1,sales,a.csv,a.csv", second)
     with pytest.raises(ValueError):
-        read_manifest(spark, write_text(tmp_path / "m.csv", header, "1,1,sales,a.csv,a.csv", second))
+        read_manifest(spark, path)
 
 
 def test_a_batch_shows_entirely_or_not_at_all(spark, folder):
