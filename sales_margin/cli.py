@@ -10,6 +10,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"sales-margin {options.command}")
     try:
         return options.run(spark, options)
-    except (PySparkException, OSError, RuntimeError, ValueError) as error:
+    except (PySparkException, Py4JJavaError, OSError, RuntimeError, ValueError) as error:
         log.error("%s failed: %s", options.command, error)
         return FAILED
 

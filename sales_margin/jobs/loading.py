@@ -20,8 +20,10 @@ log = logging.getLogger(__name__)
 
 # Only numbers as programs write them. The codes 0085, 047D and 203E1 are text, as is a run of
 # digits too long to survive as a number.
-_INTEGER = r"\A(?:0|-?[1-9][0-9]*+)\z"
-_DOUBLE = r"\A(?:-?(?:0|[1-9][0-9]{0,14})(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?)?|-?Infinity|NaN)\z"
+_NUMBERS = {
+    "bigint": r"\A(?:0|-?[1-9][0-9]*+)\z",
+    "double": r"\A(?:-?(?:0|[1-9][0-9]{0,14})(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?)?|-?Infinity|NaN)\z",
+}
 _NARROWEST_FIRST = ("bigint", "double", "timestamp")
 
 
@@ -84,7 +86,7 @@ def load_csv(
         if unfit:
             raise ValueError(f"values do not fit the table's type in {', '.join(unfit)}")
         ensure_table(spark, table, types, location)
-        typed = (_read_as(name, kind).alias(name) for name, kind in types.items())
+        typed = (_convert(column(name), kind).alias(name) for name, kind in types.items())
         insert_rows(text.select(*typed), table, replace)
     except (PySparkException, Py4JJavaError, ValueError) as error:
         raise LoadError(f"could not load {csv_path} into {table}: {error}") from error
@@ -126,8 +128,11 @@ def multi_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def _read_as(name: str, kind: str) -> Column:
     """The column's text as a value of the type, or null where it is none."""
     text = column(name)
+    value = _convert(text, kind)
+    return F.when(text.rlike(_NUMBERS[kind]), value) if kind in _NUMBERS else value
+
+
+def _convert(text: Column, kind: str) -> Column:
     if kind == "timestamp":
         return F.coalesce(iso_to_instant(text), to_instant(text))
-    if kind in ("bigint", "double"):
-        text = F.when(text.rlike(_INTEGER if kind == "bigint" else _DOUBLE), text)
     return text.try_cast(kind)

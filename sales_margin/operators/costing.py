@@ -123,6 +123,7 @@ def enrich(sales: DataFrame, cost_sheet: DataFrame, rule: CostingRule = DEFAULT_
     """Cost the sales that the rule keeps, as they are: nothing is cleaned or deduplicated.
 
     Sales need ``options_code``, ``model_text`` and ``sales_price``; other columns pass through.
+    The sheet needs a ``row_no`` to say which of its lines is first; ``read_cost_sheet`` adds one.
     """
     kept = sales.where(rule.keeps(F.col("sales_price")))
     return apply_costs(kept, usable_costs(cost_sheet, rule), rule)

@@ -126,14 +126,31 @@ def test_no_stage_starts_after_a_failed_one(etl, stages):
 
 
 def test_a_corrected_delivery_takes_a_new_run_and_replaces_only_itself(spark, etl):
+    def correction(*files):
+        frames = delivery_frames(spark, *files)
+        manifest, lines = (rows.withColumn("file_id", F.col("file_id") + 10) for rows in frames)
+        return replace(etl, manifest=manifest, lines=lines)
+
     etl.run()
-    files, lines = delivery_frames(spark, *delivery(2, "v9,A,K412,500"))
-    files, lines = (rows.withColumn("file_id", F.col("file_id") + 10) for rows in (files, lines))
+    repriced = correction(*delivery(2, "v9,A,K412,500"))
     with pytest.raises(ValueError, match="new run id"):
-        replace(etl, manifest=files, lines=lines).run()
-    replace(etl, manifest=files, lines=lines, run_id="second").run()
+        repriced.run()
+    assert tuples(replace(repriced, run_id="second").run()) == [(2, 1)]
     assert tuples(etl.rows(), "delivery_id", "profit") == [(1, 70), (2, 470)]
 
+    given_away = correction(*delivery(1, "v1,A,K412,0"))
+    assert tuples(replace(given_away, run_id="third").run()) == [(1, 0)]
+    assert tuples(etl.rows(), "delivery_id", "profit") == [(2, 470)]
+
+
+def test_a_load_fails_if_published_rows_went_missing(etl):
+    etl.run(until="transform")
+    for path in file_versions(f"{etl.root}/published/delivery_id=2"):
+        path.unlink()
+    with pytest.raises(StageError, match="delivery 2 has 0 of 1 rows"):
+        etl.run()
+    assert not etl.finished("load")
+
 
 def test_salvage_keeps_the_neighbours_of_a_bad_line(spark, folder):
     lines = ["v1,A,K412,1", 'v2,"A,K412,2', "v3,A", "", "v4,A,K412,4,4", "v5,A,K412,tbc"]

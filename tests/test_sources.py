@@ -117,6 +117,16 @@ def test_source_files_keep_their_lines_in_order(spark, tmp_path):
     assert [text for *_, text in tuples(found, "file_id", "line_id", "line_text")] == lines * 2
 
 
+def test_a_source_that_breaks_off_counts_as_missing_and_spares_the_others(spark, tmp_path):
+    packed = gzip.compress("\n".join(map(str, range(50_000))).encode())
+    (tmp_path / "cut.csv.gz").write_bytes(packed[:-1000])
+    paths = [str(tmp_path / "cut.csv.gz"), write_text(tmp_path / "whole.csv", "head", "line")]
+    entries = [ManifestEntry(number, 1, "sales", path, "x") for number, path in enumerate(paths)]
+    files, lines = read_sources(spark, entries)
+    assert tuples(files, "file_id", "header_line") == [(0, None), (1, "head")]
+    assert tuples(lines, "file_id", "line_text") == [(1, "line")]
+
+
 @pytest.mark.parametrize("second", ["1,1,options,b.csv,b.csv", "2,,options,b.csv,b.csv"])
 def test_a_faulty_manifest_is_refused(spark, tmp_path, second):
     header = ",".join(ManifestEntry._fields)
