@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sales_margin.operators.joins import join_lookup
+from sales_margin.session import shuffle_partitions
 from sales_margin.sources.scratch import store
 
 # Slices are hashed to tasks, so it takes several per task for the tasks to come out even.
@@ -95,7 +96,7 @@ class Slices:
     @classmethod
     def fitted_to(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slices":
         """The slices for these rows, or any spread like them. The rows are read twice."""
-        count = SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        count = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
         wanted = count * SAMPLES_PER_SLICE
         turn = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         cuts = (

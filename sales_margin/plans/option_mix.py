@@ -13,7 +13,7 @@ from sales_margin.sources.scratch import checkpoint, store
 from sales_margin.sources.tables import read_table
 
 # A vehicle with more common options than this is looked up in, and not expanded into, pairs.
-WIDE_BASKET = 128
+WIDE_BASKET = 256
 
 _PAIR = ["option_a", "option_b"]
 

@@ -55,6 +55,8 @@ def store(rows: DataFrame) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are computed again."""
     try:
-        yield rows.persist()
+        # Filling the cache at once shows the planner the true size of the rows.
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sales_margin.operators.portions import cut_ascending
 from sales_margin.schemas import TABLES, ddl
-from sales_margin.session import using_settings
+from sales_margin.session import shuffle_partitions, using_settings
 from sales_margin.sources.batch_tables import BatchTable, KeyedTable
 
 # State grows with the history, so it lives on disk and only its changes are uploaded.
@@ -18,6 +18,17 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+ROWS_PER_STATE_PARTITION = 2_000_000
+
+
+def partitions_for(history: DataFrame) -> int:
+    """Enough state partitions for these rows and for every core, within the session's setting.
+
+    Spark does not coalesce state, and each partition costs a store of its own in every batch.
+    """
+    spark = history.sparkSession
+    needed = max(history.count() // ROWS_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
+    return min(needed, shuffle_partitions(spark))
 
 
 class StreamJob(ABC):
@@ -25,16 +36,29 @@ class StreamJob(ABC):
 
     After a stop, Spark offers the unfinished batch again under the same id. The tables ignore an
     id that they have finished, so every row takes effect exactly once.
+
+    Args:
+        max_batch_bytes: how much input one batch takes at most.
+        partitions: how many parts the state has, if not the session's number of shuffle
+            partitions. The first start fixes this for good.
     """
 
     source_table: str
     arrival_column: str
 
-    def __init__(self, spark: SparkSession, inbox: str, root: str, max_batch_bytes: int = 1 << 36):
+    def __init__(
+        self,
+        spark: SparkSession,
+        inbox: str,
+        root: str,
+        max_batch_bytes: int = 64 << 30,
+        partitions: int | None = None,
+    ):
         self.spark = spark
         self.inbox = inbox
         self.root = root
         self.max_batch_bytes = max_batch_bytes
+        self.partitions = partitions or shuffle_partitions(spark)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         """The part of the work that is done on the stream itself."""
@@ -69,7 +93,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.root}/progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with using_settings(self.spark, _STATE_SETTINGS):
+        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self.partitions)}
+        with using_settings(self.spark, settings):
             return writer.start()
 
     def catch_up(self) -> None:
