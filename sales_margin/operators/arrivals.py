@@ -7,7 +7,7 @@ from sales_margin.operators.cleaning import paid, valid_sales
 from sales_margin.schemas import SALE, TABLES, conform
 
 # The hashes of so many arrivals, at 8 bytes each, are still fit to broadcast.
-MAX_BROADCAST_ARRIVALS = 2_000_000
+MAX_BROADCAST_ARRIVALS = 1_000_000
 
 
 def unseen_sales(

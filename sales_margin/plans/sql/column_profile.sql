@@ -1,12 +1,18 @@
 WITH cells AS (
   SELECT 'option_sales' AS table_name, * FROM (
     SELECT COLUMNS(*)::VARCHAR
-    FROM (SELECT * REPLACE (if(isnan(sales_price), NULL, sales_price) + 0 AS sales_price) FROM option_sales)
+    FROM (
+      SELECT * REPLACE (if(isnan(sales_price), NULL, sales_price) + 0 AS sales_price)
+      FROM option_sales
+    )
   ) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
   UNION ALL
   SELECT 'option_costs', * FROM (
     SELECT COLUMNS(*)::VARCHAR
-    FROM (SELECT * REPLACE (if(isnan(material_cost), NULL, material_cost) + 0 AS material_cost) FROM option_costs)
+    FROM (
+      SELECT * REPLACE (if(isnan(material_cost), NULL, material_cost) + 0 AS material_cost)
+      FROM option_costs
+    )
   ) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
   UNION ALL
   SELECT 'vehicle_lines', *

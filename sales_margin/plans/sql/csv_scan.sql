@@ -9,7 +9,9 @@ SELECT
   try_cast(regexp_extract(cells[list_position(header, 'Dealer_Id')], '^ *([+-]?\d+) *$', 1)
     AS BIGINT) AS dealer_id,
   timezone('UTC', try_strptime(
-    regexp_extract(cells[list_position(header, 'Sold_At')], '^ *(\d{4}(-\d\d){2} \d\d(:\d\d){2}) *$', 1),
+    regexp_extract(
+      cells[list_position(header, 'Sold_At')], '^ *(\d{4}(-\d\d){2} \d\d(:\d\d){2}) *$', 1
+    ),
     '%Y-%m-%d %H:%M:%S'
   )) AS sold_at
 FROM csv_records

@@ -2,6 +2,6 @@
 SELECT DISTINCT
   options_code, model, change_id, effective_at,
   withdrawn IS TRUE AS withdrawn,
-  CASE WHEN withdrawn IS NOT TRUE THEN if(isnan(material_cost), NULL, material_cost) END AS material_cost
+  if(withdrawn OR isnan(material_cost), NULL, material_cost) AS material_cost
 FROM cost_changes
 WHERE effective_at IS NOT NULL

@@ -1,5 +1,6 @@
 SELECT
-  * EXCLUDE (sale_no, cost, change_id) REPLACE (cost AS production_cost, sales_price - cost AS profit),
+  * EXCLUDE (sale_no, cost, change_id)
+    REPLACE (cost AS production_cost, sales_price - cost AS profit),
   change_id
 FROM (
   SELECT s.*, c.change_id, CASE

@@ -5,11 +5,11 @@ FROM (
   WHERE material_cost IS NULL
   GROUP BY ALL
 ) s
-LEFT JOIN (SELECT * FROM option_costs WHERE NOT isnan(material_cost)) c
-  ON lower(regexp_replace(s.options_code, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g'))
-    IS NOT DISTINCT FROM
-    lower(regexp_replace(c.options_code, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g'))
-  AND lower(regexp_replace(model_code, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g'))
-    IS NOT DISTINCT FROM
-    lower(regexp_replace(model, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g'))
+LEFT JOIN (SELECT * FROM option_costs WHERE NOT isnan(material_cost)) c ON [
+  lower(regexp_replace(code, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g'))
+  FOR code IN [s.options_code, model_code]
+] IS NOT DISTINCT FROM [
+  lower(regexp_replace(code, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g'))
+  FOR code IN [c.options_code, model]
+]
 GROUP BY ALL

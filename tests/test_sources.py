@@ -18,6 +18,7 @@ from sales_margin.sources.csv_files import read_written_csv, write_csv
 from sales_margin.sources.inputs import read_cost_sheet, read_sales
 from sales_margin.sources.manifest import ManifestEntry, read_manifest, read_sources
 from sales_margin.sources.tables import write_table
+from sales_margin.sources.warehouse import ensure_table, insert_rows, replace_partitions
 from tests.awkward import DESCRIPTIONS
 from tests.helpers import at, sale, sales_frame, tuples, write_text
 
@@ -170,6 +171,23 @@ def test_a_keyed_table_refuses_a_batch_out_of_turn(spark, folder):
         table.upsert(4, spark.range(1))
 
 
+def test_a_table_that_the_catalog_forgot_takes_over_its_files(spark, tmp_path):
+    table, location = scratch.unique_name("kept"), str(tmp_path / "the team's table")
+    definition = (table, {"id": "bigint", "part": "bigint"}, location, ["part"])
+    ensure_table(spark, *definition)
+    insert_rows(spark.range(2).withColumn("part", F.col("id")), table)
+    spark.sql(f"DROP TABLE {table}")
+    ensure_table(spark, *definition)
+    assert tuples(spark.table(table)) == [(0, 0), (1, 1)]
+
+
+def test_partitions_are_not_replaced_in_a_table_that_has_none(spark):
+    table = scratch.unique_name("flat")
+    ensure_table(spark, table, {"id": "bigint"})
+    with pytest.raises(ValueError, match="partitioned by"):
+        replace_partitions(spark.range(1), table, ["id"])
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = scratch.store(spark.range(1)).select(F.input_file_name())
     assert spark.conf.get("spark.checkpoint.dir") in stored.first()[0]
