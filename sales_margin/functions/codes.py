@@ -11,6 +11,8 @@ UNKNOWN_VIN = "unknown"
 MODEL_CODE_PATTERN = "[A-Z]+[0-9]{3}"
 VIN_LENGTH = 17
 
+# Finds the same codes, but tries a run of capitals only from its start, and so in linear time.
+_MODEL_CODE_SEARCH = f"(?<![A-Z]){MODEL_CODE_PATTERN}"
 # Unicode has a full-width form of each printable ASCII character, this many code points on.
 _FULL_WIDTH_OFFSET = 0xFEE0
 
@@ -35,7 +37,7 @@ def vin_class(folded_vin: Column) -> Column:
 
 def stated_model_code(model_text: Column | str) -> Column:
     """The leftmost model code in a description, or null if it has none."""
-    return F.regexp_substr(model_text, F.lit(MODEL_CODE_PATTERN))
+    return F.regexp_substr(model_text, F.lit(_MODEL_CODE_SEARCH))
 
 
 def model_code(model_text: Column | str) -> Column:
@@ -43,10 +45,15 @@ def model_code(model_text: Column | str) -> Column:
     return F.coalesce(stated_model_code(model_text), model_text)
 
 
+def without_model_codes(model_text: Column | str) -> Column:
+    """What remains of a description when all its model codes are removed."""
+    return F.regexp_replace(model_text, _MODEL_CODE_SEARCH, "")
+
+
 def possible_model_codes(model_text: Column | str) -> Column:
     """All that may be meant as a model code, in order, even if lower-case, spaced or full-width."""
     narrow, plain = digits + ascii_uppercase + ascii_lowercase, digits + 2 * ascii_uppercase
     wide = "".join(chr(ord(character) + _FULL_WIDTH_OFFSET) for character in narrow)
     capitals = F.translate(model_text, narrow + wide, 2 * plain)
     closed_up = F.regexp_replace(capitals, "([A-Z])[ -]([0-9])", "$1$2")
-    return F.regexp_extract_all(closed_up, F.lit(MODEL_CODE_PATTERN), 0)
+    return F.regexp_extract_all(closed_up, F.lit(_MODEL_CODE_SEARCH), 0)

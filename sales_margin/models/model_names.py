@@ -8,7 +8,7 @@ so the work is linear in the words, however many codes there are.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_margin.functions.codes import MODEL_CODE_PATTERN, stated_model_code
+from sales_margin.functions.codes import stated_model_code, without_model_codes
 from sales_margin.functions.text import words
 from sales_margin.models.folds import NO_FOLD, fold_of, for_training
 from sales_margin.operators.joins import join_lookup
@@ -31,7 +31,7 @@ def name_models(sales: DataFrame) -> DataFrame:
         .groupBy("model_text")
         .agg(F.count("*").alias("row_count"))
         .withColumn("stated_code", stated_model_code("model_text"))
-        .withColumn("words", words(F.regexp_replace("model_text", MODEL_CODE_PATTERN, "")))
+        .withColumn("words", words(without_model_codes("model_text")))
         .withColumn("fold", F.when(stated.isNull(), NO_FOLD).otherwise(fold_of("words")))
         .withColumn("text_id", F.monotonically_increasing_id())
     )

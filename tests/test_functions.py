@@ -1,6 +1,7 @@
 """Column expressions against Python's own text handling and against worked cases."""
 
 import csv
+import re
 import sys
 from datetime import date, datetime, timezone
 from itertools import product
@@ -48,13 +49,22 @@ def test_model_code_is_the_leftmost_match_or_the_text(evaluate):
         "k412": "k412",
         "Ｋ４１２": "Ｋ４１２",
         " Coachbuilt ": " Coachbuilt ",
-        "A" * 10_000 + " N268": "N268",
+        "A" * 1_000_000 + " N268": "N268",
         "": "",
         None: None,
     }
     assert evaluate(codes.model_code, cases) == cases
 
 
+def test_codes_are_found_exactly_where_the_plain_pattern_finds_them(evaluate):
+    plain = re.compile(codes.MODEL_CODE_PATTERN)
+    texts = ["".join(each) for each in product("A1 ", repeat=9)]
+    first = {text: [*plain.findall(text), None][0] for text in texts}
+    rest = {text: plain.sub("", text) for text in texts}
+    assert evaluate(codes.stated_model_code, texts) == first
+    assert evaluate(codes.without_model_codes, texts) == rest
+
+
 def test_vin_classes(evaluate):
     cases = {
         None: "missing",
