@@ -33,6 +33,7 @@ class MonthlyTable:
 
     def read(self) -> DataFrame:
         """All rows, with their ``sale_month``."""
+        self._require_no_stranded_month()
         reader = self.spark.read.schema(ddl({**ENRICHED_SALE, "sale_month": "date"}))
         return reader.parquet(*([self.path] if files.exists(self.spark, self.path) else []))
 
@@ -54,3 +55,11 @@ class MonthlyTable:
             .partitionBy("sale_month")
             .parquet(self.path)
         )
+
+    def _require_no_stranded_month(self) -> None:
+        """A job that dies in mid-swap has removed a month and not yet moved its successor in."""
+        present = files.list_names(self.spark, self.path)
+        for staging in (name for name in present if name.startswith(".spark-staging-")):
+            for name in files.list_names(self.spark, f"{self.path}/{staging}"):
+                if name.startswith("sale_month=") and name not in present:
+                    raise RuntimeError(f"a swap was cut off: move {staging}/{name} to {self.path}")

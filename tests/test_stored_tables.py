@@ -1,6 +1,7 @@
 """Jobs that keep stored tables up to date: what they write, and what they leave alone."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,17 @@ def test_a_refresh_rewrites_only_the_months_that_gain_rows(spark, monthly, sheet
     assert file_versions(monthly.path) == everything
 
 
+def test_a_month_stranded_in_mid_swap_is_not_taken_for_empty(spark, monthly, sheet):
+    month = Path(monthly.path, f"sale_month={JANUARY}")
+    staged = month.parent / ".spark-staging-1" / month.name
+    staged.parent.mkdir()
+    month.rename(staged)
+    with pytest.raises(RuntimeError, match="cut off"):
+        refresh_months(monthly, sales_frame(spark, sale(vin="v2")), sheet)
+    staged.rename(month)
+    assert monthly.read().count() == 3
+
+
 def test_repricing_updates_the_changed_rows_once(spark, monthly):
     february = file_versions(f"{monthly.path}/sale_month={FEBRUARY}")
     revised = [change(1, at(5), 150.0), change(2, at(5), 200.000001, options_code="B")]
