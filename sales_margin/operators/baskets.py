@@ -18,6 +18,13 @@ def fitted_options(sales: DataFrame) -> DataFrame:
     return with_known_vehicle(valid_sales(fitted(sales)))
 
 
+def option_lists(common_items: DataFrame) -> DataFrame:
+    """One row per vehicle with its sorted ``options``, from items cut down to common options."""
+    # Distinct items lie scattered, so gathering them before the shuffle would shrink nothing.
+    by_vehicle = common_items.repartition("vin").groupBy("vin")
+    return by_vehicle.agg(F.sort_array(F.collect_list("options_code")).alias("options"))
+
+
 @dataclass(frozen=True)
 class Baskets:
     """The distinct pairs of ``vin`` and ``options_code`` as ``items``, and how many vehicles."""

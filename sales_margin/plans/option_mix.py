@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_margin.operators.baskets import Baskets, fitted_options
+from sales_margin.operators.baskets import Baskets, fitted_options, option_lists
 from sales_margin.operators.cleaning import with_model_code
 from sales_margin.operators.joins import join_lookup
 from sales_margin.operators.ordered import number_rows
@@ -71,10 +71,9 @@ def frequent_bundles(baskets: Baskets, at_least: int = 10, one_in: int = 100) ->
     common = baskets.common_options(minimum)
     items = join_lookup(baskets.items, common, ["options_code"], "left_semi")
     distinct_baskets = checkpoint(
-        items.groupBy("vin")
-        .agg(F.sort_array(F.collect_list("options_code")).alias("later"))
-        .where(F.array_size("later") > 1)
-        .groupBy("later")
+        option_lists(items)
+        .where(F.array_size("options") > 1)
+        .groupBy(F.col("options").alias("later"))
         .agg(F.count("*").alias("vehicle_count"))
     )
     growing = _grow(distinct_baskets.withColumn("members", F.array().cast("array<string>")))
@@ -123,8 +122,7 @@ def _widest_vehicles(items: DataFrame, wider_than: int, at_most: int) -> tuple[D
 def _count_pairs(items: DataFrame) -> DataFrame:
     """Pairs are summed within the task that meets them; only their counts are shuffled."""
     return (
-        items.groupBy("vin")
-        .agg(F.sort_array(F.collect_list("options_code")).alias("options"))
+        option_lists(items)
         .select("options", F.posexplode("options").alias("place", "option_a"))
         .select("option_a", F.explode(_after("options", "place")).alias("option_b"))
         .groupBy(*_PAIR)

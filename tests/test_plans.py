@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sales_margin import CostingRule, clean_and_enrich
 from sales_margin.operators.ordered import Slices
 from sales_margin.operators.revisions import cost_at_sale
+from sales_margin.plans.cleaning import clean_sales
 from sales_margin.plans.costing import enriched_sales
 from sales_margin.plans.profit import option_profit_pareto, top_options_per_model
 from sales_margin.session import using_settings
@@ -69,6 +70,11 @@ def test_a_hot_option_at_one_instant_is_split_in_the_as_of_join(spark, as_if_lar
         assert largest_task(cost_at_sale(skewed_sales, sheet_frame(spark), changes)) < 0.1
 
 
+def test_copies_collapse_before_they_are_shuffled(spark, data_root):
+    plan = executed_plan(clean_sales(spark, f"{data_root}/sf0.001"))
+    assert re.search(r"Exchange hashpartitioning.*\n.*HashAggregate", plan)
+
+
 def test_the_number_of_cuts_does_not_grow_with_the_rows(spark):
     for size in (10_000, 1_000_000):
         rows = spark.range(size).withColumn("key", F.col("id") % 3)
