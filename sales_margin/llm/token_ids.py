@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from sales_margin.llm.arrays import binary_array, bounds_of, byte_view, portions
+from sales_margin.llm.arrays import binary_array, bounds_of, byte_view, list_array, portions
 
 REMEMBERED_WORDS = 1 << 19
 REMEMBERED_WORD_BYTES = 32
@@ -16,7 +17,8 @@ REMEMBERED_WORD_BYTES = 32
 # First bytes of all that is white space to any pattern: ASCII's, and the leads of Unicode's.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _ID_LISTS = pa.list_(pa.uint32())
-_ENCODED_BYTES = 1 << 16
+_WORDS_PER_STRING = 128
+_BYTES_PER_CALL = 1 << 16
 
 
 class TextEncoder:
@@ -34,32 +36,30 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _is_plain_byte_level(json.loads(definition))
+        self._token_bytes = _token_bytes(json.loads(definition))
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], _ID_LISTS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds between the texts."""
-        data, bounds = byte_view(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces[~_MAY_BE_SPACE[data[spaces + 1]]]] = True
-            # What follows the last byte of a text belongs to another text.
-            is_cut[bounds[1:] - 1] = False
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
-        before_word = bounds_of(ids.value_lengths().to_numpy())
-        return ids.flatten().to_numpy(), before_word[np.searchsorted(cuts, bounds)]
+        if self._token_bytes is None:
+            ids, first_words = self._tokenize(texts), slice(None)
+        else:
+            data, bounds = byte_view(texts)
+            is_cut = _word_starts(data, bounds)
+            is_cut[bounds] = True
+            cuts = np.flatnonzero(is_cut)
+            words = binary_array(data, cuts).dictionary_encode()
+            ids = self._ids_of(words.dictionary).take(words.indices)
+            first_words = np.searchsorted(cuts, bounds)
+        return ids.flatten().to_numpy(), bounds_of(ids.value_lengths().to_numpy())[first_words]
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         unseen = np.flatnonzero(places < 0)
         places[unseen] = len(self._words) + np.arange(len(unseen))
         new_words = words.take(unseen)
-        new_ids = self._tokenize(new_words)
+        new_ids = self._tokenize_words(new_words)
         found = pa.concat_arrays([self._ids, new_ids]).take(places)
         short = np.flatnonzero(pc.binary_length(new_words).to_numpy() <= REMEMBERED_WORD_BYTES)
         if len(kept := short[: REMEMBERED_WORDS - len(self._words)]):
@@ -67,21 +67,46 @@ class TextEncoder:
             self._ids = pa.concat_arrays([self._ids, new_ids.take(kept)])
         return found
 
-    def _tokenize(self, words: pa.Array) -> pa.Array:
+    def _tokenize_words(self, words: pa.Array) -> pa.Array:
+        """Encode many words as one string, and tell their ids apart by the bytes they stand for."""
+        data, bounds = byte_view(words)
+        opens_string = ~_word_starts(data, bounds)[bounds]
+        opens_string[::_WORDS_PER_STRING] = True
+        ids = self._tokenize(binary_array(data, bounds[opens_string])).flatten()
+        places = bounds_of(self._token_bytes[ids.to_numpy()])
+        return list_array(ids, np.diff(np.searchsorted(places, bounds)))
+
+    def _tokenize(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], _ID_LISTS)]
-        for start, stop in portions(byte_view(words)[1], _ENCODED_BYTES):
-            texts = words[start:stop].cast(pa.large_string()).to_numpy(False).tolist()
-            encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        for start, stop in portions(byte_view(texts)[1], _BYTES_PER_CALL):
+            some = texts[start:stop].cast(pa.large_string()).to_pylist()
+            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             parts.append(pa.array([each.ids for each in encoded], _ID_LISTS))
         return pa.concat_arrays(parts)
 
 
-def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
+def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each place up to the end, whether it has a space before a visible byte of its text."""
+    starts = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    starts[spaces[~_MAY_BE_SPACE[data[spaces + 1]]]] = True
+    starts[bounds[1:] - 1] = False
+    return starts
+
+
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """How many bytes each id stands for in plain byte-level BPE; None for any other tokenizer."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    is_plain = (
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
+        and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and all(token["special"] for token in definition.get("added_tokens", []))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
     )
+    if not is_plain:
+        return None
+    sizes = np.zeros(max(model["vocab"].values()) + 1, np.int64)
+    sizes[list(model["vocab"].values())] = list(map(len, model["vocab"]))
+    return sizes
