@@ -112,7 +112,7 @@ def read_archives(manifest: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
     def read(batches: Batches) -> Batches:
         rows, size = [], 0
         for archive in (name for batch in batches for name in batch["archive"].to_pylist()):
-            for row in _archive_chunks(archive, chunk_bytes):
+            for row in archive_chunks(archive, chunk_bytes):
                 rows.append(row)
                 size += len(row["header"]) + len(row["http_head"]) + len(row["data"])
                 if size >= _BUFFER_BYTES:
@@ -125,6 +125,21 @@ def read_archives(manifest: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
     return map_batches(archives, read, ", ".join(map(" ".join, _CHUNK_TYPES.items())))
 
 
+def archive_chunks(archive: str, chunk_bytes: int) -> Iterator[dict]:
+    """The rows of one archive, read as a stream."""
+    system, path = _locate(archive)
+    with io.BufferedReader(system.open_input_stream(path, None), _BUFFER_BYTES) as raw:
+        file = gzip.GzipFile(fileobj=raw, mode="rb") if raw.peek(2)[:2] == _GZIP_MAGIC else raw
+        try:
+            while version := file.readline(64):
+                if version.startswith(b"WARC/1."):
+                    yield from _record_chunks(file, archive, chunk_bytes)
+                elif version.strip():
+                    raise ValueError(f"a record begins with {version!r}")
+        except (EOFError, KeyError, ValueError, gzip.BadGzipFile, zlib.error) as error:
+            raise ValueError(f"{archive} is damaged: {error!r}") from error
+
+
 def _write_record(file: BinaryIO, rows: Iterator[tuple], level: int) -> int:
     """Write the record that the rows begin with, and return its size in the file."""
     member = zlib.compressobj(level, wbits=_GZIP_MEMBER)
@@ -142,20 +157,6 @@ def _write_record(file: BinaryIO, rows: Iterator[tuple], level: int) -> int:
     raise ValueError(f"the chunks of record {opened} are incomplete or out of order")
 
 
-def _archive_chunks(archive: str, chunk_bytes: int) -> Iterator[dict]:
-    system, path = _locate(archive)
-    with io.BufferedReader(system.open_input_stream(path, None), _BUFFER_BYTES) as raw:
-        file = gzip.GzipFile(fileobj=raw, mode="rb") if raw.peek(2)[:2] == _GZIP_MAGIC else raw
-        try:
-            while version := file.readline(64):
-                if version.startswith(b"WARC/1."):
-                    yield from _record_chunks(file, archive, chunk_bytes)
-                elif version.strip():
-                    raise ValueError(f"a record begins with {version!r}")
-        except (EOFError, KeyError, ValueError, gzip.BadGzipFile, zlib.error) as error:
-            raise ValueError(f"{archive} is damaged: {error!r}") from error
-
-
 def _record_chunks(file: BinaryIO, archive: str, chunk_bytes: int) -> Iterator[dict]:
     header = _head(file, MAX_HEAD_BYTES).decode(errors="replace").rstrip("\r\n") + "\r\n"
     fields = _fields(header)
