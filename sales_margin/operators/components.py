@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sales_margin.operators.joins import join_lookup
-from sales_margin.sources.scratch import store
+from sales_margin.sources.scratch import LoopState
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,13 +15,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     grows with the logarithm of a chain's length, and it never lists a node's neighbours.
     """
     one, other = links.columns
-    edges = store(
+    state = LoopState()
+    edges = state.store(
         links.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
         .distinct()
     )
     while not _only_stars(edges):
-        edges = store(_small_stars(_large_stars(edges)))
+        edges = state.store(_small_stars(_large_stars(edges)))
     return edges.unionByName(edges.select(F.col("root").alias("node"), "root").distinct())
 
 

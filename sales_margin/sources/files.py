@@ -1,11 +1,19 @@
 """The few file-system calls that jobs need, on any store that Spark itself can reach."""
 
+import logging
 import re
 import uuid
+from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+_FILES_AT_ONCE = 40
 # What a finished or interrupted Spark write leaves in its folder.
 _OUTPUT_NAME = re.compile(r"part-[0-9]+-.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
 
@@ -16,13 +24,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def file_uri(spark: SparkSession, path: str) -> str | None:
-    """A file's URI as a scan's ``_metadata.file_path`` spells it, or None if there is no file."""
-    system, location = _resolve(spark, path)
-    if not system.isFile(location):
-        return None
-    _, qualified = _resolve(spark, system.makeQualified(location).toString())
-    return qualified.toUri().toString()
+def first_lines(spark: SparkSession, paths: Collection[str]) -> dict[str, tuple[str, str]]:
+    """The URI and the first line of each file that has one and can be opened, many at a time.
+
+    The URI is spelled as by a scan's ``_metadata.file_path``. The line keeps a byte-order mark.
+    """
+    hadoop, configuration = spark._jvm.org.apache.hadoop, _configuration(spark)
+    path_of, text_of, reader_of = hadoop.fs.Path, hadoop.io.Text, hadoop.util.LineReader
+    codecs = hadoop.io.compress.CompressionCodecFactory(configuration)
+
+    def read(path: str) -> tuple[str, str] | None:
+        location, line = path_of(path), text_of()
+        system, codec = location.getFileSystem(configuration), codecs.getCodec(location)
+        try:
+            with closing(system.open(location)) as stream:
+                plain = stream if codec is None else codec.createInputStream(stream)
+                with closing(reader_of(plain, b"\n")) as reader:
+                    length = reader.readLine(line)
+        except Py4JJavaError as error:
+            log.error("Could not read %s: %s", path, error.java_exception.getMessage())
+            return None
+        uri = path_of(system.makeQualified(location).toString()).toUri().toString()
+        text = line.copyBytes().decode(errors="replace").removesuffix("\r")
+        return (uri, text) if length else None
+
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        return {path: head for path, head in zip(paths, pool.map(read, paths)) if head}
 
 
 def literal_path(uri: str) -> str:
@@ -54,16 +81,29 @@ def put_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+class OwnFolder:
+    """A folder with a random name that this run creates, and so may remove again."""
+
+    def __init__(self, spark: SparkSession, parent: str, until_exit: bool = False):
+        self.path = f"{parent}/temporary_{uuid.uuid4().hex}"
+        self._system, self._made = _resolve(spark, self.path)
+        self._system.mkdirs(self._made)
+        if until_exit:
+            self._system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._system.delete(self._made, True)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a random name, which is removed again when the application ends."""
-    path = f"{parent}/temporary_{uuid.uuid4().hex}"
-    system, made = _resolve(spark, path)
-    system.mkdirs(made)
-    system.deleteOnExit(made)
-    return path
+    return OwnFolder(spark, parent, until_exit=True).path
 
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    configuration = spark._jsparkSession.sessionState().newHadoopConf()
-    return location.getFileSystem(configuration), location
+    return location.getFileSystem(_configuration(spark)), location
+
+
+def _configuration(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()

@@ -40,15 +40,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Compute a lookup or the state of a loop once, as a Parquet table that lasts for this run.
+    """Compute a lookup or other reused rows once, as a Parquet table that lasts for this run.
 
     Unlike a checkpoint, a table shows the planner its true size. A small one is then broadcast
     without first shuffling the other side of the join, and a large one is not.
     """
-    spark = rows.sparkSession
-    path = files.make_temporary_folder(spark, f"{shared_folder(spark)}/sales_margin")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return LoopState().store(rows)
+
+
+class LoopState:
+    """Stores one step of a loop after another, removing each table once the next is written."""
+
+    def __init__(self):
+        self._latest: files.OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        folder = files.OwnFolder(spark, f"{shared_folder(spark)}/sales_margin", until_exit=True)
+        rows.write.mode("append").parquet(folder.path)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
