@@ -1,25 +1,29 @@
 """Add-on options to offer each owner, learned from what first orders have in common.
 
-The most ordered options are each regressed on all the others, which has a closed form in their
-co-occurrence matrix (Steck, "Embarrassingly Shallow Autoencoders for Sparse Data", 2019). Rarer
-options are too thinly sold to learn from; they follow in the order of their popularity.
+An option's score for a vehicle is its share of all first orders, plus what each of the vehicle's
+own options adds to that share. Those gains are learned for any two options ever ordered together,
+however rare. Most are too small to matter, which leaves a sparse table to join the orders to.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_margin.operators.baskets import fitted_options
-from sales_margin.operators.gram import gram_matrix, invert_positive_definite, with_place
 from sales_margin.operators.joins import join_lookup
 from sales_margin.operators.ordered import number_rows, top_per_group
-from sales_margin.sources.scratch import checkpoint, store
+from sales_margin.sources.scratch import store
 from sales_margin.sources.tables import read_table
 
-MODELLED_OPTIONS = 128
-# The ridge penalty, in vehicles: evidence from fewer than this counts for little.
-RIDGE = 100.0
+# Evidence from fewer orders than this counts for little.
+SHRINKAGE = 100
+# An option can add this much to at most 50 others for each further option in its mean order.
+LEAST_GAIN = 0.02
+# No buyer orders more at once. A larger order is that of many under a filler VIN, and is read as
+# several of about this size, so that its options are all learned from but not all paired.
+ORDER_SIZE = 64
+
+# The place before that of the most popular option, from which every vehicle's search sets out.
+_START = -1
 
 
 def first_orders(sales: DataFrame) -> DataFrame:
@@ -33,26 +37,48 @@ def first_orders(sales: DataFrame) -> DataFrame:
     return join_lookup(bought, earliest, ["vin", "sold_at"], "left_semi").drop("sold_at")
 
 
-def make_offers(orders: DataFrame, count: int = 5, modelled: int = MODELLED_OPTIONS) -> DataFrame:
-    """The ``count`` best options for each vehicle among those in ``orders`` that it lacks."""
-    orders = checkpoint(orders)
-    popularity = store(orders.groupBy("options_code").agg((-F.count("*")).alias("rarity")))
-    leaders = popularity.orderBy("rarity", "options_code").take(modelled)
-    codes = [row.options_code for row in leaders]
-    vehicles = checkpoint(
-        with_place(orders, "options_code", codes)
-        .groupBy("vin")
-        .agg(F.collect_list("place").alias("places"), F.count("*").alias("owned"))
-        .withColumn("learned", F.least(len(codes) - F.array_size("places"), F.lit(count)))
+def make_offers(orders: DataFrame, count: int = 5) -> DataFrame:
+    """The ``count`` best options for each vehicle among those in ``orders`` that it lacks.
+
+    Of the options without a gain, only the most popular ones that a vehicle lacks can be among its
+    best. Each of those lies at most ``count`` places behind the start of the list or behind an
+    option that the vehicle has, so the same join finds them.
+    """
+    orders = store(orders)
+    vehicles = store(orders.groupBy("vin").agg(F.count("*").alias("owned")))
+    popularity = orders.groupBy("options_code").agg((-F.count("*")).alias("rarity"))
+    options = store(
+        number_rows(popularity, ["rarity", "options_code"], "place")
+        .withColumn("orders", -F.col("rarity"))
+        .withColumn("share", F.col("orders") / max(vehicles.count(), 1))
+    )
+    placed = store(join_lookup(orders, options, ["options_code"]).select("vin", "place"))
+
+    start = F.lit(_START).cast("bigint").alias("place")
+    place, offer = F.col("place"), F.col("offer")
+    behind = (
+        options.select(place)
+        .unionByName(orders.sparkSession.range(1).select(start))
+        .withColumn("offer", F.explode(F.sequence(place, place + count)))
+    )
+    links = join_lookup(
+        _gains(placed, vehicles, options).unionByName(behind, allowMissingColumns=True),
+        options.select(place, "share"),
+        {"offer": "place"},
+        "inner",
+    )
+    candidates = (
+        join_lookup(origins, store(links), ["place"], "inner")
+        .groupBy("vin", offer)
+        .agg(
+            F.round(F.max("share") + F.coalesce(F.sum("gain"), F.lit(0)), 9).alias("score"),
+            F.bool_or(place == offer).alias("owned"),
+        )
+        .where(~F.col("owned"))
     )
-    short = F.col("learned") < count
-    vehicle_count, short_count = vehicles.agg(F.count("*"), F.count_if(short)).first()
-    together = gram_matrix(vehicles.withColumn("weight", F.lit(1)), len(codes))
-    offers = _learned_offers(vehicles, codes, *_regress(together, vehicle_count), count)
-    if short_count:
-        rare = _popular_offers(store(vehicles.where(short)), orders, popularity, len(codes), count)
-        offers = offers.unionByName(rare)
-    return offers
+    best = top_per_group(candidates, ["vin"], [F.desc("score"), offer], count, "offer_rank")
+    named = join_lookup(best, options, {"offer": "place"})
+    return named.select("vin", "offer_rank", "options_code")
 
 
 def recommend_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,64 +86,23 @@ def recommend_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return make_offers(first_orders(read_table(spark, data_dir, "option_sales")))
 
 
-def _regress(together: np.ndarray, vehicle_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and intercepts of each option's ridge regression on the others."""
-    rates = np.diag(together) / max(vehicle_count, 1)
-    scatter = together - vehicle_count * np.outer(rates, rates)
-    precision = invert_positive_definite(scatter + RIDGE * np.eye(len(rates)))
-    weights = np.eye(len(rates)) - precision / np.diag(precision)
-    return weights, rates - rates @ weights
-
-
-def _learned_offers(
-    vehicles: DataFrame, codes: list[str], weights: np.ndarray, intercepts: np.ndarray, count: int
-) -> DataFrame:
-    def choose(batches):
-        names = pa.array(codes, pa.string())
-        for batch in batches:
-            places = batch.column("places")
-            owned = np.zeros((batch.num_rows, len(codes)))
-            owned[places.value_parent_indices().to_numpy(), places.flatten().to_numpy()] = 1
-            scores = np.where(owned, -np.inf, owned @ weights + intercepts)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            row, rank = np.nonzero(np.take_along_axis(owned, best, axis=1) == 0)
-            yield pa.record_batch(
-                {
-                    "vin": batch.column("vin").take(row),
-                    "offer_rank": (rank + 1).astype(np.int32),
-                    "options_code": names.take(best[row, rank]),
-                }
-            )
-
-    schema = "vin string, offer_rank int, options_code string"
-    return vehicles.select("vin", "places").mapInArrow(choose, schema)
-
-
-def _popular_offers(
-    vehicles: DataFrame, orders: DataFrame, popularity: DataFrame, modelled: int, count: int
-) -> DataFrame:
-    """Fill the ranks left open for vehicles that own nearly every modelled option.
-
-    Down the list of popularity, each of the first ``count`` options that a vehicle lacks lies at
-    most ``count`` places behind one that it owns, or behind the last modelled one. So a filler VIN
-    that owns millions of options is searched by as many tasks as hold them.
-    """
-    place = F.col("place")
-    ranked = number_rows(popularity, ["rarity", "options_code"], "place").where(place >= modelled)
-    rare = store(ranked.drop("rarity"))
-    short = vehicles.select("vin", "learned")
-    their_orders = join_lookup(orders, short, ["vin"], "inner")
-    owned = join_lookup(their_orders, rare, ["options_code"], "inner")
-    behind = (
-        owned.drop("options_code")
-        .unionByName(short.withColumn("place", F.lit(modelled - 1)))
-        .withColumn("place", F.explode(F.sequence(place + 1, place + count)))
-        .distinct()
+def _gains(placed: DataFrame, vehicles: DataFrame, options: DataFrame) -> DataFrame:
+    """How much likelier the option at ``place`` makes the one at ``offer``, where that matters."""
+    part = F.pmod(F.xxhash64("vin", "place"), F.ceil(F.col("owned") / ORDER_SIZE))
+    together = (
+        join_lookup(placed, vehicles, ["vin"])
+        .groupBy("vin", part)
+        .agg(F.collect_list("place").alias("places"))
+        .select(F.explode("places").alias("place"), "places")
+        .select("place", F.explode(F.array_remove("places", F.col("place"))).alias("offer"))
+        .groupBy("place", "offer")
+        .agg(F.count("*").alias("both"))
+        .where(F.col("both") >= LEAST_GAIN * SHRINKAGE)
     )
-    lacking = join_lookup(behind, owned, ["vin", "place"], "left_anti")
-    first = top_per_group(lacking, ["vin"], ["place"], count, "turn")
+    counted = join_lookup(together, options.select("place", "orders"), ["place"])
+    excess = F.col("both") - F.col("orders") * F.col("share")
     return (
-        join_lookup(first, rare, ["place"], "inner")
-        .select("vin", (F.col("learned") + F.col("turn")).alias("offer_rank"), "options_code")
-        .where(F.col("offer_rank") <= count)
+        join_lookup(counted, options.select("place", "share"), {"offer": "place"})
+        .select("place", "offer", (excess / (F.col("orders") + SHRINKAGE)).alias("gain"))
+        .where(F.col("gain") >= LEAST_GAIN)
     )

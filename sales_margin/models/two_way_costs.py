@@ -6,31 +6,24 @@ Putting that in leaves one linear equation per model, however many options there
 
     (1 + known) * level - sum over its options of (their mean model level) = excess
 
-where ``excess`` is how far the model's log costs lie above their options' means in total.
+where ``excess`` is how far the model's log costs lie above their options' means in total. The
+options are summed up once, into a sparse table with a row for each two models that share one. The
+equations are then solved on that table by conjugate gradients, whatever the number of models.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sales_margin.operators.costing import first_costs
-from sales_margin.operators.gram import (
-    MAX_GRAM_SIZE,
-    gram_matrix,
-    invert_positive_definite,
-    with_place,
-)
 from sales_margin.operators.joins import join_lookup
 from sales_margin.plans.cost_audits import uncosted_keys
 from sales_margin.plans.costing import paid_sales
 from sales_margin.schemas import COST_KEY, SALE_COST_KEY
-from sales_margin.sources.scratch import store
+from sales_margin.sources.scratch import LoopState, store
 from sales_margin.sources.tables import read_table
 
 # No level is further from the solution than the length of the residual.
 TOLERANCE = 1e-10
-MAX_STEPS = 1_000
 
 
 def known_log_costs(cost_sheet: DataFrame) -> DataFrame:
@@ -39,21 +32,24 @@ def known_log_costs(cost_sheet: DataFrame) -> DataFrame:
     return known.select(*COST_KEY, F.ln("material_cost").alias("log_cost"))
 
 
-def fit_levels(
-    cost_sheet: DataFrame, direct_up_to: int = MAX_GRAM_SIZE
-) -> tuple[DataFrame, DataFrame]:
-    """The fitted ``option_level`` of each option and ``model_level`` of each model.
-
-    With at most ``direct_up_to`` models, their equations are summed in one pass and solved
-    directly. With more, they stay in DataFrames and are solved step by step.
-    """
-    known = store(known_log_costs(cost_sheet))
-    equations = _excess(known, "log_cost")
-    few = equations.limit(direct_up_to + 1).toArrow()
-    if few.num_rows <= direct_up_to:
-        models = _solve_directly(known, few)
-    else:
-        models = _solve_by_conjugate_gradients(known, equations)
+def fit_levels(cost_sheet: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fitted ``option_level`` of each option and ``model_level`` of each model."""
+    costs = known_log_costs(cost_sheet)
+    means = costs.groupBy("options_code").agg(
+        F.avg("log_cost").alias("option_mean"), (1 / F.count("*")).alias("share")
+    )
+    known = store(join_lookup(costs, means, ["options_code"]))
+    equations = known.groupBy("model").agg(
+        (F.count("*") + 1.0).alias("weight"),
+        F.sum(F.col("log_cost") - F.col("option_mean")).alias("residual"),
+    )
+    others = known.select("options_code", F.col("model").alias("other"))
+    shared = (
+        join_lookup(known, others, ["options_code"], "inner")
+        .groupBy("model", "other")
+        .agg(F.sum("share").alias("share"))
+    )
+    models = _solve(equations, store(shared))
     options = (
         join_lookup(known, models, ["model"])
         .groupBy("options_code")
@@ -78,51 +74,42 @@ def impute_costs_two_way(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute_costs(paid_sales(spark, data_dir), read_table(spark, data_dir, "option_costs"))
 
 
-def _excess(keys: DataFrame, value: str) -> DataFrame:
-    """Per model, its number of keys and the total by which their values exceed the option means."""
-    means = keys.groupBy("options_code").agg(F.avg(value).alias("option_mean"))
-    excess = F.sum(F.col(value) - F.col("option_mean"))
-    return (
-        join_lookup(keys, means, ["options_code"])
-        .groupBy("model")
-        .agg(F.count("*").alias("known"), excess.alias("excess"))
-    )
-
-
-def _solve_directly(known: DataFrame, equations: pa.Table) -> DataFrame:
-    options = (
-        with_place(known, "model", equations["model"].to_pylist())
-        .groupBy("options_code")
-        .agg(F.collect_list("place").alias("places"), (1 / F.count("*")).alias("weight"))
-    )
-    matrix = np.diag(1.0 + equations["known"].to_numpy()) - gram_matrix(options, len(equations))
-    levels = invert_positive_definite(matrix) @ equations["excess"].to_numpy()
-    return known.sparkSession.createDataFrame(
-        pa.table({"model": equations["model"], "model_level": levels})
+def _solve(equations: DataFrame, shared: DataFrame) -> DataFrame:
+    """Conjugate gradients in the form of Chronopoulos and Gear, which takes one pass per step."""
+    level, residual, direction, push, product = map(
+        F.col, ("model_level", "residual", "direction", "push", "product")
     )
-
-
-def _solve_by_conjugate_gradients(known: DataFrame, equations: DataFrame) -> DataFrame:
-    level, residual, direction = F.col("model_level"), F.col("residual"), F.col("direction")
     # Dividing by each model's size makes large and small models converge at the same pace.
-    scaled = residual / (1 + F.col("known"))
-    state = store(
-        equations.withColumnRenamed("excess", "residual").withColumns(
-            {"model_level": F.lit(0.0), "direction": F.lit(0.0)}
-        )
+    scaled = residual / F.col("weight")
+    steps = LoopState()
+    state = steps.store(
+        equations.withColumns(dict.fromkeys(["model_level", "direction", "push"], F.lit(0.0)))
     )
-    previous = float("inf")
-    for _ in range(MAX_STEPS):
-        squared, current = state.agg(F.sum(residual**2), F.sum(residual * scaled)).first()
-        if squared <= TOLERANCE**2:
+    previous, step = float("inf"), 1.0
+    while True:
+        guesses = state.select(F.col("model").alias("other"), scaled.alias("guess"))
+        pulls = (
+            join_lookup(shared, guesses, ["other"], "inner")
+            .groupBy("model")
+            .agg(F.sum(F.col("share") * F.col("guess")).alias("pull"))
+        )
+        sums = Observation()
+        state = steps.store(
+            join_lookup(state, pulls, ["model"])
+            .withColumn("product", residual - F.col("pull"))
+            .drop("pull")
+            .observe(
+                sums,
+                F.sum(residual**2).alias("squared"),
+                F.sum(scaled * residual).alias("current"),
+                F.sum(scaled * product).alias("curvature"),
+            )
+        )
+        squared, current, curvature = map(sums.get.get, ("squared", "current", "curvature"))
+        if not (squared or 0) > TOLERANCE**2:
             return state.select("model", "model_level")
-        state = state.withColumn("direction", scaled + current / previous * direction)
-        spread = join_lookup(known, state.select("model", direction), ["model"])
-        state = store(join_lookup(state, _excess(spread, "direction").drop("known"), ["model"]))
-        product = direction + F.col("excess")
-        step = current / state.agg(F.sum(direction * product)).first()[0]
+        kept = current / previous
+        previous, step = current, current / (curvature - kept * current / step)
         state = state.withColumns(
-            {"model_level": level + step * direction, "residual": residual - step * product}
-        ).drop("excess")
-        previous = current
-    raise RuntimeError(f"the cost levels did not settle within {MAX_STEPS} steps")
+            {"direction": scaled + kept * direction, "push": product + kept * push}
+        ).withColumns({"model_level": level + step * direction, "residual": residual - step * push})
