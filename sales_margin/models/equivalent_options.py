@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sales_margin.functions.text import fold
 from sales_margin.models.option_profiles import list_prices, price_points, usual_wordings
-from sales_margin.operators.costing import first_costs
+from sales_margin.operators.costing import FALLBACK_RATIO, first_costs
 from sales_margin.operators.joins import join_lookup
 from sales_margin.operators.ordered import exact_medians, scan_in_order, value_after, value_before
 from sales_margin.plans.costing import paid_sales
@@ -24,49 +24,58 @@ def find_equivalents(
 ) -> DataFrame:
     """One row per sold code for which another, costed code denotes the same item.
 
-    Both must be described by the same words. The ``evidence`` is ``spelling`` if the codes also
-    differ only in case or padding. Otherwise it is ``price``, and the equivalent is the costed
-    code nearest in list price, within the given ratio. That is a neighbour in price order, so the
-    codes of a description are never compared in pairs.
+    Both must be described by the same words: in the sales or, for a code that was never sold, in
+    the sheet. The ``evidence`` is the first that applies of:
 
-    ``own_cost`` and ``equivalent_cost`` are each code's median cost over the sheet's models.
-    ``borrowed_cost`` is the latter where the former is missing; elsewhere, their agreement shows
-    how far the matching can be trusted.
+    * ``spelling``: the codes differ only in case or padding.
+    * ``price``: the equivalent is the sold code nearest in list price, within the given ratio.
+    * ``sheet``: it is an unsold code, and as near at the price that its cost suggests.
+
+    Near codes are neighbours in price order, so the codes of a description are never compared in
+    pairs. A match is ``ambiguous`` if the next best candidate is within the ratio too, but its cost
+    is not. ``own_cost`` and ``equivalent_cost`` are each code's median cost over all models.
+    ``borrowed_cost`` is the latter where the former is missing and the match is not ambiguous.
     """
-    codes = store(_describe_codes(paid, cost_sheet))
+    codes = store(_describe_codes(paid, cost_sheet).withColumn("spelling", fold("options_code")))
     lender = F.when(
         F.col("own_cost").isNotNull(),
-        F.struct("costed_models", "options_code", "list_price", "own_cost"),
+        F.struct("costed_models", "options_code", "list_price", "own_cost", "unsold"),
     )
-    offers = codes.withColumns({"lender": lender, "spelling": fold("options_code")})
+    offers = codes.withColumn("lender", lender)
     twins = offers.groupBy("wording", "spelling").agg(F.max("lender").alias("twin"))
-    neighbours = scan_in_order(
-        join_lookup(offers, twins, ["wording", "spelling"]),
-        ["wording"],
-        ["list_price", "options_code"],
-        cheaper=value_before("lender"),
-        dearer=value_after("lender"),
-    )
+    nearby = _with_nearby_lenders(join_lookup(offers, twins, ["wording", "spelling"]))
 
-    def if_close(name: str) -> Column:
-        gap = F.abs(F.ln(F.col(f"{name}.list_price") / F.col("list_price")))
-        candidate = F.struct(gap.alias("gap"), F.col(name).alias("lender"))
-        return F.when(gap <= math.log(max_price_ratio), candidate)
+    def gap(one: Column, other: Column) -> Column:
+        return F.abs(F.ln(one / other))
 
+    def ranked(candidate: Column) -> Column:
+        distance = gap(candidate.list_price, F.col("list_price")).alias("gap")
+        return F.struct(candidate.unsold, distance, candidate.alias("lender"))
+
+    widest = math.log(max_price_ratio)
+    close = F.filter(F.transform("nearby", ranked), lambda candidate: candidate.gap <= widest)
+    best, second = (F.get("close", place)["lender"] for place in (0, 1))
     has_twin = F.col("twin.options_code") != F.col("options_code")
-    nearest = F.least(if_close("cheaper"), if_close("dearer"))["lender"]
-    matched = neighbours.withColumn("other", F.when(has_twin, F.col("twin")).otherwise(nearest))
+    matched = (
+        nearby.withColumn("close", F.sort_array(close))
+        .withColumn("other", F.when(has_twin, F.col("twin")).otherwise(best))
+        .where(F.col("other").isNotNull() & ~F.col("unsold"))
+    )
     same_spelling = fold("other.options_code") == F.col("spelling")
-    return matched.where(F.col("other").isNotNull()).select(
+    evidence = F.when(same_spelling, "spelling").when(F.col("other.unsold"), "sheet")
+    ambiguous = ~same_spelling & (gap(best.own_cost, second.own_cost) > widest).eqNullSafe(True)
+    lends = F.col("own_cost").isNull() & ~ambiguous
+    return matched.select(
         "options_code",
         F.col("other.options_code").alias("equivalent_code"),
-        F.when(same_spelling, "spelling").otherwise("price").alias("evidence"),
+        evidence.otherwise("price").alias("evidence"),
+        ambiguous.alias("ambiguous"),
         "wording",
         "list_price",
         F.col("other.list_price").alias("equivalent_price"),
         "own_cost",
         F.col("other.own_cost").alias("equivalent_cost"),
-        F.when(F.col("own_cost").isNull(), F.col("other.own_cost")).alias("borrowed_cost"),
+        F.when(lends, F.col("other.own_cost")).alias("borrowed_cost"),
     )
 
 
@@ -76,6 +85,20 @@ def match_equivalent_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_equivalents(paid_sales(spark, data_dir), sheet)
 
 
+def _with_nearby_lenders(codes: DataFrame) -> DataFrame:
+    """Add ``nearby``: the two next cheaper and the two next dearer lenders with the same words."""
+    by_price = (["wording"], ["list_price", "options_code"])
+    nearest = {"below": value_before("lender"), "above": value_after("lender")}
+    once = scan_in_order(codes, *by_price, **nearest)
+    lends = F.col("lender").isNotNull()
+    pairs = once.withColumns(
+        {side: F.when(lends, F.array("lender", side)) for side in ("below", "above")}
+    )
+    nearest_pairs = {"cheaper": value_before("below"), "dearer": value_after("above")}
+    twice = scan_in_order(pairs, *by_price, **nearest_pairs)
+    return twice.withColumn("nearby", F.flatten(F.array_compact(F.array("cheaper", "dearer"))))
+
+
 def _describe_codes(paid: DataFrame, cost_sheet: DataFrame) -> DataFrame:
     points = price_points(paid.where(F.col("options_code").isNotNull()))
     medians = exact_medians(points, SALE_COST_KEY, "sales_price", weight="count")
@@ -89,7 +112,14 @@ def _describe_codes(paid: DataFrame, cost_sheet: DataFrame) -> DataFrame:
             F.count("*").alias("costed_models"),
         )
     )
+    sold = join_lookup(list_prices(prices), usual_wordings(points), ["options_code"], "inner")
+    sold = store(join_lookup(sold, costs, ["options_code"]).withColumn("unsold", F.lit(False)))
+    markup = sold.agg(F.percentile_approx(F.col("list_price") / F.col("own_cost"), 0.5)).first()[0]
+    listed = usual_wordings(cost_sheet.withColumn("count", F.lit(1)))
+    unsold = join_lookup(
+        join_lookup(costs, sold, ["options_code"], "left_anti"), listed, ["options_code"]
+    ).withColumns(
+        {"list_price": F.col("own_cost") * (markup or 1 / FALLBACK_RATIO), "unsold": F.lit(True)}
+    )
     # A blank code is used for anything and stands for no item.
-    wordings = usual_wordings(points).dropna(subset="wording").where(fold("options_code") != "")
-    described = join_lookup(list_prices(prices), wordings, ["options_code"], "inner")
-    return join_lookup(described, costs, ["options_code"])
+    return sold.unionByName(unsold).dropna(subset="wording").where(fold("options_code") != "")
