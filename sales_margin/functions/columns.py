@@ -1,6 +1,6 @@
-"""Addressing columns whose names come from a file header."""
+"""Addressing columns whose names come from a file header, and adding costly ones."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,3 +12,9 @@ def quoted(name: str) -> str:
 def column(name: str) -> Column:
     """The column with exactly this name."""
     return F.col(quoted(name))
+
+
+def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
+    """Add costly columns through a generator, or every later filter would get its own copy."""
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline_outer(F.array(values)))

@@ -12,7 +12,13 @@ from sales_margin.functions.columns import column
 from sales_margin.functions.csv_fields import iso_to_instant, to_instant
 from sales_margin.plans.costing import enriched_sales
 from sales_margin.schemas import ENRICHED_SALE, Columns, ddl
-from sales_margin.sources.csv_files import read_written_csv, write_csv, write_csv_copies
+from sales_margin.sources.csv_files import (
+    published_folder,
+    read_csv,
+    read_written_csv,
+    write_csv,
+    write_csv_copies,
+)
 from sales_margin.sources.scratch import new_folder, unique_name
 from sales_margin.sources.warehouse import ensure_table, insert_rows
 
@@ -72,14 +78,14 @@ def load_csv(
 ) -> int:
     """Append CSV files with headers to a table, creating it with the detected schema if need be.
 
-    Loading the same files twice doubles their rows, unless ``replace`` is set. Returns the number
-    of rows once they are all in the table.
+    Records may end in LF or CRLF, and only the empty field is null. Loading the same files twice
+    doubles their rows, unless ``replace`` is set. Returns the number of rows once all are loaded.
 
     Raises:
         LoadError: if the files cannot be read or do not fit the table.
     """
     try:
-        text = read_written_csv(spark, csv_path)
+        text = _read_as_text(spark, csv_path)
         exists = spark.catalog.tableExists(table)
         fixed = {name.lower(): kind for name, kind in spark.table(table).dtypes} if exists else {}
         types, row_count = detect_schema(text, {**preferred, **fixed})
@@ -113,10 +119,14 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the enriched sales to two destinations, and total each copy to show they agree."""
     folder = new_folder(spark, "copies")
-    copies = [f"{folder}/destination={name}" for name in ("published", "archive")]
-    write_csv_copies(enriched_sales(spark, data_dir), copies)
+    copies = {name: f"{folder}/{name}" for name in ("published", "archive")}
+    write_csv_copies(enriched_sales(spark, data_dir), list(copies.values()))
+    first, second = (
+        read_written_csv(spark, path, ddl(ENRICHED_SALE)).withColumn("destination", F.lit(name))
+        for name, path in copies.items()
+    )
     return (
-        read_written_csv(spark, folder, ddl(ENRICHED_SALE))
+        first.unionByName(second)
         .groupBy("destination")
         .agg(
             F.count("*").alias("sale_count"),
@@ -126,6 +136,13 @@ def multi_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """The library's own output has a known dialect. Other files are checked record by record."""
+    if published_folder(spark, path):
+        return read_written_csv(spark, path)
+    return read_csv(spark, path, {}, multi_line=True, strict=True, null_tokens=[""])
+
+
 def _read_as(name: str, kind: str) -> Column:
     """The column's text as a value of the type, or null where it is none."""
     text = column(name)

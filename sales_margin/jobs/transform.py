@@ -11,7 +11,7 @@ from sales_margin.operators.cleaning import audit_copies, count_copies, valid_sa
 from sales_margin.operators.costing import DEFAULT_RULE, CostingRule, apply_costs, usable_costs
 from sales_margin.sources.csv_files import write_csv
 from sales_margin.sources.inputs import read_cost_sheet, read_sales
-from sales_margin.sources.scratch import checkpoint, new_folder
+from sales_margin.sources.scratch import new_folder, store
 from sales_margin.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,8 @@ def run_transform(
     """Enrich the sales at one location from the cost sheet at another, and write each destination.
 
     If no sale has a valid VIN, the input is taken to be broken: nothing is written and older
-    output stays. Valid sales without a positive price give output with only a header.
+    output stays, as it does if the job fails. Valid sales without a positive price give output
+    with only a header. ``csv_options`` are those of ``read_csv``.
 
     Raises:
         MissingColumnError: if an input lacks a required column.
@@ -46,11 +47,11 @@ def run_transform(
     if isinstance(destinations, str):
         destinations = [destinations]
     sales = read_sales(spark, sales_path, **csv_options)
-    cost_rows = usable_costs(read_cost_sheet(spark, costs_path, **csv_options), rule)
+    cost_rows = usable_costs(read_cost_sheet(spark, costs_path, **csv_options), sales, rule)
 
     # Prices are filtered last, so that one pass over the input serves the audit and every copy.
     counted = count_copies(valid_sales(sales))
-    costed = checkpoint(apply_costs(counted, cost_rows, rule))
+    costed = store(apply_costs(counted, cost_rows, rule))
     audit = audit_copies(counted if rule.all_matches else costed).first()
     enriched = costed.where(rule.keeps(F.col("sales_price"))).drop("_copies")
 
@@ -58,9 +59,8 @@ def run_transform(
         log.error("No sale in %s has a valid VIN; nothing was written", sales_path)
         return TransformOutcome(enriched, 0, 0, written=False)
     log.info("Removed %d duplicates from %d rows", audit.duplicates_removed, audit.rows_before)
-    for destination in destinations:
-        write_csv(enriched, destination)
-        log.info("Published the enriched sales to %s", destination)
+    write_csv(enriched, *destinations)
+    log.info("Published the enriched sales to %s", ", ".join(destinations))
     return TransformOutcome(enriched, audit.rows_before, audit.duplicates_removed, written=True)
 
 

@@ -104,19 +104,28 @@ def apply_costs(
 
     ``cost_rows`` come from ``usable_costs``, which a job that costs many batches computes once.
     """
-    attach = _with_every_cost if rule.all_matches else with_exact_cost
-    matched = attach(with_model_code(sales), cost_rows, "_exact", within)
+    # With all matches, a key may be hot in the sheet as well as in the sales. Spark splits both
+    # sides of an inner join, but only the left side of an outer one.
+    costs, how = cost_columns(cost_rows, "_exact", within), "inner" if rule.all_matches else "left"
+    matched = join_lookup(with_model_code(sales), costs, _cost_keys(within), how)
     if rule.average_fallback:
         matched = with_average_cost(matched, cost_rows, "_average", within)
     cost = rule.cost(F.col("sales_price"), F.col("_exact"), F.col("_average"))
     return with_profit(matched, cost).drop("_exact", "_average")
 
 
-def usable_costs(
-    cost_sheet: DataFrame, rule: CostingRule = DEFAULT_RULE, within: Sequence[str] = ()
-) -> DataFrame:
-    """The lines of the sheet that the rule lets a sale match."""
-    return cost_sheet if rule.all_matches else first_costs(cost_sheet, within)
+def usable_costs(cost_sheet: DataFrame, sales: DataFrame, rule: CostingRule) -> DataFrame:
+    """The lines that the rule lets these sales match, or any that are cleaned from them.
+
+    With all matches, a sold key that the sheet lacks gets one line without a cost. Finding those
+    reads only the keys of the sales.
+    """
+    if not rule.all_matches:
+        return first_costs(cost_sheet)
+    lines = cost_columns(cost_sheet, "material_cost")
+    sold = with_model_code(sales).select(*SALE_COST_KEY).toDF(*COST_KEY).distinct()
+    unlisted = join_lookup(sold, lines.select(*COST_KEY).distinct(), COST_KEY, "left_anti")
+    return lines.unionByName(unlisted, allowMissingColumns=True)
 
 
 def enrich(sales: DataFrame, cost_sheet: DataFrame, rule: CostingRule = DEFAULT_RULE) -> DataFrame:
@@ -126,7 +135,7 @@ def enrich(sales: DataFrame, cost_sheet: DataFrame, rule: CostingRule = DEFAULT_
     The sheet needs a ``row_no`` to say which of its lines is first; ``read_cost_sheet`` adds one.
     """
     kept = sales.where(rule.keeps(F.col("sales_price")))
-    return apply_costs(kept, usable_costs(cost_sheet, rule), rule)
+    return apply_costs(kept, usable_costs(cost_sheet, kept, rule), rule)
 
 
 def clean_and_enrich(
@@ -134,8 +143,8 @@ def clean_and_enrich(
 ) -> DataFrame:
     """From raw sales to the enriched table: clean, deduplicate and cost them."""
     # Prices are filtered before anything else, so that the scan can do it.
-    kept = clean(sales.where(rule.keeps(F.col("sales_price"))))
-    return apply_costs(kept, usable_costs(cost_sheet, rule), rule)
+    kept = sales.where(rule.keeps(F.col("sales_price")))
+    return apply_costs(clean(kept), usable_costs(cost_sheet, kept, rule), rule)
 
 
 def cost_totals(paid: DataFrame, cost_sheet: DataFrame, *by: Column | str) -> DataFrame:
@@ -155,15 +164,5 @@ def total_profit(unit_cost: str) -> Column:
     return without_noise(takings - DEFAULT_RULE.cost(takings, listed))
 
 
-def _with_every_cost(
-    sales: DataFrame, cost_sheet: DataFrame, name: str, within: Sequence[str]
-) -> DataFrame:
-    # A left join in two halves. A key may be hot in the raw sheet as well as in the sales, and
-    # Spark splits both sides of an inner join but only the left side of an outer one.
-    costs, keys = cost_columns(cost_sheet, name, within), _cost_keys(within)
-    unmatched = join_lookup(sales, costs.drop(name).distinct(), keys, "left_anti")
-    return join_lookup(sales, costs, keys, "inner").unionByName(unmatched, allowMissingColumns=True)
-
-
 def _cost_keys(within: Sequence[str]) -> dict[str, str]:
     return {**{name: name for name in within}, **SALE_TO_COST}

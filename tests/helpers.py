@@ -2,6 +2,7 @@
 
 import csv
 import math
+import uuid
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -135,9 +136,11 @@ def write_text(path, *lines):
 
 
 def published(folder):
-    """The distinct headers and the sorted records of the CSV files in a folder, read by Python."""
+    """The distinct headers and sorted records of a location's present CSV files, read by Python."""
+    versions = [int(marker.name) for marker in Path(folder).glob("_published/[0-9]*")]
+    folder = Path(folder, f"v{max(versions)}" if versions else "")
     headers, records = set(), []
-    for path in Path(folder).glob("part-*"):
+    for path in folder.glob("part-*"):
         with open(path, newline="", encoding="utf-8") as file:
             header, *rest = map(tuple, csv.reader(file))
         headers.add(header)
@@ -173,6 +176,24 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def jobs_of(spark, action):
+    """How many Spark jobs an action takes."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def spoil(paths):
+    """Overwrite data files with nonsense, so that any job that opens one fails."""
+    assert paths
+    for path in paths:
+        path.write_bytes(b"x" * path.stat().st_size)
+
+
 def _order(row):
     def key(value):
         if isinstance(value, float):

@@ -1,10 +1,12 @@
 """The main job and the warehouse load, on files made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from sales_margin import CostingRule, load_csv, run_transform
 from sales_margin.jobs.loading import LoadError
 from sales_margin.schemas import MissingColumnError
+from sales_margin.sources.csv_files import write_csv
 from sales_margin.sources.scratch import unique_name
 from tests.helpers import at, file_versions, published, tuples, write_text
 
@@ -73,6 +75,50 @@ def test_a_missing_column_stops_the_job_before_it_writes(transform, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    ("line", "options", "fault"),
+    [
+        ("v1,A,K412,1,250.00,red", {}, "more fields"),
+        ("v1,A,K412,1,250.00,red", {"multi_line": True}, "more fields"),
+        ('v1,A,"K412\nEstate",500,red', {}, "broken quoting"),
+        ('unknown,A,"never closed,0,red', {"multi_line": True}, "broken quoting"),
+        ("v1,A,K412,100", {"strict": True}, "fewer fields"),
+    ],
+)
+def test_a_record_that_cannot_be_read_stops_the_job(transform, tmp_path, line, options, fault):
+    with pytest.raises(Exception, match=f"sales.csv, with {fault}"):
+        transform(line, "v2,A,K412,100,red", **options)
+    assert not (tmp_path / "out").exists()
+
+
+def test_short_records_are_padded_and_long_ones_read_on_request(transform, tmp_path):
+    assert transform("v1,A,K412,100").rows.first().Colour is None
+    outcome = transform('v1,A,"K412\r\n""Estate""",500', "v2,A,K412,100,red", multi_line=True)
+    assert outcome.rows_valid == 2
+    assert [record[2:4] for record in published(tmp_path / "out")[1]] == [
+        ('K412\r\n"Estate"', "500.0"),
+        ("K412", "100.0"),
+    ]
+
+
+def test_a_failed_write_leaves_the_older_output_and_the_next_needs_no_repair(transform, tmp_path):
+    rows = transform("v1,A,K412,100,red", "v2,A,K412,100,red").rows.coalesce(1)
+    before = published(tmp_path / "out")
+    failing = F.when(F.monotonically_increasing_id() == 0, "new").otherwise(F.raise_error("vin"))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        write_csv(rows.withColumn("vin", failing), str(tmp_path / "out"))
+    assert published(tmp_path / "out") == before
+    transform("v3,A,K412,100,red")
+    assert [record[0] for record in published(tmp_path / "out")[1]] == ["v3"]
+
+
+def test_no_destination_is_written_unless_all_can_be(transform, tmp_path):
+    write_text(tmp_path / "archive" / "notes.txt", "keep me")
+    with pytest.raises(FileExistsError):
+        transform("v1,A,K412,100,red")
+    assert not (tmp_path / "out").exists()
+
+
 @pytest.fixture
 def table():
     return unique_name("loaded")
@@ -94,6 +140,15 @@ def test_a_load_detects_types_without_altering_values(spark, tmp_path, table):
     ]
 
 
+def test_both_line_ends_load_alike_and_quoted_ones_stay(spark, tmp_path, table):
+    for name, end in (("a.csv", "\n"), ("b.csv", "\r\n")):
+        lines = ["note,profit,last", '"x\r\ny",70.0,"z\r"', "n/a,1.5,plain", ""]
+        (tmp_path / name).write_bytes(end.join(lines).encode())
+    load_csv(spark, str(tmp_path), table)
+    assert spark.table(table).columns == ["note", "profit", "last"]
+    assert tuples(spark.table(table)) == [("n/a", 1.5, "plain")] * 2 + [("x\r\ny", 70, "z\r")] * 2
+
+
 def test_a_usual_type_gives_way_to_values_that_do_not_fit_it(spark, tmp_path, table):
     load_csv(spark, write_text(tmp_path / "in.csv", "dealer_id,profit", "1.5,tbc", "2,7"), table)
     assert tuples(spark.table(table)) == [(1.5, "tbc"), (2.0, "7")]
