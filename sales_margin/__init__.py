@@ -1,7 +1,7 @@
 """Cost and profit of vehicle option sales, on Spark."""
 
 from sales_margin.jobs.etl import EtlRun
-from sales_margin.jobs.landing import land
+from sales_margin.jobs.landing import land, land_files
 from sales_margin.jobs.loading import load_csv
 from sales_margin.jobs.transform import run_transform
 from sales_margin.operators.cleaning import clean, with_model_code
@@ -25,6 +25,7 @@ __all__ = [
     "enrich",
     "first_costs",
     "land",
+    "land_files",
     "load_csv",
     "read_cost_sheet",
     "read_sales",

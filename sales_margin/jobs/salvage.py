@@ -18,8 +18,6 @@ from sales_margin.sources.warehouse import add_columns, ensure_table, insert_row
 # Where a row of a drifting table came from. Header names that start with an underscore, and the
 # empty name, get another underscore in front, so that no header can clash with these.
 _ORIGIN = {"_file_id": "bigint", "_line_id": "bigint"}
-# More names than this mean that data lines were taken for headers.
-MAX_COLUMNS = 2_000
 
 
 @dataclass(frozen=True)
@@ -69,9 +67,7 @@ def load_drifting(
     spark = files.sparkSession
     lower_header = F.transform("header", lambda name: lower(name))
     found = deliveries.with_header(files).select(F.explode(lower_header)).distinct()
-    names = sorted(name for (name,) in found.take(MAX_COLUMNS + 1))
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"the headers name more than {MAX_COLUMNS} different columns")
+    names = sorted(name for (name,) in found.collect())
     ensure_table(spark, table, _ORIGIN, location)
     add_columns(spark, table, {_column_for(name): "string" for name in names})
 

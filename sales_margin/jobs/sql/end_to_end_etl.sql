@@ -8,15 +8,6 @@ FROM (
   FROM delivered_sales
   WHERE vin <> 'unknown' AND sales_price > 0
 ) s
-LEFT JOIN (
-  SELECT
-    delivery_id,
-    cells[list_position(header, 'Options_Code')] AS options_code,
-    cells[list_position(header, 'Model')] AS model,
-    first(try_cast(amount AS DOUBLE) ORDER BY line_id) AS material_cost
-  FROM csv_records
-  WHERE dataset = 'options'
-  GROUP BY ALL
-) c ON s.delivery_id = c.delivery_id
+LEFT JOIN delivered_costs c ON s.delivery_id = c.delivery_id
   AND s.options_code IS NOT DISTINCT FROM c.options_code
   AND s.model_code IS NOT DISTINCT FROM c.model

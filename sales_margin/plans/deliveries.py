@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sales_margin.functions.amounts import sum_if
-from sales_margin.functions.totals import sale_count
+from sales_margin.functions.amounts import sum_if, without_noise
+from sales_margin.functions.totals import revenue, sale_count
 from sales_margin.operators import deliveries
-from sales_margin.operators.cleaning import clean, paid
-from sales_margin.schemas import SALE
+from sales_margin.operators.cleaning import clean, paid, with_model_code
+from sales_margin.operators.costing import total_profit
+from sales_margin.operators.joins import join_lookup
+from sales_margin.operators.ordered import scan_in_order, value_before
+from sales_margin.operators.parsed_deliveries import DELIVERY, ParsedDeliveries
+from sales_margin.schemas import COST_KEY, SALE
+from sales_margin.sources.scratch import store
 from sales_margin.sources.tables import read_deliveries
 
 
@@ -29,6 +34,41 @@ def find_resent_sales(delivered: DataFrame) -> DataFrame:
     )
 
 
+def compare_sheets(parsed: ParsedDeliveries) -> DataFrame:
+    """The keys in which each sound delivery's sheet differs from that of the sound one before it.
+
+    ``profit_effect`` is what the delivery's own sales of the key earn more than at the old cost.
+    """
+    before = value_before("delivery_id")
+    ordered = scan_in_order(parsed.sound, [], DELIVERY, previous_delivery_id=before)
+    pairs, sheets = store(ordered.dropna()), store(parsed.first_costs())
+
+    def sheet_of(delivery: str, cost: str, sign: int) -> DataFrame:
+        lines = join_lookup(pairs, sheets, {delivery: "delivery_id"}, "inner")
+        return lines.withColumns({cost: F.col("material_cost"), "sign": F.lit(sign)})
+
+    sign, old, new = F.sum("sign"), F.max("old_cost"), F.max("new_cost")
+    kind = F.when(sign > 0, "added").when(sign < 0, "dropped").when(~old.eqNullSafe(new), "changed")
+    changes = (
+        sheet_of("previous_delivery_id", "old_cost", -1)
+        .unionByName(sheet_of("delivery_id", "new_cost", 1), allowMissingColumns=True)
+        .groupBy(*DELIVERY, *COST_KEY, "previous_delivery_id")
+        .agg(kind.alias("change_kind"), old.alias("old_cost"), new.alias("new_cost"))
+        .dropna(subset="change_kind")
+    )
+    sold = (
+        with_model_code(clean(paid(parsed.sales())))
+        .groupBy(*DELIVERY, "options_code", F.col("model_code").alias("model"))
+        .agg(sale_count(), revenue())
+    )
+    effect = without_noise(total_profit("new_cost") - total_profit("old_cost"))
+    return join_lookup(changes, sold, [*DELIVERY, *COST_KEY]).select(
+        *changes.columns,
+        F.coalesce("sale_count", F.lit(0)).alias("sale_count"),
+        F.coalesce(effect, F.lit(0.0)).alias("profit_effect"),
+    )
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable lines of all usable sales files as typed rows, each by its file's header."""
     return deliveries.read_records(*read_deliveries(spark, data_dir), deliveries.SALES)
@@ -54,7 +94,11 @@ def csv_schema_detect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paid sales that an earlier delivery already sent, which loading both would count twice."""
-    files, lines = read_deliveries(spark, data_dir)
-    records = deliveries.read_records(files, lines, deliveries.SALES, ["delivery_id"])
-    return find_resent_sales(clean(paid(records.select("delivery_id", *SALE))))
+    """Paid sales that an earlier sound delivery already sent, which the warehouse holds twice."""
+    parsed = ParsedDeliveries.of(*read_deliveries(spark, data_dir))
+    return find_resent_sales(clean(paid(parsed.sales())))
+
+
+def cost_sheet_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost keys that each sound delivery added, dropped or changed, and what that earned."""
+    return compare_sheets(ParsedDeliveries.of(*read_deliveries(spark, data_dir)))

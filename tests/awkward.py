@@ -55,6 +55,8 @@ DAMAGED_LINES = [
     "v6,A,x,K412,Infinity",
     "v6,A,x,K412, ",
 ]
+EXTRA_NAMES = 'Colour,colour,Profit,,Colour,"a.b, `ß`",delivery_id'
+EXTRA_LINES = [f"{SOUND_LINES[0]},{rest}" for rest in ("red", "blue", 'NA, x ,1,2,3,"a|b=""",4')]
 COSTS_FILE = ("Options_Code,Model,Material_Cost", "A,K412,30", "A,K412,10", ",,2", "0085,K412,NA")
 
 
@@ -121,6 +123,8 @@ def write_awkward_tables(folder, seed=1):
         (7, "sales", SALES_HEADER, *SOUND_LINES),
         (8, "mapping", "code,since,size", "K412,2024-01-01 00:00:00,9223372036854775808", "1,,2"),
         (9, "sales", 'VIN,"Options', "v1,A"),
+        (10, "sales", f"{SALES_HEADER},{EXTRA_NAMES}", *SOUND_LINES, *EXTRA_LINES, *EXTRA_LINES),
+        (10, "options", f"{COSTS_FILE[0]},Note", "A,K412,25,new", ",,", "B,,1"),
     )
     lines.append({"line_id": -1, "file_id": 999, "line_text": "line,of,no,file"})
     return write_tables(

@@ -12,8 +12,9 @@ from sales_margin.jobs.etl import STAGES, StageError
 from sales_margin.jobs.landing import read_landed
 from sales_margin.jobs.salvage import load_drifting, quarantine
 from sales_margin.schemas import ENRICHED_SALE
+from sales_margin.sources.manifest import ManifestEntry
 from sales_margin.sources.scratch import unique_name
-from tests.helpers import delivery_frames, file_versions, published, tuples
+from tests.helpers import delivery_frames, file_versions, published, spoil, tuples, write_text
 
 SALES = "VIN,Options_Code,Model_Text,Sales_Price"
 COSTS = "Options_Code,Model,Material_Cost"
@@ -115,6 +116,43 @@ def test_a_restart_resumes_after_the_last_finished_stage_and_doubles_nothing(etl
         assert tuples(etl.rows(), "delivery_id", "profit") == [(1, 70), (2, 60)]
 
 
+def test_a_run_resumed_after_landing_opens_no_source(spark, tmp_path, monkeypatch):
+    record = 'v1,A,"K412\r\nEstate",100'
+    sources = {
+        "sales": (f"{SALES},Colour", f"{record},red", f"{record},blue"),
+        "options": (COSTS, "A,K412,30"),
+    }
+    entries = [
+        (number, 1, dataset, write_text(tmp_path / dataset, *lines), dataset)
+        for number, (dataset, lines) in enumerate(sources.items())
+    ]
+    manifest = spark.createDataFrame(entries, ManifestEntry._fields)
+    options = {"keep_extra_columns": True, "multi_line": True}
+    etl = EtlRun(manifest, None, f"{tmp_path}/etl", unique_name("sales"), "first", **options)
+    etl.run(until="land")
+    spoil([tmp_path / dataset for dataset in sources])
+    monkeypatch.delattr("sales_margin.sources.files.first_lines")
+    etl.run()
+    assert tuples(etl.rows(), "model_text", "Colour", "profit") == [
+        ("K412\r\nEstate", "blue", 70),
+        ("K412\r\nEstate", "red", 70),
+    ]
+
+
+def test_a_later_run_adds_its_extra_columns_to_the_table(spark, etl):
+    etl.run()
+    header = f"{SALES},Colour,profit"
+    manifest, lines = delivery_frames(
+        spark, (4, "sales", header, "v4,A,K412,50,red,x"), delivery(4)[1]
+    )
+    replace(etl, manifest=manifest, lines=lines, run_id="second", keep_extra_columns=True).run()
+    assert tuples(etl.rows(), "delivery_id", "profit", "Colour", f"profit__{b'profit'.hex()}") == [
+        (1, 70, None, None),
+        (2, 60, None, None),
+        (4, 20, "red", "x"),
+    ]
+
+
 def test_no_stage_starts_after_a_failed_one(etl, stages):
     started, failures = stages
     failures.update(land=2)

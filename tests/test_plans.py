@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from sales_margin import CostingRule, clean_and_enrich
+from sales_margin.jobs.etl import end_to_end_etl
 from sales_margin.operators.ordered import Slices
 from sales_margin.operators.revisions import cost_at_sale
 from sales_margin.plans.cleaning import clean_sales
-from sales_margin.plans.costing import enriched_sales
+from sales_margin.plans.costing import enrich_all_matches, enriched_sales
 from sales_margin.plans.profit import option_profit_pareto, top_options_per_model
 from sales_margin.session import using_settings
-from tests.helpers import at, change, executed_plan, frame, sheet_frame
+from tests.helpers import at, change, executed_plan, frame, jobs_of, sheet_frame
 
 ROWS = 60_000
 # What counts as a hot partition, scaled down to the tests. Splitting is not forced.
@@ -64,6 +65,15 @@ def test_a_hot_option_is_split_when_the_sheet_is_too_large_to_broadcast(
         assert largest_task(clean_and_enrich(skewed_sales, sheet, rule)) < 0.1
 
 
+def test_matching_every_cost_line_shuffles_whole_sales_once(spark, data_root):
+    plan = executed_plan(enrich_all_matches(spark, f"{data_root}/sf0.001"))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*vin", plan)) == 1
+
+
+def test_the_whole_chain_takes_few_jobs(spark, data_root):
+    assert jobs_of(spark, lambda: end_to_end_etl(spark, f"{data_root}/sf0.001")) <= 29
+
+
 def test_a_hot_option_at_one_instant_is_split_in_the_as_of_join(spark, as_if_large, skewed_sales):
     changes = frame(spark, "cost_changes", [change(day, at(day), 1.0) for day in range(10)])
     with using_settings(spark, SMALL_SKEW):

@@ -1,5 +1,6 @@
 """Reading and writing files and stored tables. All file contents are made up for the tests."""
 
+import csv
 import gzip
 from itertools import product
 from pathlib import Path
@@ -10,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from sales_margin import first_costs
+from sales_margin.jobs.landing import land_files, read_landed
 from sales_margin.schemas import SALE, MissingColumnError, ddl
 from sales_margin.session import using_settings
 from sales_margin.sources import scratch
 from sales_margin.sources.batch_tables import BatchTable, KeyedTable
-from sales_margin.sources.csv_files import read_written_csv, write_csv
+from sales_margin.sources.csv_files import read_csv, read_written_csv, write_csv
+from sales_margin.sources.files import exists
 from sales_margin.sources.inputs import read_cost_sheet, read_sales
 from sales_margin.sources.manifest import ManifestEntry, read_manifest, read_sources
 from sales_margin.sources.tables import write_table
@@ -91,10 +94,12 @@ def test_every_short_text_of_special_characters_survives_a_round_trip(spark, fol
 
 @pytest.mark.parametrize("write", [write_csv, write_table])
 def test_output_replaces_older_output_but_nothing_else(spark, tmp_path, write):
-    write(spark.range(3), str(tmp_path / "out"))
-    older = set(tmp_path.glob("out/part-*"))
-    write(spark.range(3), str(tmp_path / "out"))
-    assert older and not older & set(tmp_path.glob("out/part-*"))
+    out = str(tmp_path / "out")
+    write(spark.range(3), out)
+    write(spark.range(7, 9), out)
+    as_csv = write is write_csv
+    found = read_written_csv(spark, out, "id int") if as_csv else spark.read.parquet(out)
+    assert tuples(found) == [(7,), (8,)]
 
     notes = write_text(tmp_path / "notes.txt", "keep me")
     for destination in (str(tmp_path), notes):
@@ -113,7 +118,7 @@ def test_source_files_keep_their_lines_in_order(spark, tmp_path):
     ]
     entries = [ManifestEntry(number, 1, "sales", path, "x") for number, path in enumerate(paths)]
     with using_settings(spark, SMALL_SPLITS):
-        files, found = read_sources(spark, entries)
+        files, found = (rows.toArrow() for rows in read_sources(spark, entries))
     assert tuples(files, "file_id", "header_line") == [(0, "head"), (1, "top"), (2, None)]
     assert [text for *_, text in tuples(found, "file_id", "line_id", "line_text")] == lines * 2
 
@@ -123,11 +128,54 @@ def test_a_source_that_breaks_off_counts_as_missing_and_spares_the_others(spark,
     (tmp_path / "cut.csv.gz").write_bytes(packed[:-1000])
     paths = [str(tmp_path / "cut.csv.gz"), write_text(tmp_path / "whole.csv", "head", "line")]
     entries = [ManifestEntry(number, 1, "sales", path, "x") for number, path in enumerate(paths)]
-    files, lines = read_sources(spark, entries)
+    area = str(tmp_path / "area")
+    files, lines = read_landed(land_files(spark, entries, area), area)
     assert tuples(files, "file_id", "header_line") == [(0, None), (1, "head")]
     assert tuples(lines, "file_id", "line_text") == [(1, "line")]
 
 
+def test_files_land_with_their_marks_and_lone_carriage_returns_in_any_number(spark, tmp_path):
+    contents = [b"\xef\xbb\xbfa,b\r\n12", b'h\n"x\ry"\n', b'h\r\n"x\r\ny"\r\n\r\n', b""]
+    entries = [ManifestEntry(9, 9, "sales", str(tmp_path), "a folder")]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+        entries.append(ManifestEntry(number, number, "sales", f"{tmp_path}/{number}.csv", "x"))
+    report = land_files(spark, entries, str(tmp_path / "area"), files_per_job=2)
+    assert tuples(report, "file_id", "line_count", "byte_count") == [
+        (0, 2, 8),
+        (1, 2, 6),
+        (2, 4, 5),
+        (3, None, None),
+        (9, None, None),
+    ]
+
+
+def test_records_of_several_lines_are_read_whole_wherever_the_file_is_split(spark, tmp_path):
+    alphabet = ["a", ",", '"', "\\", "\n", "\r", " ", "\n" + "long\n" * 30]
+    texts = ["".join(each) for size in range(1, 4) for each in product(alphabet, repeat=size)]
+    rows = [(str(number), text, text) for number, text in enumerate([*texts, "x\n" * 9000])]
+    with open(tmp_path / "in.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([("number", "first\nname", "last"), *rows])
+    with using_settings(spark, SMALL_SPLITS):
+        found = read_csv(spark, str(tmp_path), {}, multi_line=True)
+    assert found.columns == ["number", "first\nname", "last"] and tuples(found) == sorted(rows)
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_files_of_one_folder_must_agree_in_their_header(spark, tmp_path, multi_line):
+    write_text(tmp_path / "a.csv", "one,two", "1,2")
+    write_text(tmp_path / "b.csv", "two,one", "2,1")
+    with pytest.raises(Exception, match="header"):
+        read_csv(spark, str(tmp_path), {}, multi_line=multi_line).collect()
+
+
+def test_a_loop_keeps_only_its_latest_step(spark):
+    steps = scratch.LoopState()
+    first = steps.store(spark.range(1))
+    second = steps.store(first.select(first.id + 1))
+    assert tuples(second) == [(1,)] and not any(exists(spark, each) for each in first.inputFiles())
+
+
 @pytest.mark.parametrize("second", ["1,1,options,b.csv,b.csv", "2,,options,b.csv,b.csv"])
 def test_a_faulty_manifest_is_refused(spark, tmp_path, second):
     header = ",".join(ManifestEntry._fields)
