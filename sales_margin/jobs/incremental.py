@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sales_margin.functions.fingerprints import FILING
 from sales_margin.operators.arrivals import unseen_sales
 from sales_margin.operators.costing import apply_costs, clean_and_enrich, first_costs
 from sales_margin.operators.joins import join_lookup
 from sales_margin.operators.portions import cut_ascending
-from sales_margin.schemas import ENRICHED_SALE, SALE, conform
+from sales_margin.schemas import ENRICHED_SALE
 from sales_margin.sources.batch_tables import BatchTable
 from sales_margin.sources.monthly_table import MonthlyTable, in_months, months_of
 from sales_margin.sources.scratch import new_folder, store
@@ -25,7 +26,8 @@ REFRESH_FROM = date(2024, 12, 1)
 
 def received_sales_table(spark: SparkSession, path: str) -> BatchTable:
     """The table that ``merge_batches`` fills: enriched sales and the day each first arrived."""
-    return BatchTable(spark, path, {**ENRICHED_SALE, "first_received_on": "date"})
+    columns = {**ENRICHED_SALE, "first_received_on": "date", **FILING}
+    return BatchTable(spark, path, columns, partitioned_by=["sale_month"])
 
 
 def merge_batches(
@@ -56,7 +58,7 @@ def refresh_months(
 
     Only months with an arrival are read, and only those that gain a row are written.
     """
-    unseen = unseen_sales(arrivals, table.read_months(months_of(conform(arrivals, SALE))))
+    unseen = unseen_sales(arrivals, table.read())
     new = store(apply_costs(unseen, first_costs(cost_sheet)).select(*ENRICHED_SALE))
     months = months_of(new)
     if months:
@@ -70,7 +72,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = received_sales_table(spark, new_folder(spark, "received_sales"))
     batches = cut_ascending(read_table(spark, data_dir, "option_sales"), "received_on", 3)
     merge_batches(table, [*batches, batches[-1]], read_table(spark, data_dir, "option_costs"))
-    return table.read()
+    return table.read().drop(*FILING)
 
 
 def late_month_refresh(spark: SparkSession, data_dir: str, since: date = REFRESH_FROM) -> DataFrame:

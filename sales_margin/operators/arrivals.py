@@ -1,38 +1,23 @@
 """Telling new sales from those that a table already holds."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sales_margin.operators.cleaning import paid, valid_sales
-from sales_margin.schemas import SALE, TABLES, conform
+from sales_margin.functions.fingerprints import with_filing
+from sales_margin.operators.cleaning import ARRIVAL_COLUMN, first_arrivals, paid
+from sales_margin.schemas import TABLES, conform
+from sales_margin.sources.monthly_table import in_months, months_of
+from sales_margin.sources.scratch import store
 
-# The hashes of so many arrivals, at 8 bytes each, are still fit to broadcast.
-MAX_BROADCAST_ARRIVALS = 1_000_000
 
-
-def unseen_sales(
-    arrivals: DataFrame, stored: DataFrame, broadcast_up_to: int = MAX_BROADCAST_ARRIVALS
-) -> DataFrame:
+def unseen_sales(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """The paid, valid sales among raw arrivals that ``stored`` lacks, with ``first_received_on``.
 
-    One aggregation removes both the copies among the arrivals and the stored sales. The table may
-    be far larger than the arrivals, so it is narrowed before that shuffle: to their span of sale
-    times, which skips row groups, and, if they are few enough, to rows that hash like one of them.
+    The table may be far larger than the arrivals. Of it, only the ``fingerprint`` is read, and only
+    where its ``sale_month`` has an arrival. The result has these two columns as well.
     """
-    offered = paid(conform(arrivals, TABLES["option_sales"]))
-    sales, sold_at = valid_sales(offered), F.col("sold_at")
-    count, *span = offered.agg(
-        F.count("*"), F.unix_micros(F.min(sold_at)), F.unix_micros(F.max(sold_at))
-    ).first()
-    earliest, latest = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
-    nearby = stored.where(sold_at.isNull() | sold_at.between(earliest, latest)).select(*SALE)
-    if count <= broadcast_up_to:
-        hashes = F.broadcast(sales.select(F.xxhash64(*SALE).alias("_hash")))
-        nearby = nearby.join(hashes, F.xxhash64(*SALE) == F.col("_hash"), "left_semi")
-    return (
-        sales.unionByName(nearby.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*SALE)
-        .agg(F.min("received_on").alias("first_received_on"), F.max("_stored").alias("_stored"))
-        .where(F.col("_stored").isNull())
-        .drop("_stored")
-    )
+    sales = first_arrivals(paid(conform(arrivals, TABLES["option_sales"])))
+    offered = store(with_filing(sales).withColumnRenamed(ARRIVAL_COLUMN, "first_received_on"))
+    nearby = stored.where(in_months(months_of(offered))).select("fingerprint")
+    # Asked this way round, Spark can send a small batch to the table and leave the table in place.
+    repeated = nearby.join(offered, "fingerprint", "left_semi")
+    return offered.join(repeated, "fingerprint", "left_anti").select(*offered.columns)

@@ -1,5 +1,6 @@
 """The enriched sales, stored with one folder per UTC month of sale."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -7,9 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_margin.functions.calendar import utc_month
+from sales_margin.functions.fingerprints import FILING, with_filing
 from sales_margin.schemas import ENRICHED_SALE, ddl
 from sales_margin.sources import files
 
+log = logging.getLogger(__name__)
+
+_STORED = {**ENRICHED_SALE, **FILING}
+
 
 def months_of(sales: DataFrame) -> list[date | None]:
     """The months in which the sales fall; None stands for sales without a time."""
@@ -26,16 +32,19 @@ def in_months(months: list[date | None]) -> Column:
 
 @dataclass(frozen=True)
 class MonthlyTable:
-    """A partitioned Parquet folder that any tool can read. Sales without a time form a month."""
+    """A partitioned Parquet folder that any tool can read. Sales without a time form a month.
+
+    New months are first written in full beside the table, and only then swapped in. If a job stops
+    in between, whichever job next reads or writes the table finishes the swap from that copy.
+    """
 
     spark: SparkSession
     path: str
 
     def read(self) -> DataFrame:
-        """All rows, with their ``sale_month``."""
-        self._require_no_stranded_month()
-        reader = self.spark.read.schema(ddl({**ENRICHED_SALE, "sale_month": "date"}))
-        return reader.parquet(*([self.path] if files.exists(self.spark, self.path) else []))
+        """All rows, with their ``fingerprint`` and ``sale_month``."""
+        self._finish_swaps()
+        return self._rows_in(self.path)
 
     def read_months(self, months: list[date | None]) -> DataFrame:
         """The rows of some months. The other months' files are not opened."""
@@ -44,22 +53,38 @@ class MonthlyTable:
     def replace_months(self, sales: DataFrame) -> None:
         """Make the sales the whole content of their months. Other months' files stay untouched.
 
-        The new files are staged and only then swapped in, so the sales may come from this table.
+        The sales may come from this table.
         """
+        self._finish_swaps()
+        staged = files.OwnFolder(self.spark, self._swaps)
         # Rebalancing gives each month few, full files and spreads a large month over many tasks.
-        (
-            sales.select(*ENRICHED_SALE, utc_month("sold_at").alias("sale_month"))
-            .hint("rebalance", "sale_month")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("sale_month")
-            .parquet(self.path)
-        )
-
-    def _require_no_stranded_month(self) -> None:
-        """A job that dies in mid-swap has removed a month and not yet moved its successor in."""
-        present = files.list_names(self.spark, self.path)
-        for staging in (name for name in present if name.startswith(".spark-staging-")):
-            for name in files.list_names(self.spark, f"{self.path}/{staging}"):
-                if name.startswith("sale_month=") and name not in present:
-                    raise RuntimeError(f"a swap was cut off: move {staging}/{name} to {self.path}")
+        filed = with_filing(sales.select(*ENRICHED_SALE)).hint("rebalance", "sale_month")
+        filed.write.mode("append").partitionBy("sale_month").parquet(staged.path)
+        files.put_marker(self.spark, f"{staged.path}.begun")
+        self._swap_in(staged.path)
+        staged.remove()
+
+    @property
+    def _swaps(self) -> str:
+        return f"{self.path}/_swaps"
+
+    def _finish_swaps(self) -> None:
+        names = set(files.list_names(self.spark, self._swaps))
+        for name in sorted(names):
+            if f"{name}.begun" in names and f"{name}.done" not in names:
+                log.warning("Finishing a swap of months that was cut off in %s", self.path)
+                self._swap_in(f"{self._swaps}/{name}")
+
+    def _swap_in(self, staged: str) -> None:
+        rows = self._rows_in(staged)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("sale_month").parquet(self.path)
+        wanted = dict(rows.groupBy("sale_month").count().collect())
+        found = self._rows_in(self.path).where(in_months(list(wanted))).count()
+        if found != sum(wanted.values()):
+            raise RuntimeError(f"{self.path} has {found} of the {sum(wanted.values())} new rows")
+        files.put_marker(self.spark, f"{staged}.done")
+
+    def _rows_in(self, folder: str) -> DataFrame:
+        reader = self.spark.read.schema(ddl(_STORED))
+        return reader.parquet(*([folder] if files.exists(self.spark, folder) else []))

@@ -5,14 +5,13 @@ import random
 import statistics
 from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 
+from sales_margin.functions.fingerprints import FILING, with_filing
 from sales_margin.operators import ordered
 from sales_margin.operators.arrivals import unseen_sales
 from sales_margin.operators.baskets import Baskets
 from sales_margin.operators.components import connected_components
-from sales_margin.operators.gram import gram_matrix
 from sales_margin.operators.portions import cut_ascending
 from sales_margin.plans.option_mix import frequent_bundles, frequent_pairs
 from sales_margin.plans.price_audits import match_refunds
@@ -82,12 +81,6 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert tuples(found) == [(node, node // 100 * 100) for node in range(200)]
 
 
-def test_gram_matrix_sums_weighted_co_occurrence(spark):
-    rows = [([0, 2], 1.0), ([], 5.0), ([2], 0.5), ([0, 1, 2], 2.0)]
-    found = gram_matrix(spark.createDataFrame(rows, "places array<int>, weight double"), 4)
-    assert np.array_equal(found, [[3, 2, 3, 0], [2, 2, 2, 0], [3, 2, 3.5, 0], [0, 0, 0, 0]])
-
-
 def test_portions_ascend_and_hold_every_row_once(spark):
     values = [None, -(2**63), 0, 1, 1, 2**63 - 1]
     rows = spark.createDataFrame([(value,) for value in values], "value bigint")
@@ -96,13 +89,13 @@ def test_portions_ascend_and_hold_every_row_once(spark):
     assert all(portions)
 
 
-@pytest.mark.parametrize("broadcast_up_to", [0, 100])
-def test_unseen_sales_are_the_same_for_few_and_for_many_arrivals(spark, broadcast_up_to):
+def test_unseen_sales_are_told_by_the_stored_fingerprints_alone(spark):
     held = [sale(), sale(sold_at=None), sale(options_code=None, option_desc="A"), sale(vin="old")]
     # A null does not count in a hash, so the first of these hashes like a stored sale.
     new = [sale(options_code="A", option_desc=None), sale(sold_at=at(microseconds=1))]
     arrivals = sales_frame(spark, *held[:3], *new, *new, sale(vin=" V1"), sale(sales_price=0.0))
-    found = unseen_sales(arrivals, sales_frame(spark, *held), broadcast_up_to)
+    stored = with_filing(sales_frame(spark, *held)).select(*FILING)
+    found = unseen_sales(arrivals, stored).drop(*FILING)
     assert tuples(found) == tuples(sales_frame(spark, *new))
 
 
