@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 NamedQuery = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGES = ("jobs", "plans", "streaming", "models")
+# Inputs that several queries share, and that only look like queries.
+_BUILDING_BLOCKS = ("enriched_sales", "paid_sales")
 
 
 def named_queries() -> dict[str, NamedQuery]:
@@ -27,4 +29,5 @@ def named_queries() -> dict[str, NamedQuery]:
 def _is_named_query(value: object) -> bool:
     if not inspect.isfunction(value) or value.__name__.startswith("_"):
         return False
-    return list(inspect.signature(value).parameters)[:2] == ["spark", "data_dir"]
+    takes_folder = list(inspect.signature(value).parameters)[:2] == ["spark", "data_dir"]
+    return takes_folder and value.__name__ not in _BUILDING_BLOCKS

@@ -9,6 +9,7 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -19,15 +20,24 @@ from sales_margin.catalog import named_queries
 from sales_margin.jobs.cost_updates import CostLookup, reprice
 from sales_margin.jobs.etl import EtlRun
 from sales_margin.jobs.incremental import merge_batches, received_sales_table, refresh_months
-from sales_margin.jobs.landing import land
+from sales_margin.jobs.landing import land_files
 from sales_margin.jobs.loading import load_csv
+from sales_margin.jobs.mart import SalesMart
+from sales_margin.jobs.restatement import restate
 from sales_margin.jobs.salvage import quarantine
 from sales_margin.jobs.transform import run_transform
 from sales_margin.operators.costing import FALLBACK_RATIO, CostingRule
+from sales_margin.schemas import SALE, conform
 from sales_margin.session import build_session
 from sales_margin.sources.csv_files import write_csv
-from sales_margin.sources.inputs import is_parquet, read_changes, read_cost_sheet, read_sales
-from sales_margin.sources.manifest import read_manifest, read_sources
+from sales_margin.sources.inputs import (
+    is_parquet,
+    read_changes,
+    read_cost_sheet,
+    read_sales,
+    read_vehicle_lines,
+)
+from sales_margin.sources.manifest import manifest_entries, read_manifest, with_sources
 from sales_margin.sources.monthly_table import MonthlyTable
 from sales_margin.sources.tables import read_table, write_table
 from sales_margin.streaming.costs import LatestCostsJob
@@ -44,6 +54,8 @@ _CHANGES = "cost revisions, as CSV or as a path ending in .parquet"
 _MANIFEST = "CSV with file_id, delivery_id, dataset, source_name and destination_name"
 _DATA = "the folder that holds the input tables as <name>.parquet"
 _MONTHLY = "the folder of the enriched sales, stored by month"
+_MULTI_LINE = "read line breaks in quoted CSV values, which are otherwise refused"
+_STRICT = "fail on short CSV records, which are otherwise padded with nulls"
 _SALES_STREAMS = {
     "sales": EnrichedSalesJob,
     "daily-margin": DailyMarginJob,
@@ -76,21 +88,15 @@ def _transform(spark: SparkSession, options: Namespace) -> int:
         keep_nonpositive=options.keep_nonpositive,
         all_matches=options.all_matches,
     )
-    outcome = run_transform(
-        spark,
-        options.sales,
-        options.costs,
-        options.output,
-        rule,
-        multi_line=options.multi_line,
-        strict=options.strict,
-    )
+    inputs = options.sales, options.costs
+    outcome = run_transform(spark, *inputs, options.output, rule, **_csv_options(options))
     return DONE if outcome.written else INCOMPLETE
 
 
 def _land(spark: SparkSession, options: Namespace) -> int:
     """Copy the files of a manifest to the landing area."""
-    return _status_of(land(*_deliveries(spark, options), options.landing), "landed")
+    entries = manifest_entries(read_manifest(spark, options.manifest))
+    return _status_of(land_files(spark, entries, options.landing, options.multi_line), "landed")
 
 
 def _load(spark: SparkSession, options: Namespace) -> int:
@@ -101,15 +107,25 @@ def _load(spark: SparkSession, options: Namespace) -> int:
 
 def _etl(spark: SparkSession, options: Namespace) -> int:
     """Land, transform and load the deliveries of a manifest, or resume doing so."""
-    files, lines = _deliveries(spark, options)
-    etl = EtlRun(files, lines, options.root, options.table, options.run_id, options.location)
+    etl = EtlRun(
+        manifest=read_manifest(spark, options.manifest),
+        lines=None,
+        root=options.root,
+        table=options.table,
+        run_id=options.run_id,
+        table_location=options.location,
+        keep_extra_columns=options.keep_extra_columns,
+        multi_line=options.multi_line,
+    )
     etl.run()
     return _status_of(etl.report("transform"), "written")
 
 
 def _salvage(spark: SparkSession, options: Namespace) -> int:
     """Split damaged deliveries into typed records and a quarantine."""
-    outcome = quarantine(*_deliveries(spark, options), options.output)
+    entries = manifest_entries(read_manifest(spark, options.manifest))
+    sort_out = partial(quarantine, output=options.output)
+    outcome = with_sources(spark, entries, sort_out, options.multi_line)
     log.info("Accepted %d lines and rejected %d", outcome.accepted_count, outcome.rejected_count)
     return INCOMPLETE if outcome.rejected_count else DONE
 
@@ -117,14 +133,14 @@ def _salvage(spark: SparkSession, options: Namespace) -> int:
 def _merge_sales(spark: SparkSession, options: Namespace) -> int:
     """Add a batch of received sales to the enriched table, skipping those that it holds."""
     table = received_sales_table(spark, options.table)
-    batch, cost_sheet = read_sales(spark, options.sales), read_cost_sheet(spark, options.costs)
+    batch, cost_sheet = _sales(spark, options), _cost_sheet(spark, options)
     merge_batches(table, [batch], cost_sheet, first_id=options.batch_id)
     return DONE
 
 
 def _refresh_months(spark: SparkSession, options: Namespace) -> int:
     """Add new sales to the table stored by month, rewriting only the months that gain rows."""
-    arrivals, cost_sheet = read_sales(spark, options.sales), read_cost_sheet(spark, options.costs)
+    arrivals, cost_sheet = _sales(spark, options), _cost_sheet(spark, options)
     refresh_months(MonthlyTable(spark, options.table), arrivals, cost_sheet)
     return DONE
 
@@ -132,15 +148,31 @@ def _refresh_months(spark: SparkSession, options: Namespace) -> int:
 def _merge_costs(spark: SparkSession, options: Namespace) -> int:
     """Merge a batch of revisions into the stored cost lookup, which starts from the sheet."""
     lookup = CostLookup(spark, options.table)
-    lookup.start_from(read_cost_sheet(spark, options.costs))
-    lookup.merge(options.batch_id, read_changes(spark, options.changes))
+    lookup.start_from(_cost_sheet(spark, options))
+    lookup.merge(options.batch_id, _changes(spark, options))
     return DONE
 
 
 def _reprice(spark: SparkSession, options: Namespace) -> int:
     """Recost the table stored by month at the latest revisions, and list what changed."""
     table = MonthlyTable(spark, options.table)
-    _deliver(reprice(table, read_changes(spark, options.changes)), options.output)
+    _deliver(reprice(table, _changes(spark, options)), options.output)
+    return DONE
+
+
+def _restate(spark: SparkSession, options: Namespace) -> int:
+    """Write the sales at repaired costs, and set refunded and suspect ones aside."""
+    sales = conform(_sales(spark, options), SALE)
+    restate(sales, _cost_sheet(spark, options), options.output)
+    return DONE
+
+
+def _load_mart(spark: SparkSession, options: Namespace) -> int:
+    """Add a batch of received sales to the fact table and its dimensions."""
+    lines = read_vehicle_lines(spark, options.lines, **_csv_options(options))
+    mart = SalesMart(spark, options.root)
+    added = mart.load(options.batch_id, _sales(spark, options), _cost_sheet(spark, options), lines)
+    log.info("Added %d facts to %s", added, options.root)
     return DONE
 
 
@@ -175,6 +207,10 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         for option, meaning in required.items():
             subparser.add_argument(f"--{option.replace('_', '-')}", required=True, help=meaning)
+        if required.keys() & {"sales", "changes", "manifest"}:
+            subparser.add_argument("--multi-line", action="store_true", help=_MULTI_LINE)
+        if required.keys() & {"sales", "changes"}:
+            subparser.add_argument("--strict", action="store_true", help=_STRICT)
         return subparser
 
     transform = command("transform", _transform, sales=_SALES, costs=_COSTS)
@@ -189,8 +225,6 @@ def _parser() -> argparse.ArgumentParser:
         "--average-fallback": "try the option's mean cost before that share",
         "--keep-nonpositive": "keep free options and refunds, at a cost of 0",
         "--all-matches": "one row per matching line of the sheet, not only for the first",
-        "--multi-line": "allow line breaks in quoted CSV values",
-        "--strict": "fail on CSV lines with too few or too many fields",
     }.items():
         transform.add_argument(flag, action="store_true", help=meaning)
 
@@ -205,6 +239,9 @@ def _parser() -> argparse.ArgumentParser:
         table="the table's name",
         run_id="a name for the run; give the same again to resume it",
     )
+    etl.add_argument(
+        "--keep-extra-columns", action="store_true", help="load undeclared sales columns as text"
+    )
     for subparser in (load, etl):
         subparser.add_argument("--location", help="where a new table keeps its files")
     command("salvage", _salvage, manifest=_MANIFEST, output="the folder for the three tables")
@@ -212,11 +249,20 @@ def _parser() -> argparse.ArgumentParser:
     stored = "the folder of the stored table"
     merge_sales = command("merge-sales", _merge_sales, sales=_SALES, costs=_COSTS, table=stored)
     merge_costs = command("merge-costs", _merge_costs, changes=_CHANGES, costs=_COSTS, table=stored)
-    for subparser in (merge_sales, merge_costs):
+    load_mart = command(
+        "load-mart",
+        _load_mart,
+        sales=_SALES,
+        costs=_COSTS,
+        lines="the list of vehicle lines, as CSV or as a path ending in .parquet",
+        root="the folder of the fact and dimension tables",
+    )
+    for subparser in (merge_sales, merge_costs, load_mart):
         subparser.add_argument(
             "--batch-id", type=int, required=True, help="from 1 up; a finished one is passed over"
         )
     command("refresh-months", _refresh_months, sales=_SALES, costs=_COSTS, table=_MONTHLY)
+    command("restate", _restate, sales=_SALES, costs=_COSTS, output="the folder for the two tables")
     repricing = command("reprice", _reprice, changes=_CHANGES, table=_MONTHLY)
 
     stream = command("stream", _stream, inbox="where files arrive", root="for progress and tables")
@@ -234,8 +280,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _deliveries(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame]:
-    return read_sources(spark, read_manifest(spark, options.manifest))
+def _csv_options(options: Namespace) -> dict[str, bool]:
+    return {"multi_line": options.multi_line, "strict": options.strict}
+
+
+def _sales(spark: SparkSession, options: Namespace) -> DataFrame:
+    return read_sales(spark, options.sales, **_csv_options(options))
+
+
+def _cost_sheet(spark: SparkSession, options: Namespace) -> DataFrame:
+    return read_cost_sheet(spark, options.costs, **_csv_options(options))
+
+
+def _changes(spark: SparkSession, options: Namespace) -> DataFrame:
+    return read_changes(spark, options.changes, **_csv_options(options))
 
 
 def _status_of(report: DataFrame, success: str) -> int:

@@ -41,6 +41,12 @@ def read_changes(spark: SparkSession, path: str, **csv_options: bool) -> DataFra
     return require_columns(_read(spark, path, columns, **csv_options), columns, path)
 
 
+def read_vehicle_lines(spark: SparkSession, path: str, **csv_options: bool) -> DataFrame:
+    """The list of models with their brand, platform and trade name."""
+    columns = TABLES["vehicle_lines"]
+    return require_columns(_read(spark, path, columns, **csv_options), columns, path)
+
+
 def _read(
     spark: SparkSession,
     path: str,

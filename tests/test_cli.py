@@ -8,6 +8,7 @@ from sales_margin.catalog import named_queries
 from sales_margin.cli import DONE, FAILED, INCOMPLETE, main
 from sales_margin.jobs.cost_updates import CostLookup
 from sales_margin.jobs.incremental import received_sales_table
+from sales_margin.jobs.mart import SalesMart
 from sales_margin.sources.scratch import unique_name
 from tests.helpers import at, change, frame, published, tuples, write_text
 
@@ -58,6 +59,7 @@ def test_a_missing_mapping_is_reported_by_landing_but_does_not_hold_up_the_chain
 
 def test_stored_tables_are_kept_up_to_date(spark, run, tmp_path):
     sales, costs, changes = (f"--{name} ~/{name}.csv" for name in ("sales", "costs", "changes"))
+    sales, changes = f"{sales} --multi-line", f"{changes} --multi-line --strict"
     assert run(f"merge-sales {sales} {costs} --table ~/merged --batch-id 1") == DONE
     assert received_sales_table(spark, f"{tmp_path}/merged").read().count() == 2
     assert run(f"merge-costs {changes} {costs} --table ~/lookup --batch-id 1") == DONE
@@ -67,6 +69,16 @@ def test_stored_tables_are_kept_up_to_date(spark, run, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/moved.parquet"), "new_profit") == [(65,)]
 
 
+def test_sales_are_restated_and_loaded_into_a_mart(spark, run, tmp_path):
+    inputs = "--sales ~/sales.csv --costs ~/costs.csv"
+    assert run(f"restate {inputs} --output ~/restated") == DONE
+    kept = spark.read.parquet(f"{tmp_path}/restated/kept")
+    assert tuples(kept, "vin", "cost_source") == [("v1", "sheet"), ("v2", "fallback")]
+    write_text(tmp_path / "lines.csv", "nameplate_code,brand,platform,nameplate_display", "K412,B")
+    assert run(f"load-mart {inputs} --lines ~/lines.csv --root ~/mart --batch-id 1") == DONE
+    assert tuples(SalesMart(spark, f"{tmp_path}/mart").read(), "brand") == [("B",), ("B",)]
+
+
 def test_a_stream_catches_up_and_ends(spark, run, tmp_path):
     frame(spark, "cost_changes", [change(1, at(), 5.0)]).write.parquet(f"{tmp_path}/inbox")
     assert run("stream costs --inbox ~/inbox --root ~/stream --output ~/out") == DONE

@@ -23,6 +23,8 @@ UNSTATED = [
     "match_equivalent_options",
     "recommend_options",
     "segment_vehicles",
+    # Its keys are free, so its own tests hold the other columns to a statement.
+    "sales_mart_load",
 ]
 
 

@@ -1,15 +1,27 @@
 """Jobs that keep stored tables up to date: what they write, and what they leave alone."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from sales_margin.jobs.cost_updates import CostLookup, reprice
 from sales_margin.jobs.incremental import merge_batches, received_sales_table, refresh_months
+from sales_margin.jobs.mart import DIMENSIONS, SalesMart, sales_mart_load
 from sales_margin.sources.monthly_table import MonthlyTable
-from tests.helpers import at, change, file_versions, frame, sale, sales_frame, sheet_frame, tuples
+from tests.helpers import (
+    assert_same_table,
+    at,
+    change,
+    file_versions,
+    frame,
+    sale,
+    sales_frame,
+    sheet_frame,
+    spoil,
+    stated,
+    tuples,
+)
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -69,15 +81,52 @@ def test_a_refresh_rewrites_only_the_months_that_gain_rows(spark, monthly, sheet
     assert file_versions(monthly.path) == everything
 
 
-def test_a_month_stranded_in_mid_swap_is_not_taken_for_empty(spark, monthly, sheet):
-    month = Path(monthly.path, f"sale_month={JANUARY}")
-    staged = month.parent / ".spark-staging-1" / month.name
-    staged.parent.mkdir()
-    month.rename(staged)
-    with pytest.raises(RuntimeError, match="cut off"):
+def test_a_swap_that_was_cut_off_is_finished_by_the_next_job(spark, monthly, sheet, monkeypatch):
+    def cut_off(table, staged):
+        spoil(file_versions(f"{table.path}/sale_month={JANUARY}"))
+        raise OSError("the machine went away")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(MonthlyTable, "_swap_in", cut_off)
         refresh_months(monthly, sales_frame(spark, sale(vin="v2")), sheet)
-    staged.rename(month)
-    assert monthly.read().count() == 3
+    assert refresh_months(monthly, sales_frame(spark, sale(vin="v2")), sheet) == []
+    assert tuples(monthly.read_months([JANUARY]), "vin") == [("v1",), ("v2",)]
+    assert spark.read.parquet(monthly.path).count() == 4
+
+
+def test_a_merge_opens_only_the_months_of_its_arrivals(spark, folder, sheet):
+    table = received_sales_table(spark, folder)
+    held = [sale(sold_at=at(day)) for day in (0, 40, 70)]
+    merge_batches(table, [sales_frame(spark, *held)], sheet)
+    spoil(file_versions(f"{folder}/batch_id=0/sale_month={FEBRUARY}"))
+    arrivals = sales_frame(spark, held[0], held[2], sale(sold_at=at(71)))
+    assert merge_batches(table, [arrivals], sheet, first_id=1) == [1]
+
+
+def test_the_mart_keeps_its_keys_and_stores_each_sale_once(spark, folder, sheet):
+    mart, lines = SalesMart(spark, folder), frame(spark, "vehicle_lines", [])
+    first = [sale(vin="v5"), sale(vin=" ", options_code=None, model_text=None)]
+    assert mart.load(0, sales_frame(spark, *first), sheet, lines) == 2
+    before = tuples(mart.read())
+    second = sales_frame(spark, *first, sale(vin="v0", options_code=None))
+    assert [mart.load(1, second, sheet, lines) for _ in range(2)] == [1, 0]
+    assert set(before) < set(tuples(mart.read()))
+    assert [mart.dimension(name).read().count() for name in DIMENSIONS] == [3, 2, 2]
+
+    mart.dimension("option").append(9, mart.dimension("option").read())
+    with pytest.raises(RuntimeError, match="one row in each dimension"):
+        mart.load(2, sales_frame(spark, sale(vin="v9")), sheet, lines)
+    assert mart.facts.read().count() == 3
+
+
+def test_the_mart_holds_the_enriched_sales_with_one_key_per_member(spark, awkward_dir):
+    found = sales_mart_load(spark, awkward_dir).toArrow()
+    keys = [f"{name}_key" for name in DIMENSIONS]
+    expected = stated("enrich_vehicle_line", awkward_dir).drop_columns("mapped")
+    assert_same_table(found.drop_columns(keys), expected)
+    for key, member in zip(keys, DIMENSIONS.values()):
+        numbers, members = zip(*set(tuples(found, key, member)))
+        assert None not in numbers and len(set(numbers)) == len(set(members)) == len(numbers)
 
 
 def test_repricing_updates_the_changed_rows_once(spark, monthly):
