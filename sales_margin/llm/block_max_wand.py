@@ -15,7 +15,7 @@ from sales_margin.llm.arrays import bounds_of, owners, portions, ranges
 
 BLOCK = 4
 
-# The block maxima of this many of the commonest terms lie in a dense matrix, as they are everywhere.
+# So many of the commonest terms are in nearly every block, and have their maxima in a dense matrix.
 _DENSE_TERMS = 128
 _CELLS_PER_STEP = 1 << 19
 _ROUNDING = 1e-4
@@ -40,7 +40,8 @@ class BlockMaxIndex:
         # Where a cursor that is sent to a place comes to rest; BLOCK is the end of its run.
         self._seek = np.full((len(keys), BLOCK + 1), BLOCK, np.int8)
         for place in reversed(range(BLOCK)):
-            self._seek[:, place] = np.where(self._weights[:, place], place, self._seek[:, place + 1])
+            is_posted = self._weights[:, place] > 0
+            self._seek[:, place] = np.where(is_posted, place, self._seek[:, place + 1])
         dense = term < _DENSE_TERMS
         self._dense_maxima = np.zeros((_DENSE_TERMS, self._blocks), np.float32)
         self._dense_maxima[term[dense], self._run_block[dense]] = self._maxima[dense]

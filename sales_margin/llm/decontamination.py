@@ -114,7 +114,7 @@ def find_leaks(
 
 
 def with_contamination(documents: DataFrame, leaks: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``contaminated``, the sorted ``item_ids`` leaked and their largest ``overlap``, else 0."""
+    """Add ``contaminated``, the sorted ``item_ids`` leaked and their best ``overlap``, else 0."""
     by_document = store(
         leaks.groupBy("doc_id", "text_hash").agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -144,7 +144,7 @@ def _item_words(items: DataFrame, question: str, answer: str | None) -> DataFram
         items.select(
             F.col("item_id").cast("bigint"),
             hashes(text_of(question)).alias("question"),
-            (hashes(text_of(answer)) if answer else F.array().cast("array<bigint>")).alias("answer"),
+            hashes(text_of(answer) if answer else F.lit("")).alias("answer"),
         )
         .distinct()
         .withColumn("item", F.xxhash64("item_id", F.size("question"), "question", "answer"))
@@ -203,10 +203,11 @@ def _load_shard(worded: DataFrame, postings: DataFrame) -> _Shard:
     listed = listed.sort_by([("length", "ascending"), ("segment", "ascending")])
     item, segment, _, term, weight = (each.to_numpy() for each in listed.columns)
     starts = run_starts(segment)
+    questions, answers = items["question"].to_numpy(), items["answer"].to_numpy()
     return _Shard(
         BlockMaxIndex(term, owners(np.diff(starts, append=len(segment))), weight),
         np.searchsorted(items["item"].to_numpy(), item[starts]),
-        list(zip(items["item_id"].to_pylist(), *(items[n].to_numpy() for n in ("question", "answer")))),
+        list(zip(items["item_id"].to_pylist(), questions, answers)),
     )
 
 
@@ -288,7 +289,7 @@ def _surroundings(passages: list[int], reach: int, words: int) -> np.ndarray:
 def _shared(part: np.ndarray, words: np.ndarray, run_words: int) -> tuple[int, set[int]]:
     """How many words of a question or answer lie in shared runs, and their places in ``words``."""
     length = min(run_words, len(part))
-    own, other = (list(zip(*(each[n:] for n in range(length)))) for each in (part.tolist(), words.tolist()))
+    own, other = (list(zip(*(each[n:].tolist() for n in range(length)))) for each in (part, words))
     common = set(own).intersection(other)
 
     def covered(runs: list[tuple]) -> set[int]:

@@ -24,7 +24,7 @@ _PATTERNS = [
     for kind, pattern in (
         ("secret", r"PRIVATE KEY-----\s+([A-Za-z0-9+/=\s]{16,}+)-----END"),
         ("secret", rf"""{_SECRET_NAME}["']?[ \t]*[=:][ \t]*["']([^"'\r\n]{{4,}}+)["']"""),
-        ("secret", rf"""{_SECRET_NAME}[ \t]*(?:=|:(?=[ \t]*\S{{0,64}}[0-9]))[ \t]*([^\s"',;&]{{6,}})(?<!\.)"""),
+        ("secret", rf"""{_SECRET_NAME}[ \t]*{_ASSIGNS}[ \t]*([^\s"',;&]{{6,}})(?<!\.)"""),
         ("secret", r"://[^\s/:@]{1,64}:([^\s/@]{1,128})@"),
         ("secret", r"\bBearer ([\w.~+/-]{20,})(?<!\.)"),
         ("secret", r"\b(A[KS]IA[A-Z0-9]{16})\b"),
@@ -41,7 +41,8 @@ _PATTERNS = [
     )
 ]
 _FULL_NAME = regex.compile(
-    rf"\b(?:(?<title>{_TITLE})\.? (?!(?:{_TITLE})\b)(?<word>{_NAME_WORD})(?: (?<word>{_NAME_WORD}))?"
+    rf"\b(?:(?<title>{_TITLE})\.? (?!(?:{_TITLE})\b)"
+    rf"(?<word>{_NAME_WORD})(?: (?<word>{_NAME_WORD}))?"
     rf"|(?:(?<word>{_GIVEN}) ){{1,3}}(?:\p{{Lu}}\. )?(?<word>{_NAME_WORD}))"
 )
 _CAPITALIZED = regex.compile(r"\b\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]++)?")

@@ -48,20 +48,23 @@ def hamming_links(
         raise ValueError(f"max_distance must be from 0 to 31, not {max_distance}")
     agreeing = agreeing_blocks or _enough_blocks(fingerprints.count(), max_distance)
     value = F.col("fingerprint")
-    buckets = (F.xxhash64(F.lit(mask), value.bitwiseAND(mask)) for mask in _masks(max_distance, agreeing))
+    masks = _masks(max_distance, agreeing)
+    buckets = (F.xxhash64(F.lit(mask), value.bitwiseAND(mask)) for mask in masks)
     bucketed = fingerprints.select(value, F.explode(F.array(*buckets)).alias("bucket"))
     crowded = store(
         bucketed.groupBy("bucket")
         .agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
         .where(F.col("tiles") > 2)
     )
+    # An ordinary bucket counts as two tiles, which makes it a single cell.
     tiles = F.coalesce("tiles", F.lit(2))
     own = F.pmod(F.xxhash64(value), tiles)
     other = F.pmod(own + F.col("ahead"), tiles)
+    cell = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
     cells = (
         bucketed.join(crowded, "bucket", "left")
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), tiles - 1)))
-        .select(F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("cell"), value)
+        .select(cell.alias("cell"), value)
         .repartition(shuffle_partitions(fingerprints.sparkSession), "cell")
         .sortWithinPartitions("cell")
     )

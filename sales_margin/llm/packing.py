@@ -90,7 +90,7 @@ class Pool:
         self.tokens += piece.length
 
     def next_window(self) -> list[Piece]:
-        """Take out the fullest window. A gap over the allowed slack is closed by cutting a piece."""
+        """Take out the fullest window. Too wide a gap is closed by cutting a piece."""
         window = [self._take(self._lengths[-1])]
         room = self._capacity - window[0].length
         fitting = (self._lengths[n] for n in reversed(range(bisect_right(self._lengths, room))))

@@ -6,9 +6,10 @@ FEMALE, MALE, SURNAME = "female_name", "male_name", "surname"
 _LISTS = (
     (
         FEMALE,
-        "Alice Amanda Anna Barbara Camille Carmen Catherine Claire Elena Elizabeth Emily Emma Fatima"
-        " Greta Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucia Margaret"
-        " Maria Marie Mary Monika Nathalie Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan",
+        "Alice Amanda Anna Barbara Camille Carmen Catherine Claire Elena Elizabeth Emily Emma"
+        " Fatima Greta Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucia"
+        " Margaret Maria Marie Mary Monika Nathalie Olivia Patricia Priya Sabine Sarah Sofia Sophie"
+        " Susan",
     ),
     (
         MALE,
@@ -35,4 +36,6 @@ TITLES = {
 }
 
 # Endings that show the gender of a surname's bearer, longest first.
-GENDERED_ENDINGS = "dóttir ская ский ова ева ина ová ova eva ska ski son ов ев ин ov ev ος ου ης".split()
+GENDERED_ENDINGS = (
+    "dóttir ская ский ова ева ина ová ova eva ska ski son ов ев ин ov ev ος ου ης".split()
+)

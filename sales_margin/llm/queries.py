@@ -23,8 +23,8 @@ from sales_margin.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from sales_margin.llm.warc_files import read_archives, write_archives
 from sales_margin.llm.warc_pages import archived_pages, page_chunks
 from sales_margin.llm.word_unigrams import fit_unigrams, unigram_scores
-from sales_margin.sources.scratch import shared_folder, store
 from sales_margin.sources.files import make_temporary_folder
+from sales_margin.sources.scratch import shared_folder, store
 from sales_margin.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
@@ -128,7 +128,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is of good quality, learned from two thirds of labels."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    described = _with_held_out(store(with_statistics(documents).select("doc_id", "statistics")), 3, 1)
+    statistics = store(with_statistics(documents).select("doc_id", "statistics"))
+    described = _with_held_out(statistics, 3, 1)
     labels = read_corpus_table(spark, data_dir, "labels")
     model = fit_quality_model(described.where(~F.col("held_out")), labels)
     return with_quality(described, model).drop("statistics")
@@ -143,8 +144,5 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_held_out(documents: DataFrame, folds: int, fold: int) -> DataFrame:
     """Hold out the documents in one fold by their id. Those without an id are in none."""
-    return documents.withColumn("held_out", _fold(folds).eqNullSafe(fold))
-
-
-def _fold(folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+    own_fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+    return documents.withColumn("held_out", own_fold.eqNullSafe(fold))

@@ -52,7 +52,9 @@ def near_duplicate_groups(
     rows = _fingerprinted(documents, shingle_words, text)
     prints, groups = _grouped(rows, max_distance)
     named = join_salted(prints.drop("first"), groups.drop("first"), "root", "fingerprint")
-    lookup = store(named.select("fingerprint", "component_id", "group_size", F.col("rows").alias("copies")))
+    lookup = store(
+        named.select("fingerprint", "component_id", "group_size", F.col("rows").alias("copies"))
+    )
     return join_salted(rows, lookup, "fingerprint", "doc_id").select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),

@@ -129,7 +129,9 @@ def _alike(character: str) -> str:
     first = ord(character) & ~0x7F
     sort = unicodedata.category(character)
     block = map(chr, range(first, first + 0x80))
-    return "".join(each for each in block if (_script(each), unicodedata.category(each)) == (script, sort))
+    return "".join(
+        each for each in block if (_script(each), unicodedata.category(each)) == (script, sort)
+    )
 
 
 def _script(character: str) -> str:

@@ -1,7 +1,7 @@
 """Judging URLs by a list of rules and, where no rule fits, by two character language models.
 
 One model is learned from accepted URLs and one from rejected ones. The difference of their
-log-likelihoods per character, calibrated to a probability, carries the rules over to unlisted hosts.
+log-likelihoods per character, calibrated to a probability, carries the rules over to other hosts.
 """
 
 import string

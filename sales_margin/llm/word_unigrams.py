@@ -47,7 +47,8 @@ def fit_unigrams(documents: DataFrame, text: str = "text") -> UnigramModel:
 
     def count(batches: Batches) -> Batches:
         for batch in smaller_batches(batches, _TEXT_BYTES):
-            yield pa.record_batch(_words(batch["text"])[0].value_counts().flatten(), ["word", "count"])
+            words, _ = _words(batch["text"])
+            yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
 
     texts = documents.select(text_of(text).alias("text"))
     counted = map_batches(texts, count, "word string, count bigint")

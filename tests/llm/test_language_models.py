@@ -54,7 +54,9 @@ def test_the_chances_of_all_bytes_add_up_to_one_after_any_context(model):
 def test_a_score_is_the_sum_over_all_bytes_whatever_was_scored_before(model):
     texts = pa.array([corpora.prose(300, f"new {n}") for n in range(5)] + [""])
     grams, bounds = model.contexts.grams(texts)
-    expected = [-math.log10(2) * model.code_lengths(own).sum() for own in np.split(grams, bounds[1:-1])]
+    expected = [
+        -math.log10(2) * model.code_lengths(own).sum() for own in np.split(grams, bounds[1:-1])
+    ]
     first, again = (model.score(texts).field("score").to_pylist() for _ in range(2))
     assert first == again == pytest.approx(expected)
 
@@ -85,7 +87,8 @@ def test_unigram_scores_are_exact_however_few_words_are_broadcast(spark, common_
     training, scored = TRAINING[10:-1], TRAINING[:5] + corpora.ODD_ROWS
     rows = corpora.with_clashing_columns(corpora.documents(spark, scored))
     model = fit_unigrams(corpora.documents(spark, training))
-    found = unigram_scores(rows.withColumn("copy", rows.text), model, "text", common_words).toArrow()
+    rows = rows.withColumn("copy", rows.text)
+    found = unigram_scores(rows, model, common_words=common_words).toArrow()
     corpora.assert_clashing_columns_survive(found)
     results = tuples(found, "copy", "n_tokens", "n_known", "train_tokens", "base_score")
     expected = unigram_results([text for _, text in training], [row[0] for row in results])
@@ -106,6 +109,6 @@ def test_the_sample_documents_are_scored_by_models_of_the_others(spark, sample_d
     results = unigram_results(training, [text for _, text in rows])
     found = tuples(language_model_scores(spark, sample_dir))
     assert [row[:6] for row in found] == [
-        (doc_id, corpora.in_fold(doc_id, 7, 2), *result) for (doc_id, _), result in zip(rows, results)
+        (n, corpora.in_fold(n, 7, 2), *result) for (n, _), result in zip(rows, results)
     ]
     assert np.median([row[-1] for row in found if row[1]]) < 2.5

@@ -41,7 +41,9 @@ def write_folder(folder, texts, labels, items):
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     labels = {doc_id: int(doc_id in CLEAN) for doc_id in CLEAN | JUNK if doc_id % 4 != 2}
-    return write_folder(tmp_path_factory.mktemp("corpus"), CLEAN | JUNK | PLANTED, labels, {1: ITEM})
+    return write_folder(
+        tmp_path_factory.mktemp("corpus"), CLEAN | JUNK | PLANTED, labels, {1: ITEM}
+    )
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, monkeypatch):
@@ -77,7 +79,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, monkeypatc
 def test_a_stage_gives_odd_rows_and_columns_back_unchanged_or_not_at_all(spark, data_dir, name):
     added = ("score", "predicted", "statistics", "contaminated", "overlap", "entities")
     rows = corpora.with_clashing_columns(corpora.documents(spark, corpora.ODD_ROWS))
-    rows = rows.withColumns({"n_chars": F.lit(None).cast("int"), **dict.fromkeys(added, F.lit("x"))})
+    rows = rows.withColumns(
+        {"n_chars": F.lit(None).cast("int"), **dict.fromkeys(added, F.lit("x"))}
+    )
     kept = dict(corpus_pipeline.STAGES)[name](spark, rows, data_dir)
     assert kept.dtypes == rows.dtypes
     found, given = tuples(kept), tuples(rows)

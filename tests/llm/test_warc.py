@@ -55,9 +55,9 @@ def manifest(spark, tmp_path_factory):
 
 def test_every_page_is_found_again_and_repeated_payloads_revisit_the_smallest_id(manifest):
     found = archived_pages(read_archives(manifest, chunk_bytes=50_000)).toArrow()
-    revisited = {7: 3, None: 3, 5: 4}
+    revisited, kinds = {7: 3, None: 3, 5: 4}, ("response", "revisit")
     expected = [
-        (page, len(body), digest(body), ("response", "revisit")[page in revisited], revisited.get(page))
+        (page, len(body), digest(body), kinds[page in revisited], revisited.get(page))
         for page, _, html in sorted(PAGES, key=lambda page: page[0] or 0)
         for body in [(html or "").encode()]
     ]
