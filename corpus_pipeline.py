@@ -17,7 +17,7 @@ from sales_margin.sources.scratch import store
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from the labelled documents; without any, all stay."""
+    """Drop what a classifier of the labelled documents rejects. If none is labelled, all stay."""
     described = with_statistics(_beside_row(docs))
     model = fit_quality_model(described, read_corpus_table(spark, sf_dir, "labels"))
     return with_quality(described, model).where(F.col("predicted") == 1).select("row.*")
@@ -61,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, with a Parquet table in the shared folder after each."""
+    """Apply the stages to the folder's documents, storing each result in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
