@@ -14,6 +14,8 @@ KEY_PREFIX = r"AKIA|ASIA|AIza|gh[opsur]_|github_pat_|xox[abprs]-|[sr]k_(?:live|t
 GROUPED_KINDS = ("phone", "card", "ssn", "iban")
 
 _SECRET_NAME = r"(?i:pass(?:word|wd|phrase)|pwd|secret|token|(?:api|access|secret|private)[_-]?key)"
+# A colon also occurs in prose, so it counts only before a value with a digit.
+_ASSIGNS = r"(?:=|:(?=[ \t]*\S{0,64}[0-9]))"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _NAME_WORD = r"\p{Lu}[\p{L}\p{M}]{0,30}(?:['’-]\p{Lu}[\p{L}\p{M}]{0,30})?(?<=[\p{Ll}\p{M}])\b"
 _GIVEN, _TITLE = "|".join(GIVEN_NAMES), "|".join(TITLES)
