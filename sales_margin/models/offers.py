@@ -67,6 +67,7 @@ def make_offers(orders: DataFrame, count: int = 5) -> DataFrame:
         {"offer": "place"},
         "inner",
     )
+    origins = placed.unionByName(vehicles.select("vin", start))
     candidates = (
         join_lookup(origins, store(links), ["place"], "inner")
         .groupBy("vin", offer)

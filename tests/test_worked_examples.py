@@ -244,9 +244,7 @@ example(
         *(sold("v1", "A", "K412", price, sold_at=at(price)) for price in (10, 30, -30)),
         *(sold(vin, "A", "K412", 20, sold_at=None) for vin in ("v1", "v2", "v3", "V3")),
         sold("v2", "A", "N268", 20, sold_at=None),
-        *(
-            sold(vin, code, "K412", price) for vin, code in (("", "A"), ("v4", None)) for price in (1, 2)
-        ),
+        *(sold(*key, "K412", price) for key in (("", "A"), ("v4", None)) for price in (1, 2)),
     ],
     expected=[("v1", "A", 3, 10, 30, 30, at(10), at(30)), ("v2", "A", 2, 20, 20, 20, None, None)],
 )
@@ -330,7 +328,8 @@ example(
         (*facts("v1", "A", "K412", 100, at(1)), "refunded", "median", 40, -300, 0),
         (*facts("v1", "A", "K412", 100, at(2)), "kept", "median", 40, -300, 60),
         *(
-            (*facts("v2", "B", "K412", n), "kept", "near", 4, 0.55 * n, n - 4) for n in range(10, 14)
+            (*facts("v2", "B", "K412", n), "kept", "near", 4, 0.55 * n, n - 4)
+            for n in range(10, 14)
         ),
         (*facts("v2", "B", "K412", 1000), "held", "near", 4, 550, 0),
     ],
