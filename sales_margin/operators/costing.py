@@ -57,11 +57,11 @@ def first_costs(cost_sheet: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def average_costs(cost_rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def average_costs(cost_rows: DataFrame) -> DataFrame:
     """The mean ``material_cost`` of each named option; null if none of its rows has a cost."""
     return (
         cost_rows.where(F.col("options_code").isNotNull())
-        .groupBy(*within, "options_code")
+        .groupBy("options_code")
         .agg(F.avg(nan_to_null("material_cost")).alias("material_cost"))
     )
 
@@ -85,7 +85,9 @@ def with_average_cost(
     within: Sequence[str] = (),
 ) -> DataFrame:
     """Add the mean cost of the sale's option over ``cost_rows``, else null."""
-    averages = average_costs(cost_rows, within).withColumnRenamed("material_cost", name)
+    # A filter would be pushed below ``first_costs``, whose shuffle could then not be shared.
+    cost = F.when(F.col("options_code").isNotNull(), nan_to_null("material_cost"))
+    averages = cost_rows.groupBy(*within, "options_code").agg(F.avg(cost).alias(name))
     return join_lookup(sales, averages, [*within, "options_code"])
 
 
