@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sales_margin.functions.columns import column
 from sales_margin.llm.arrays import owners, scrambled, struct_array
 from sales_margin.llm.characters import MARK, Characters
-from sales_margin.llm.tasks import count_keys, text_of, text_udf, with_fields
+from sales_margin.llm.tasks import count_keys, for_filtering, text_of, text_udf, with_fields
 from sales_margin.sources.scratch import store
 
 UNDETERMINED = "und"
@@ -122,7 +122,7 @@ def with_language(documents: DataFrame, filters: LanguageFilters, text: str = "t
     shared = documents.sparkSession.sparkContext.broadcast(filters)
     fields = "lang_pred string, score double, coverage double"
     identify = text_udf(lambda texts: shared.value.identify(texts), fields)
-    return with_fields(documents, identify(text_of(text)))
+    return with_fields(documents, for_filtering(identify)(text_of(text)))
 
 
 def _grams(characters: Characters) -> Iterator[tuple[np.ndarray, np.ndarray]]:

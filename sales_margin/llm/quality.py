@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sales_margin.functions.columns import column
 from sales_margin.llm.calibration import ScoreHistogram
-from sales_margin.llm.tasks import Batches, batch_udf, sum_vectors
+from sales_margin.llm.tasks import Batches, batch_udf, for_filtering, sum_vectors
 from sales_margin.llm.text_statistics import STATISTICS
 from sales_margin.sources.scratch import store
 
@@ -121,7 +121,8 @@ def with_quality(described: DataFrame, model: QualityModel) -> DataFrame:
 
     Only the column ``statistics`` counts, so null and empty texts are scored like any other.
     """
-    scored = described.withColumn("score", batch_udf(model.chances, "double")("statistics"))
+    chance = for_filtering(batch_udf(model.chances, "double"))
+    scored = described.withColumn("score", chance("statistics"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

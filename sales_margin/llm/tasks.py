@@ -53,10 +53,18 @@ def batch_udf(function: Callable[..., pa.Array], result_type: str) -> Callable[.
     _expose_package()
 
     def apply(*arrays: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         return function(*arrays)
 
-    # Only this mark keeps Spark from evaluating a function once for a filter and again for a value.
-    return F.arrow_udf(apply, result_type).asNondeterministic()
+    return F.arrow_udf(apply, result_type)
+
+
+def for_filtering(function: Callable[..., Column]) -> Callable[..., Column]:
+    """Keep Spark from running a function once for a filter on its result and again for the result.
+
+    The price is that it no longer shares a Python worker with the functions before and after it.
+    """
+    return function.asNondeterministic()
 
 
 def text_udf(
@@ -82,6 +90,7 @@ def smaller_batches(batches: Batches, batch_bytes: int = BATCH_BYTES) -> Batches
     for batch in batches:
         for start, stop in portions(byte_view(batch["text"])[1], batch_bytes):
             yield batch[start:stop]
+        pa.default_memory_pool().release_unused()
 
 
 def count_keys(texts: DataFrame, keys_of: Callable[[pa.Array], Iterable[np.ndarray]]) -> DataFrame:

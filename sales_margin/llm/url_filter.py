@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sales_margin.llm.arrays import byte_grams, gram_mask, struct_array
 from sales_margin.llm.calibration import ScoreHistogram, sigmoid
-from sales_margin.llm.tasks import count_keys, text_of, text_udf, with_fields
+from sales_margin.llm.tasks import count_keys, for_filtering, text_of, text_udf, with_fields
 from sales_margin.sources.scratch import store
 
 ALLOW, BLOCK = "allow", "block"
@@ -151,7 +151,7 @@ def judge_urls(
     fields = "log_ratio double, block_chance double"
     judge = text_udf(lambda addresses: shared.value.judge(addresses), fields)
     learned = F.when(F.col("block_chance") > threshold, BLOCK).otherwise(ALLOW)
-    judged = with_fields(ruled, judge(_address()))
+    judged = with_fields(ruled, for_filtering(judge)(_address()))
     return judged.withColumn("verdict", F.coalesce("verdict", learned))
 
 
