@@ -153,22 +153,17 @@ def _item_words(items: DataFrame, question: str, answer: str | None) -> DataFram
 
 
 def _postings(worded: DataFrame) -> DataFrame:
-    """Each segment's terms with their BM25 weights, scaled to add up to 1."""
+    """The terms of each item's distinct segments, with BM25 weights scaled to add up to 1."""
     size = F.size("words").cast("bigint")
     parts = F.ceil(size / SEGMENT_WORDS)
     start, stop = (F.floor((F.col("part") + n) * size / parts).cast("int") for n in (0, 1))
     segments = (
-        worded.select("bucket", "item", F.posexplode(F.array("question", "answer")))
-        .toDF("bucket", "item", "field", "words")
+        worded.select("bucket", "item", F.explode(F.array("question", "answer")).alias("words"))
         .where(size > 0)
         .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select(
-            "bucket",
-            "item",
-            F.xxhash64("item", "field", "part").alias("segment"),
-            (stop - start).alias("length"),
-            F.slice("words", start + 1, stop - start).alias("words"),
-        )
+        .select("bucket", "item", F.slice("words", start + 1, stop - start).alias("words"))
+        .distinct()
+        .withColumns({"segment": F.xxhash64("item", "words"), "length": F.size("words")})
     )
     count, mean_length = segments.agg(F.count("*"), F.avg("length")).first()
     terms = (

@@ -125,6 +125,12 @@ def test_an_index_in_several_shards_finds_the_same(spark, documents, leaks):
     assert tuples(sharded) == tuples(leaks)
 
 
+def test_an_item_and_a_document_that_repeat_themselves_without_end_are_matched(spark):
+    text = "over and over\n" * 100_000
+    found = find_leaks(corpora.documents(spark, [(1, text)]), items_frame(spark, [(2, text, None)]))
+    assert tuples(found, "doc_id", "item_id", "question_overlap") == [(1, 2, 1)]
+
+
 def test_nothing_leaks_without_items_or_without_documents(spark, documents):
     assert find_leaks(documents, items_frame(spark, [])).collect() == []
     assert find_leaks(corpora.documents(spark, []), items_frame(spark, ITEMS)).collect() == []
