@@ -18,6 +18,7 @@ _SECRET_NAME = r"(?i:pass(?:word|wd|phrase)|pwd|secret|token|(?:api|access|secre
 _ASSIGNS = r"(?:=|:(?=[ \t]*\S{0,64}[0-9]))"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _NAME_WORD = r"\p{Lu}[\p{L}\p{M}]{0,30}(?:['’-]\p{Lu}[\p{L}\p{M}]{0,30})?(?<=[\p{Ll}\p{M}])\b"
+_STREET_TYPES = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Terrace"
 _GIVEN, _TITLE = "|".join(GIVEN_NAMES), "|".join(TITLES)
 
 # Group 1 of a pattern is what gets replaced. Where matches overlap, the earlier pattern wins.
@@ -37,6 +38,7 @@ _PATTERNS = [
         ("card", r"\b([0-9]{4}([ -])[0-9]{6}\2[0-9]{4,5})\b"),
         ("ipv6", r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?![\w:]|\.[0-9])"),
         ("ipv4", rf"(?<!\w|[0-9]\.)({_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.[0-9])"),
+        ("address", rf"\b([0-9]{{1,5}}(?: {_NAME_WORD}){{1,3}}) (?:{_STREET_TYPES})\b"),
         ("ssn", r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])"),
         ("phone", r"((?:\([0-9]{3}\) ?|\b[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})\b"),
         ("phone", r"(?<!\w)\+(?:[17]|[0-9]{2})((?:[ .()-]{0,2}[0-9]){7,12})\b"),

@@ -57,6 +57,8 @@ def invent(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return str(ipaddress.IPv6Address(_RESERVED_IPV6 | random.getrandbits(96)))
     if kind == "secret":
         return _secret(value + "0" * longer, random)
+    if kind == "address":
+        return _shaped("0" * longer + value, random)
     return _number(kind, value, _shaped(value + "0" * longer, random))
 
 
@@ -69,7 +71,7 @@ def spell_like(mention: str, kind: str, surrogate: str) -> str:
         return surrogate
     if mention.isupper():
         return surrogate.upper()
-    return surrogate.title() if kind in (FEMALE, MALE, SURNAME) else surrogate
+    return surrogate.title() if kind in (FEMALE, MALE, SURNAME, "address") else surrogate
 
 
 def _keyed(key: bytes, *subject: object) -> Random:

@@ -33,9 +33,9 @@ _REWRITTEN = "text string, entities array<struct<kind: string, start: bigint, st
 def replace_entities(documents: DataFrame, key: bytes, text: str = "text") -> DataFrame:
     """Rewrite the text with stand-ins, and add their ``entities``: kind, start and stop in it.
 
-    People's names, e-mail and IP addresses, credentials, and phone, card, bank account and social
-    security numbers are replaced. A text without any, a null or empty one too, stays as it is and
-    has no entities. Every row is kept, whether its ``doc_id`` is null or repeated.
+    People's names, street, e-mail and IP addresses, credentials, and phone, card, bank account and
+    social security numbers are replaced. A text without any, a null or empty one too, stays as it
+    is and has no entities. Every row is kept, whether its ``doc_id`` is null or repeated.
 
     Whoever has the key can test guesses at the real values. Those values also lie in the shared
     folder until the application ends.
