@@ -43,7 +43,7 @@ class SalesMart:
         Null and the empty text are members like any other.
 
         Raises:
-            RuntimeError: before any fact is stored, unless each finds one row in every dimension.
+            RuntimeError: before any fact shows, unless each finds one row in every dimension.
         """
         if self.facts.holds(load_id):
             return 0
@@ -52,11 +52,13 @@ class SalesMart:
         facts = new
         for name, member in DIMENSIONS.items():
             facts = join_lookup(facts, self.dimension(name).read(), [member])
-        facts = store(facts.select(*self.facts.columns))
         expected = new.count()
-        if not facts.count() == facts.dropna(subset=list(_KEYS)).count() == expected:
-            raise RuntimeError(f"not every sale of load {load_id} has one row in each dimension")
-        self.facts.append(load_id, facts)
+
+        def check(written: DataFrame) -> None:
+            if not written.count() == written.dropna(subset=list(_KEYS)).count() == expected:
+                raise RuntimeError(f"a sale of load {load_id} lacks one row in each dimension")
+
+        self.facts.append(load_id, facts, check)
         return expected
 
     def read(self) -> DataFrame:

@@ -1,16 +1,18 @@
 """Acting on the audits: corrected sales, with the doubtful ones set aside."""
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sales_margin.functions.amounts import outlier_direction
 from sales_margin.operators.cleaning import clean, paid, with_model_code
 from sales_margin.operators.costing import DEFAULT_RULE, first_costs
 from sales_margin.operators.joins import join_lookup
 from sales_margin.operators.ordered import scan_in_order, sum_before
 from sales_margin.plans.cost_audits import find_cost_outliers, list_missing_costs
-from sales_margin.plans.price_audits import find_price_outliers, match_refunds
+from sales_margin.plans.price_audits import OUTLIER_FACTOR, match_refunds, usual_prices
 from sales_margin.schemas import COST_TO_SALE, SALE, SALE_COST_KEY
 from sales_margin.sources.scratch import new_folder, store
 from sales_margin.sources.tables import read_table, write_table
@@ -37,13 +39,12 @@ def corrected_sales(raw_sales: DataFrame, sales: DataFrame, cost_sheet: DataFram
     slipped cost gives way to its option's median, and a missing one to a line of the sheet that
     matches but for case or padding.
     """
-    suspect = find_price_outliers(raw_sales).select(*SALE_COST_KEY, "sales_price", "direction")
     judged = join_lookup(sales, store(_refunded(raw_sales, sales)), list(SALE))
-    judged = join_lookup(judged, store(suspect.distinct()), [*SALE_COST_KEY, "sales_price"])
-    judged = join_lookup(judged, store(_known_costs(sales, cost_sheet)), SALE_COST_KEY)
+    judged = join_lookup(judged, store(_findings(sales, cost_sheet)), SALE_COST_KEY)
 
     price = F.col("sales_price")
-    status = F.when(F.col("refunded"), "refunded").when(F.col("direction").isNotNull(), "held")
+    is_suspect = outlier_direction(price, F.col("median_price"), OUTLIER_FACTOR).isNotNull()
+    status = F.when(F.col("refunded"), "refunded").when(is_suspect, "held")
     sources = (F.when(F.col(cost).isNotNull(), name) for name, cost in _COST_SOURCES.items())
     cost = DEFAULT_RULE.cost(price, F.coalesce(*_COST_SOURCES.values()))
     return judged.select(
@@ -93,14 +94,16 @@ def _refunded(raw_sales: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-def _known_costs(sales: DataFrame, cost_sheet: DataFrame) -> DataFrame:
-    """For each option and model, the cost from each of the sources that has one."""
-    listed = first_costs(cost_sheet).unionByName(
-        find_cost_outliers(sales, cost_sheet), allowMissingColumns=True
-    )
+def _findings(sales: DataFrame, cost_sheet: DataFrame) -> DataFrame:
+    """For each option and model, its usual price and the cost from each source that has one."""
+    audits = [
+        first_costs(cost_sheet).withColumnsRenamed(COST_TO_SALE),
+        find_cost_outliers(sales, cost_sheet).withColumnsRenamed(COST_TO_SALE),
+        list_missing_costs(sales, cost_sheet),
+        usual_prices(sales),
+    ]
     return (
-        listed.withColumnsRenamed(COST_TO_SALE)
-        .unionByName(list_missing_costs(sales, cost_sheet), allowMissingColumns=True)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), audits)
         .groupBy(*SALE_COST_KEY)
-        .agg(*(F.max(name).alias(name) for name in _COST_SOURCES.values()))
+        .agg(*(F.max(name).alias(name) for name in [*_COST_SOURCES.values(), "median_price"]))
     )

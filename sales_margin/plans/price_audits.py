@@ -19,6 +19,9 @@ from sales_margin.schemas import SALE_COST_KEY
 from sales_margin.sources.scratch import store
 from sales_margin.sources.tables import read_table
 
+# A price this many times above or below the usual one is taken for a slip.
+OUTLIER_FACTOR = 5
+
 _BOOKING = ["vin", "options_code", "amount"]
 
 
@@ -41,23 +44,31 @@ def find_double_bookings(sales: DataFrame) -> DataFrame:
     )
 
 
-def find_price_outliers(sales: DataFrame, factor: float = 5, min_group: int = 5) -> DataFrame:
+def usual_prices(paid_once: DataFrame, min_group: int = 5) -> DataFrame:
+    """The ``median_price`` of each option and model with at least so many clean, paid sales."""
+    medians = exact_medians(paid_once, SALE_COST_KEY, "sales_price")
+    judged = medians.where(F.col("group_size") >= min_group)
+    return judged.withColumnRenamed("median", "median_price")
+
+
+def find_price_outliers(
+    sales: DataFrame, factor: float = OUTLIER_FACTOR, min_group: int = 5
+) -> DataFrame:
     """The raw sales, cleaned, that are over ``factor`` away from their option and model's median.
 
     Groups of fewer than ``min_group`` paid sales have no usual price and are not judged.
     """
     valid = valid_sales(paid(sales))
-    medians = exact_medians(with_model_code(drop_copies(valid)), SALE_COST_KEY, "sales_price")
-    usual = store(
-        medians.where(F.col("group_size") >= min_group).withColumnRenamed("median", "median_price")
-    )
+    usual = store(usual_prices(with_model_code(drop_copies(valid)), min_group))
     direction = outlier_direction(F.col("sales_price"), F.col("median_price"), factor)
     judged = join_lookup(with_model_code(valid), usual, SALE_COST_KEY, "inner")
     # Copies are judged alike, so only the few outliers need to be shuffled to remove them.
     return drop_copies(judged.withColumn("direction", direction).dropna(subset="direction"))
 
 
-def measure_discounts(sales: DataFrame, factor: float = 5, min_group: int = 5) -> DataFrame:
+def measure_discounts(
+    sales: DataFrame, factor: float = OUTLIER_FACTOR, min_group: int = 5
+) -> DataFrame:
     """What each dealer took for cleaned, paid sales, against their option and model's median price.
 
     Sales that ``find_price_outliers`` flags or cannot judge are left out, since one slipped decimal
