@@ -161,6 +161,22 @@ def test_records_of_several_lines_are_read_whole_wherever_the_file_is_split(spar
     assert found.columns == ["number", "first\nname", "last"] and tuples(found) == sorted(rows)
 
 
+def test_records_of_one_line_keep_every_special_character(spark, tmp_path):
+    alphabet = 'a,"\\ \t\0#\ufeff'
+    texts = ["".join(each) for size in range(1, 4) for each in product(alphabet, repeat=size)]
+    with open(tmp_path / "in.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("a.b`", "", "A.B`"), *zip(texts, texts, texts)])
+    found = read_csv(spark, str(tmp_path), {})
+    assert found.columns == ["a.b`", "_1", "A.B`_2"]
+    assert tuples(found) == sorted(zip(texts, texts, texts))
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_an_empty_file_lacks_every_column(spark, tmp_path, multi_line):
+    with pytest.raises(MissingColumnError):
+        read_sales(spark, write_text(tmp_path / "sales.csv"), multi_line=multi_line)
+
+
 @pytest.mark.parametrize("multi_line", [False, True])
 def test_files_of_one_folder_must_agree_in_their_header(spark, tmp_path, multi_line):
     write_text(tmp_path / "a.csv", "one,two", "1,2")
