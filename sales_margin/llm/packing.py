@@ -11,7 +11,6 @@ Every task packs its own documents from a pool of bounded size, so no token is e
 from bisect import bisect_right, insort
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import count, islice
 from pathlib import Path
 from typing import NamedTuple
@@ -29,7 +28,7 @@ ID_BYTES = 4
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
-_TEXT_BYTES = 1 << 23
+_TEXT_BYTES = 1 << 21
 _WINDOWS_PER_BATCH = 512
 
 
@@ -154,7 +153,7 @@ def pack_documents(
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def pack(batches: Batches) -> Batches:
-        whole = _tokenized(batches, _encoder(definition.value), end_id)
+        whole = _tokenized(batches, TextEncoder(definition.value), end_id)
         windows = fill_windows(whole, capacity, max_slack, pool_windows)
         numbered = zip(count(TaskContext.get().partitionId() << 33), windows)
         while some := list(islice(numbered, _WINDOWS_PER_BATCH)):
@@ -165,11 +164,6 @@ def pack_documents(
     return map_batches(texts, pack, schema)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> TextEncoder:
-    return TextEncoder(definition)
-
-
 def _tokenized(batches: Batches, encoder: TextEncoder, end_id: int) -> Iterator[Piece]:
     end = np.array(end_id, "<u4").tobytes()
     for batch in smaller_batches(batches, _TEXT_BYTES):
