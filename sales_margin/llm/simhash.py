@@ -74,9 +74,14 @@ def drop_near_duplicates(
     A null id comes last. Rows that tie in their id are ranked by a hash of the text.
     """
     _, groups = _grouped(_fingerprinted(documents, shingle_words, text), max_distance)
-    ranked = documents.select(F.struct("*").alias("row"), _rank(text).alias("first"))
-    kept = ranked.join(groups.select("first"), "first", "left_semi")
-    return first_per_group(kept, ["first"], [F.lit(0)]).select("row.*")
+    keyed = documents.select(F.struct("*").alias("row"), _as_key(_rank(text)))
+    kept = keyed.join(groups.select(_as_key(F.col("first"))), "key", "left_semi")
+    return first_per_group(kept, ["key"], [F.lit(0)]).select("row.*")
+
+
+def _as_key(rank: Column) -> Column:
+    """A plain string, by which a join and a window after it can share one shuffle."""
+    return F.concat_ws(" ", rank.text_hash.cast("string"), rank.doc_id.cast("string")).alias("key")
 
 
 def _rank(text: str) -> Column:
