@@ -3,15 +3,17 @@
 A text is predicted bit by bit. Each predictor looks up, under a hash of the bytes before and of the
 byte's bits so far, how often a 0 and a 1 followed. A mixer adds up their log-odds with a set of
 weights that a gate picks by how well the longest contexts are known. An adaptive probability map
-then refines the sum.
+then refines the sum. The counts are exact sums over the training texts. Weights and map are learned
+online, by a gradient step after every few predictions, in all tasks at once.
 
-The counts are exact sums over the training texts. Weights and map are learned online, by a gradient
-step after every few predictions, in all tasks at once. Scoring changes nothing in the model, so a
-text's score does not depend on which texts come before it.
+A last, small mixer goes on learning while a text is scored. It starts out trusting the trained
+model alone and, after each block of bytes, shifts weight to or from the short contexts, as suits
+that text. It starts afresh for every text, so no score depends on which texts come before it.
 """
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sales_margin.llm.arrays import byte_grams, gram_mask, scrambled, struct_array
+from sales_margin.llm.arrays import (
+    byte_grams,
+    gram_mask,
+    owners,
+    ranges,
+    run_starts,
+    scrambled,
+    struct_array,
+)
 from sales_margin.llm.calibration import sigmoid
 from sales_margin.llm.tasks import (
     Batches,
@@ -34,15 +44,25 @@ from sales_margin.sources.scratch import store
 
 PRIOR_COUNT = 0.25
 LEARNING_RATE = 0.1
+# How the last mixer adapts to a text: how often, how fast, and with which context lengths to hand.
+ADAPTATION_BYTES = 64
+ADAPTATION_RATE = 0.001
+SHORT_CONTEXTS = (0, 2)
 
 # A context is known at level n once it has been seen 4 ** (n - 1) times.
 _LEVELS = 7
 # The probability map has a knot at every whole number of log-odds up to this, in both directions.
 _LARGEST_ODDS = 12
 _KNOTS = 2 * _LARGEST_ODDS + 2
+_SUREST_ODDS = 15
 _GRAMS_PER_UPDATE = 256
 _GRAMS_PER_LOOKUP = 4096
-_MEMO_BITS = 21
+_BLOCKS_PER_LOOKUP = 2048
+_TEXT_BYTES = 1 << 20
+# Remembered log-odds are whole multiples of this.
+_ODDS_UNIT = np.float32(1 / 256)
+_MEMO_BITS = 20
+_MEMO_ENTRY = np.dtype([("gram", np.int64), ("odds", np.int16, (1 + len(SHORT_CONTEXTS), 8))])
 _SHIFTS = np.arange(7, -1, -1)
 
 
@@ -133,33 +153,56 @@ class ContextModel:
     counts: np.ndarray
     mixer: Mixer
 
-    def code_lengths(self, grams: np.ndarray) -> np.ndarray:
-        """The bits that it takes to code each gram's latest byte."""
-        lengths = np.empty(len(grams))
-        for start in range(0, len(grams), _GRAMS_PER_LOOKUP):
-            some = grams[start : start + _GRAMS_PER_LOOKUP]
-            odds = self.mixer.predict(self.counts.take(self.contexts.slots(some), 0), some).odds
-            against = np.where(_bits(some), -odds, odds)
-            nats = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
-            lengths[start : start + len(some)] = nats.reshape(-1, 8).sum(axis=1) / np.log(2)
-        return lengths
-
-    def score(self, texts: pa.Array) -> pa.Array:
-        """Each text's ``score`` and ``bits_per_byte``. Grams met lately are not coded again."""
+    def score(self, texts: pa.Array, rate: float = ADAPTATION_RATE) -> pa.Array:
+        """Each text's ``score`` and ``bits_per_byte``. All texts take their n-th block together."""
         grams, bounds = self.contexts.grams(texts)
-        remembered = self._memo.take(_memo_places(grams))
-        lengths = remembered["length"].copy()
-        missed = np.flatnonzero(remembered["gram"] != grams)
-        distinct, places = np.unique(grams[missed], return_inverse=True)
-        coded = np.rec.fromarrays([distinct, self.code_lengths(distinct)], self._memo.dtype)
-        self._memo[_memo_places(distinct)] = coded
-        lengths[missed] = coded["length"][places]
-        bits = np.add.reduceat(lengths, bounds[:-1])
+        blocks = -(-np.diff(bounds) // ADAPTATION_BYTES)
+        turns = ranges(np.zeros_like(blocks), blocks)
+        order = np.argsort(turns, kind="stable")
+        turns, rows = turns[order], owners(blocks)[order]
+        weights = np.zeros((1 + len(SHORT_CONTEXTS), len(texts)), np.float32)
+        weights[0] = 1
+        # Costs are counted from even odds, which is what pads a last block and so changes nothing.
+        bits = 8.0 * np.diff(bounds)
+        for first in range(0, len(rows), _BLOCKS_PER_LOOKUP):
+            turn, row = (each[first : first + _BLOCKS_PER_LOOKUP] for each in (turns, rows))
+            places = (bounds[row] + turn * ADAPTATION_BYTES)[:, None] + np.arange(ADAPTATION_BYTES)
+            inputs = self.odds_of_bits(grams.take(places.ravel(), mode="clip"))
+            inputs[:, (places >= bounds[row + 1, None]).ravel()] = 0
+            inputs = inputs.reshape(len(weights), len(row), -1)
+            for start, stop in pairwise([*run_starts(turn), len(turn)]):
+                own, seen = row[start:stop], inputs[:, start:stop]
+                odds = np.einsum("it,itb->tb", weights[:, own], seen)
+                against = np.exp(-odds.clip(-_SUREST_ODDS, _SUREST_ODDS))
+                surprise = against + 1
+                bits[own] += np.log(surprise / 2).sum(axis=1, dtype=float) / np.log(2)
+                weights[:, own] += rate * np.einsum("tb,itb->it", against / surprise, seen)
         return struct_array(score=-bits * np.log10(2), bits_per_byte=bits / np.diff(bounds))
 
+    def odds_of_bits(self, grams: np.ndarray) -> np.ndarray:
+        """The log-odds that the trained model and each short context give a gram's last 8 bits.
+
+        Those of grams met lately are remembered and not computed again.
+        """
+        entries = self._memo.take(_memo_places(grams))
+        missed = np.flatnonzero(entries["gram"] != grams)
+        distinct, places = np.unique(grams[missed], return_inverse=True)
+        computed = np.empty(len(distinct), _MEMO_ENTRY)
+        computed["gram"] = distinct
+        for start in range(0, len(distinct), _GRAMS_PER_LOOKUP):
+            some = distinct[start : start + _GRAMS_PER_LOOKUP]
+            made = self.mixer.predict(self.counts.take(self.contexts.slots(some), 0), some)
+            of_one = np.vstack([made.odds, made.inputs.take(SHORT_CONTEXTS, 0, mode="clip")])
+            odds = of_one.clip(-_SUREST_ODDS, _SUREST_ODDS) * (2 * _bits(some) - 1)
+            units = np.rint(odds / _ODDS_UNIT).reshape(-1, len(some), 8)
+            computed["odds"][start : start + len(some)] = units.swapaxes(0, 1)
+        self._memo.put(_memo_places(distinct), computed)
+        entries.put(missed, computed.take(places))
+        return np.multiply(entries["odds"].swapaxes(0, 1), _ODDS_UNIT, order="C")
+
     @cached_property
     def _memo(self) -> np.ndarray:
-        return np.full(1 << _MEMO_BITS, -1, [("gram", np.int64), ("length", np.float64)])
+        return np.full(1 << _MEMO_BITS, -1, _MEMO_ENTRY)
 
 
 def fit_context_model(
@@ -193,7 +236,8 @@ def with_code_length(documents: DataFrame, model: ContextModel, text: str = "tex
     The end of a text is predicted too and counts as a byte, so a null or empty text has a score.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    score = text_udf(lambda texts: shared.value.score(texts), "score double, bits_per_byte double")
+    fields = "score double, bits_per_byte double"
+    score = text_udf(lambda texts: shared.value.score(texts), fields, _TEXT_BYTES)
     return with_fields(documents, score(text_of(text)))
 
 

@@ -9,7 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sales_margin.llm.context_mixing import Contexts, Mixer, fit_context_model, with_code_length
+from sales_margin.llm.calibration import sigmoid
+from sales_margin.llm.context_mixing import (
+    ADAPTATION_BYTES,
+    ADAPTATION_RATE,
+    Contexts,
+    Mixer,
+    fit_context_model,
+    with_code_length,
+)
 from sales_margin.llm.queries import language_model_scores
 from sales_margin.llm.word_unigrams import fit_unigrams, unigram_scores
 from tests.helpers import tuples
@@ -29,8 +37,8 @@ def unigram_results(training, texts):
         yield len(own), sum(token in counts for token in own), total, pytest.approx(score)
 
 
-def bits_per_byte(model, text):
-    return model.score(pa.array([text]))[0]["bits_per_byte"].as_py()
+def bits_per_byte(model, text, rate=ADAPTATION_RATE):
+    return model.score(pa.array([text]), rate)[0]["bits_per_byte"].as_py()
 
 
 @pytest.fixture(scope="module")
@@ -47,18 +55,36 @@ def test_every_predictor_has_counted_every_training_bit(model):
 
 def test_the_chances_of_all_bytes_add_up_to_one_after_any_context(model):
     for gram in model.contexts.grams(pa.array(["Bake limo, 取付 qq"]))[0]:
-        lengths = model.code_lengths(gram >> 8 << 8 | np.arange(256))
-        assert (2.0**-lengths).sum() == pytest.approx(1)
+        for odds in model.odds_of_bits(gram >> 8 << 8 | np.arange(256)):
+            assert sigmoid(odds.astype(float)).prod(axis=1).sum() == pytest.approx(1)
 
 
-def test_a_score_is_the_sum_over_all_bytes_whatever_was_scored_before(model):
-    texts = pa.array([corpora.prose(300, f"new {n}") for n in range(5)] + [""])
-    grams, bounds = model.contexts.grams(texts)
-    expected = [
-        -math.log10(2) * model.code_lengths(own).sum() for own in np.split(grams, bounds[1:-1])
-    ]
-    first, again = (model.score(texts).field("score").to_pylist() for _ in range(2))
-    assert first == again == pytest.approx(expected)
+def plain_score(model, text):
+    """One text alone, bit after bit."""
+    odds = model.odds_of_bits(model.contexts.grams(pa.array([text]))[0]).astype(float)
+    weights, gradient, score = np.array([1.0, 0, 0]), 0, 0
+    for done, inputs in enumerate(odds.reshape(3, -1).T, 1):
+        chance = sigmoid(weights @ inputs)
+        score, gradient = score + math.log10(chance), gradient + (1 - chance) * inputs
+        if done % (8 * ADAPTATION_BYTES) == 0:
+            weights, gradient = weights + ADAPTATION_RATE * gradient, 0
+    return score
+
+
+def test_a_score_is_that_of_the_text_alone_whatever_is_scored_with_it(model):
+    texts = [*(corpora.prose(size, "new") for size in (1, 9, 300, 40)), "", "x" * 63, "取付" * 99]
+    alone = model.score(pa.array(texts)).field("score").to_pylist()
+    assert alone == pytest.approx([plain_score(model, text) for text in texts], rel=1e-4)
+    crowd = pa.array([corpora.LONG_TEXT, *["a"] * 3000, *texts])
+    assert model.score(crowd).field("score").to_pylist()[-len(texts) :] == alone
+
+
+def test_adapting_to_a_foreign_text_pays_and_costs_a_familiar_one_nothing(model):
+    dialect = ["bal", "kel", "ser", "tin"]
+    texts = pa.array([corpora.prose(2000, "new", dialect), corpora.prose(2000, "new")])
+    adapted, fixed = (model.score(texts, rate).field("score") for rate in (ADAPTATION_RATE, 0))
+    foreign, familiar = adapted.to_numpy() / fixed.to_numpy()
+    assert foreign < 0.8 and familiar < 1.005
 
 
 def test_learning_the_weights_halves_the_distance_to_the_entropy_of_the_source(model):
@@ -67,7 +93,8 @@ def test_learning_the_weights_halves_the_distance_to_the_entropy_of_the_source(m
     per_word = math.log2(4) + 2.5 * math.log2(14) + math.log2(17) - 14 / 17 * math.log2(14)
     entropy = 2000 * per_word / len(text)
     untrained = replace(model, mixer=Mixer.untrained(len(model.contexts.sizes)))
-    assert 0 < bits_per_byte(model, text) - entropy < (bits_per_byte(untrained, text) - entropy) / 2
+    with_even_weights = bits_per_byte(untrained, text, rate=0)
+    assert 0 < bits_per_byte(model, text) - entropy < (with_even_weights - entropy) / 2
     shuffled = "".join(random.Random(0).sample(text, len(text)))
     assert 2 * bits_per_byte(model, text) < bits_per_byte(model, shuffled)
 
