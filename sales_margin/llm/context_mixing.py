@@ -32,14 +32,8 @@ from sales_margin.llm.arrays import (
     struct_array,
 )
 from sales_margin.llm.calibration import sigmoid
-from sales_margin.llm.tasks import (
-    Batches,
-    count_keys,
-    sum_vectors,
-    text_of,
-    text_udf,
-    with_fields,
-)
+from sales_margin.llm.rows import text_of, with_fields
+from sales_margin.llm.tasks import Batches, count_keys, sum_vectors, text_udf
 from sales_margin.sources.scratch import store
 
 PRIOR_COUNT = 0.25

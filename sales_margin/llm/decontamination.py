@@ -20,14 +20,8 @@ from pyspark.sql import functions as F
 from sales_margin.llm.arrays import bounds_of, list_array, owners, ranges, run_starts
 from sales_margin.llm.block_max_wand import BlockMaxIndex
 from sales_margin.llm.characters import Characters
-from sales_margin.llm.tasks import (
-    Batches,
-    map_batches,
-    smaller_batches,
-    text_of,
-    text_udf,
-    unpacked,
-)
+from sales_margin.llm.rows import text_of, unpacked
+from sales_margin.llm.tasks import Batches, map_batches, smaller_batches, text_udf
 from sales_margin.operators.joins import join_lookup
 from sales_margin.sources.scratch import store
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from sales_margin.functions.columns import column
 from sales_margin.llm.arrays import owners, scrambled, struct_array
 from sales_margin.llm.characters import MARK, Characters
-from sales_margin.llm.tasks import count_keys, for_filtering, text_of, text_udf, with_fields
+from sales_margin.llm.rows import text_of, with_fields
+from sales_margin.llm.tasks import count_keys, for_filtering, text_udf
 from sales_margin.sources.scratch import store
 
 UNDETERMINED = "und"

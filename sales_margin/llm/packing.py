@@ -21,7 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sales_margin.llm.tasks import Batches, map_batches, smaller_batches, text_of
+from sales_margin.llm.rows import text_of
+from sales_margin.llm.tasks import Batches, map_batches, smaller_batches
 from sales_margin.llm.token_ids import TextEncoder
 
 ID_BYTES = 4

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sales_margin.functions.columns import column
-from sales_margin.llm.tasks import unpacked
+from sales_margin.llm.rows import unpacked
 
 ROWS = 3
 WIDTH = 8

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sales_margin.llm.hamming_links import hamming_links
+from sales_margin.llm.rows import text_of
 from sales_margin.llm.salting import join_salted
-from sales_margin.llm.tasks import text_of, text_udf
+from sales_margin.llm.tasks import text_udf
 from sales_margin.operators.components import connected_components
 from sales_margin.operators.ordered import first_per_group
 from sales_margin.sources.scratch import store

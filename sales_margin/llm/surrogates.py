@@ -19,8 +19,9 @@ from sales_margin.functions.columns import column
 from sales_margin.llm.arrays import struct_array
 from sales_margin.llm.entities import SIGNS, find_mentions
 from sales_margin.llm.person_names import FEMALE, MALE
+from sales_margin.llm.rows import text_of, unpacked
 from sales_margin.llm.surrogate_forms import invent, spell_like
-from sales_margin.llm.tasks import Batches, batch_udf, map_batches, text_of, unpacked
+from sales_margin.llm.tasks import Batches, batch_udf, map_batches
 from sales_margin.operators.joins import join_lookup
 from sales_margin.sources.scratch import store
 

@@ -15,7 +15,8 @@ from sales_margin.llm.characters import (
     UPPER,
     Characters,
 )
-from sales_margin.llm.tasks import text_of, text_udf
+from sales_margin.llm.rows import text_of
+from sales_margin.llm.tasks import text_udf
 
 # Sizes enter as log(1 + x) and shares as square roots, which evens out their spread.
 SIZES = ("words", "word_length", "word_length_spread", "line_length")

@@ -5,8 +5,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sales_margin.llm.rows import text_of
 from sales_margin.llm.salting import join_salted
-from sales_margin.llm.tasks import text_of
 from sales_margin.llm.warc_files import CHUNK_BYTES, header_field
 from sales_margin.sources.scratch import store
 

@@ -15,14 +15,8 @@ from pyspark.sql import functions as F
 
 from sales_margin.functions.columns import column
 from sales_margin.llm.arrays import list_array, struct_array
-from sales_margin.llm.tasks import (
-    Batches,
-    map_batches,
-    smaller_batches,
-    text_of,
-    text_udf,
-    unpacked,
-)
+from sales_margin.llm.rows import text_of, unpacked
+from sales_margin.llm.tasks import Batches, map_batches, smaller_batches, text_udf
 from sales_margin.operators.joins import join_lookup
 from sales_margin.sources.scratch import store
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from sales_margin.llm.arrays import byte_grams, byte_view, portions
 from sales_margin.llm.calibration import ScoreHistogram, sigmoid
 from sales_margin.llm.characters import Characters
+from sales_margin.llm.rows import text_of
 from sales_margin.llm.salting import join_salted
-from sales_margin.llm.tasks import count_keys, sum_vectors, text_of
+from sales_margin.llm.tasks import count_keys, sum_vectors
 from tests.helpers import tuples
 
 
