@@ -55,7 +55,10 @@ class TextEncoder:
         return ids.flatten().to_numpy(), bounds_of(ids.value_lengths().to_numpy())[first_words]
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Arrow hashes the words that it searches in, and those of one batch are fewer.
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         unseen = np.flatnonzero(places < 0)
         places[unseen] = len(self._words) + np.arange(len(unseen))
         new_words = words.take(unseen)
