@@ -52,7 +52,17 @@ _FULL_NAME = regex.compile(
 _CAPITALIZED = regex.compile(r"\b\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]++)?")
 
 # Every entity comes with one of these signs, in a syntax that a linear-time matcher can run.
-SIGNS = rf"[0-9@=:]|Bearer |PRIVATE KEY|{KEY_PREFIX}|(?:{_GIVEN}|{_TITLE})\.? \p{{Lu}}"
+SIGNS = "|".join(
+    [
+        rf"""{_SECRET_NAME}["']?[ \t]*[=:]""",
+        rf"@|Bearer |PRIVATE KEY|{KEY_PREFIX}",
+        r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}",
+        r"[0-9](?:[ .()-]{0,2}[0-9]){6}",
+        r"[0-9](?:\.[0-9]+){3}|:[0-9A-Fa-f]{0,4}:",
+        rf"[0-9](?: \S+){{1,3}} (?:{_STREET_TYPES})\b",
+        rf"(?:{_GIVEN}|{_TITLE})\.? \p{{Lu}}",
+    ]
+)
 
 
 class Mention(NamedTuple):
