@@ -8,7 +8,7 @@ however rare. Most are too small to matter, which leaves a sparse table to join
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_margin.operators.baskets import fitted_options
+from sales_margin.operators.baskets import count_pairs, fitted_options
 from sales_margin.operators.joins import join_lookup
 from sales_margin.operators.ordered import number_rows, top_per_group
 from sales_margin.sources.scratch import store
@@ -18,9 +18,6 @@ from sales_margin.sources.tables import read_table
 SHRINKAGE = 100
 # An option can add this much to at most 50 others for each further option in its mean order.
 LEAST_GAIN = 0.02
-# No buyer orders more at once. A larger order is that of many under a filler VIN, and is read as
-# several of about this size, so that its options are all learned from but not all paired.
-ORDER_SIZE = 64
 
 # The place before that of the most popular option, from which every vehicle's search sets out.
 _START = -1
@@ -89,19 +86,14 @@ def recommend_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _gains(placed: DataFrame, vehicles: DataFrame, options: DataFrame) -> DataFrame:
     """How much likelier the option at ``place`` makes the one at ``offer``, where that matters."""
-    part = F.pmod(F.xxhash64("vin", "place"), F.ceil(F.col("owned") / ORDER_SIZE))
+    both_ways = F.stack(F.lit(2), "one", "other", "other", "one").alias("place", "offer")
     together = (
-        join_lookup(placed, vehicles, ["vin"])
-        .groupBy("vin", part)
-        .agg(F.collect_list("place").alias("places"))
-        .select(F.explode("places").alias("place"), "places")
-        .select("place", F.explode(F.array_remove("places", F.col("place"))).alias("offer"))
-        .groupBy("place", "offer")
-        .agg(F.count("*").alias("both"))
-        .where(F.col("both") >= LEAST_GAIN * SHRINKAGE)
+        count_pairs(placed, "place", vehicles)
+        .where(F.col("both_count") >= LEAST_GAIN * SHRINKAGE)
+        .select(both_ways, "both_count")
     )
     counted = join_lookup(together, options.select("place", "orders"), ["place"])
-    excess = F.col("both") - F.col("orders") * F.col("share")
+    excess = F.col("both_count") - F.col("orders") * F.col("share")
     return (
         join_lookup(counted, options.select("place", "share"), {"offer": "place"})
         .select("place", "offer", (excess / (F.col("orders") + SHRINKAGE)).alias("gain"))

@@ -6,12 +6,16 @@ vehicle's options are only gathered into an array after they are cut down to a b
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sales_margin.operators.cleaning import fitted, valid_sales, with_known_vehicle
+from sales_margin.operators.joins import join_lookup
 from sales_margin.sources.scratch import checkpoint, store
 
+# A vehicle with more options than this is never paired up in one piece.
+WIDE_BASKET = 256
+
 
 def fitted_options(sales: DataFrame) -> DataFrame:
     """The raw rows, normalized, that put a named option on a known vehicle. Copies are kept."""
@@ -25,6 +29,39 @@ def option_lists(common_items: DataFrame) -> DataFrame:
     return by_vehicle.agg(F.sort_array(F.collect_list("options_code")).alias("options"))
 
 
+def count_pairs(
+    items: DataFrame, item: str, sizes: DataFrame, tile_items: int = WIDE_BASKET
+) -> DataFrame:
+    """The exact ``both_count`` of vehicles for any two items that share one, ``one`` < ``other``.
+
+    ``items`` has distinct rows of ``vin`` and ``item``, and ``sizes`` says how many are ``owned``
+    by at least the wide vehicles. Those are dealt into tiles of about ``tile_items``, and each two
+    tiles meet in a cell of their own, which spreads the work and never changes the result. Pairs
+    are summed within the task that meets them; only their counts are shuffled.
+    """
+    tiled = sizes.select("vin", F.ceil(F.col("owned") / tile_items).alias("tiles"))
+    tiles = F.coalesce("tiles", F.lit(1))
+    cell = ["vin", "low", "high"]
+
+    def items_of(tile: str) -> Column:
+        return F.collect_list(F.when(F.col("own") == F.col(tile), F.col(item)))
+
+    return (
+        join_lookup(items, tiled.where(F.col("tiles") > 1), ["vin"])
+        .withColumn("own", F.pmod(F.xxhash64(item), tiles))
+        .withColumn("met", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .withColumns({"low": F.least("own", "met"), "high": F.greatest("own", "met")})
+        .repartition(*cell)
+        .groupBy(*cell)
+        .agg(items_of("low").alias("ones"), items_of("high").alias("others"))
+        .withColumn("one", F.explode("ones"))
+        .withColumn("other", F.explode("others"))
+        .where((F.col("low") < F.col("high")) | (F.col("one") < F.col("other")))
+        .groupBy(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
+        .agg(F.count("*").alias("both_count"))
+    )
+
+
 @dataclass(frozen=True)
 class Baskets:
     """The distinct pairs of ``vin`` and ``options_code`` as ``items``, and how many vehicles."""

@@ -5,16 +5,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_margin.operators.baskets import Baskets, fitted_options, option_lists
+from sales_margin.operators.baskets import (
+    WIDE_BASKET,
+    Baskets,
+    count_pairs,
+    fitted_options,
+    option_lists,
+)
 from sales_margin.operators.cleaning import with_model_code
 from sales_margin.operators.joins import join_lookup
 from sales_margin.operators.ordered import number_rows
 from sales_margin.sources.scratch import checkpoint, store
 from sales_margin.sources.tables import read_table
 
-# A vehicle with more common options than this is looked up in, and not expanded into, pairs.
-WIDE_BASKET = 256
-
 _PAIR = ["option_a", "option_b"]
 
 
@@ -40,14 +43,17 @@ def frequent_pairs(
 
     Rare options are dropped first, since they cannot be part of such a pair. Then the widest
     vehicles are set aside, but fewer than a pair needs. Every frequent pair therefore shows on an
-    ordinary vehicle, and the wide ones are only asked about pairs that could still make it. The
-    counts are exact.
+    ordinary vehicle, and the wide ones are only asked about pairs that could still make it. Any
+    further wide vehicles are paired in tiles. The counts are exact.
     """
     minimum = max(at_least, baskets.one_in(one_in))
     common = baskets.common_options(minimum)
     items = join_lookup(baskets.items, common, ["options_code"], "left_semi")
-    set_aside, set_aside_count = _widest_vehicles(items, wide, minimum - 1)
-    pairs = _count_pairs(join_lookup(items, set_aside, ["vin"], "left_anti"))
+    vehicles = items.groupBy("vin").agg(F.count("*").alias("owned"))
+    sizes = store(vehicles.where(F.col("owned") > wide))
+    set_aside, set_aside_count = _widest_vehicles(sizes, minimum - 1)
+    paired = join_lookup(items, set_aside, ["vin"], "left_anti")
+    pairs = count_pairs(paired, "options_code", sizes, wide).toDF(*_PAIR, "both_count")
     if set_aside_count:
         candidates = checkpoint(pairs.where(F.col("both_count") + set_aside_count >= minimum))
         pairs = _add_carriers(candidates, join_lookup(items, set_aside, ["vin"], "left_semi"))
@@ -110,24 +116,12 @@ def frequent_option_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_bundles(Baskets.from_sales(read_table(spark, data_dir, "option_sales")))
 
 
-def _widest_vehicles(items: DataFrame, wider_than: int, at_most: int) -> tuple[DataFrame, int]:
-    wide = store(items.groupBy("vin").count().where(F.col("count") > wider_than))
-    found = wide.count()
+def _widest_vehicles(sizes: DataFrame, at_most: int) -> tuple[DataFrame, int]:
+    found = sizes.count()
     if found > at_most:
-        ranked = number_rows(wide, ["count", "vin"], "narrower")
-        wide = store(ranked.where(F.col("narrower") >= found - at_most))
-    return wide.select("vin"), min(found, at_most)
-
-
-def _count_pairs(items: DataFrame) -> DataFrame:
-    """Pairs are summed within the task that meets them; only their counts are shuffled."""
-    return (
-        option_lists(items)
-        .select("options", F.posexplode("options").alias("place", "option_a"))
-        .select("option_a", F.explode(_after("options", "place")).alias("option_b"))
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("both_count"))
-    )
+        ranked = number_rows(sizes, ["owned", "vin"], "narrower")
+        sizes = store(ranked.where(F.col("narrower") >= found - at_most))
+    return sizes.select("vin"), min(found, at_most)
 
 
 def _add_carriers(pairs: DataFrame, items: DataFrame) -> DataFrame:

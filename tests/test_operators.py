@@ -10,7 +10,7 @@ import pytest
 from sales_margin.functions.fingerprints import FILING, with_filing
 from sales_margin.operators import ordered
 from sales_margin.operators.arrivals import unseen_sales
-from sales_margin.operators.baskets import Baskets
+from sales_margin.operators.baskets import Baskets, count_pairs
 from sales_margin.operators.components import connected_components
 from sales_margin.operators.portions import cut_ascending
 from sales_margin.plans.option_mix import frequent_bundles, frequent_pairs
@@ -132,6 +132,13 @@ def test_pair_counts_are_exact_with_vehicles_that_carry_nearly_everything(
     )
 
 
+@pytest.mark.parametrize("tile_items", [3, 256])
+def test_every_pair_counts_once_however_small_the_tiles(baskets, vehicles, tile_items):
+    sizes = baskets.items.groupBy("vin").count().toDF("vin", "owned")
+    pairs = count_pairs(baskets.items, "options_code", sizes, tile_items)
+    assert tuples(pairs) == sorted((*pair, n) for pair, n in count_sets(vehicles, 2).items())
+
+
 def test_bundles_of_every_size_are_found(baskets, vehicles):
     expected = sorted(
         ("|".join(members), size, count)
