@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the store and root that Spark gives it, so it means the same on any machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def first_lines(spark: SparkSession, paths: Collection[str]) -> dict[str, tuple[str, str]]:
     """The URI and the first line of each file that has one and can be opened, many at a time.
 
