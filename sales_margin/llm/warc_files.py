@@ -11,6 +11,7 @@ Rows that were read also have their ``archive``, and ``payload_bytes`` and ``pay
 (base32 SHA-1) of the payload up to and including the chunk.
 
 Tasks open archives through Arrow's file systems: shared mounts, HDFS and the usual object stores.
+A path without a scheme means what it means to Spark, and never the task's own disk by accident.
 """
 
 import base64
@@ -26,11 +27,12 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_margin.llm.tasks import Batches, map_batches
 from sales_margin.session import shuffle_partitions
+from sales_margin.sources.files import qualified
 
 CHUNK_BYTES = 1 << 20
 ARCHIVE_BYTES = 1 << 30
@@ -82,6 +84,7 @@ def write_archives(
     of its own, and only those of successful attempts reach the manifest, a Parquet table of
     ``archive``, ``records`` and ``bytes`` in ``<folder>/manifest``. Read by that, not by listing.
     """
+    folder = qualified(chunks.sparkSession, folder)
 
     def write(batches: Batches) -> Batches:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
@@ -106,7 +109,8 @@ def write_archives(
 def read_archives(manifest: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunks of all records in the plain or gzipped files that the column ``archive`` names.
 
-    A file that is cut short or is no WARC fails the job, by name. An empty one has no records.
+    A file that is cut short or is no WARC fails the job, by name. An empty one has no records,
+    and neither has a null name.
     """
 
     def read(batches: Batches) -> Batches:
@@ -121,7 +125,8 @@ def read_archives(manifest: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
-    archives = manifest.select("archive").repartition(shuffle_partitions(manifest.sparkSession))
+    spark = manifest.sparkSession
+    archives = manifest.select(_archive_uri(spark)).dropna().repartition(shuffle_partitions(spark))
     return map_batches(archives, read, ", ".join(map(" ".join, _CHUNK_TYPES.items())))
 
 
@@ -201,6 +206,16 @@ def _fields(header: str) -> dict[str, str]:
     return {name.lower(): value for name, value in _NEEDED_FIELDS.findall("\n" + header)}
 
 
+def _archive_uri(spark: SparkSession) -> Column:
+    archive = F.col("archive")
+    prefix = (
+        F.when(archive.rlike(r"^[\w+.-]+:/"), "")
+        .when(archive.startswith("/"), qualified(spark, "/").removesuffix("/"))
+        .otherwise(qualified(spark, ".").removesuffix("/") + "/")
+    )
+    return F.concat(prefix, archive).alias("archive")
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:") or "://" not in uri:
         return fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", uri)

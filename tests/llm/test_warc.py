@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import os
 import tracemalloc
 import zlib
 from datetime import datetime, timezone
@@ -111,6 +112,16 @@ def test_shuffled_chunks_can_be_archived_again_but_incomplete_ones_cannot(manife
         write_archives(gather_records(shuffled.where("chunk_no != 2")), f"{folder}/broken")
 
 
+def test_tasks_get_paths_that_mean_the_same_on_every_machine(spark, folder):
+    chunks = page_chunks(pages_frame(spark, PAGES[:1]), CAPTURED)
+    [(archive, _, _)] = write_archives(chunks, os.path.relpath(folder)).collect()
+    assert archive.startswith(f"file:{folder}/")
+    path = archive.removeprefix("file:")
+    names = [(archive,), (path,), (os.path.relpath(path),), (None,)]
+    read = tuples(read_archives(spark.createDataFrame(names, "archive string")), "archive")
+    assert len(read) == 3 and all(name.startswith("file:/") for name, in read)
+
+
 def resource(size):
     return b"WARC/1.0\r\nwarc-record-id: <urn:x:1>\r\ncontent-length: %d\r\n\r\n" % size
 
