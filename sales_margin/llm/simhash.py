@@ -76,12 +76,14 @@ def drop_near_duplicates(
     """
     _, groups = _grouped(_fingerprinted(documents, shingle_words, text), max_distance)
     keyed = documents.select(F.struct("*").alias("row"), _as_key(_rank(text)))
-    kept = keyed.join(groups.select(_as_key(F.col("first"))), "key", "left_semi")
-    return first_per_group(kept, ["key"], [F.lit(0)]).select("row.*")
+    # Repeats of a row share its key, so each task drops them before the shuffle. The join is an
+    # inner one because Spark would move a semi join, and its shuffle, ahead of that.
+    once = first_per_group(keyed, ["key"], ["key"])
+    return once.join(groups.select(_as_key(F.col("first"))), "key").select("row.*")
 
 
 def _as_key(rank: Column) -> Column:
-    """A plain string, by which a join and a window after it can share one shuffle."""
+    """A plain string, by which a window and a join after it can share one shuffle."""
     return F.concat_ws(" ", rank.text_hash.cast("string"), rank.doc_id.cast("string")).alias("key")
 
 

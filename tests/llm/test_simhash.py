@@ -91,6 +91,17 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
     assert ids == [None, -8, -7, -7, -6, -5, -4, -3, 13, *range(30, 50), 100]
 
 
+def test_a_row_that_repeats_without_end_is_thinned_out_before_the_only_shuffle(spark, as_if_large):
+    repeated = spark.range(3000, numPartitions=4).selectExpr(
+        "nullif(id % 3, 0) AS doc_id", "repeat(concat('word', id % 3, ' '), 9) AS text"
+    )
+    kept = drop_near_duplicates(repeated)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    after, before = plan[: plan.index("Range (")].split("row_number(), 1, Partial")
+    assert (before.count("Exchange"), after.count("Exchange")) == (0, 1)
+    assert tuples(kept, "doc_id") == [(None,), (1,), (2,)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(corpora.documents(spark, [])).collect() == []
 
