@@ -18,9 +18,22 @@ _SECRET_NAME = r"(?i:pass(?:word|wd|phrase)|pwd|secret|token|(?:api|access|secre
 _ASSIGNS = r"(?:=|:(?=[ \t]*\S{0,64}[0-9]))"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _NAME_WORD = r"\p{Lu}[\p{L}\p{M}]{0,30}(?:['’-]\p{Lu}[\p{L}\p{M}]{0,30})?(?<=[\p{Ll}\p{M}])\b"
-_STREET_TYPES = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Terrace"
 _GIVEN, _TITLE = "|".join(GIVEN_NAMES), "|".join(TITLES)
 
+# Words for a street. Those that often mean something else, such as Platz and Plaza, are left out.
+_ENGLISH_STREET = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Terrace"
+_GERMAN_STREET = r"straße|strasse|str\.|gasse|allee"
+_FRENCH_STREET = "[Rr]ue|avenue|boulevard|impasse|chemin"
+_SPANISH_STREET = "[Cc]alle|[Aa]venida|Paseo"
+_PARTICLE = "de|del|des|du|la|las|los"
+_STREET_NAME = rf"(?: (?:{_PARTICLE})){{0,2}}(?: {_NAME_WORD}){{1,3}}"
+# Three digits at most, so that a year is not taken for a house.
+_HOUSE = r"[0-9]{1,3}[a-z]?\b(?![.,][0-9])"
+# The parts of an address that show its type and give nobody away.
+STREET_WORDS = (
+    rf"(?:{_GERMAN_STREET})(?= [0-9])|\b(?:{_FRENCH_STREET}|{_SPANISH_STREET}|{_PARTICLE})\b"
+)
+
 # Group 1 of a pattern is what gets replaced. Where matches overlap, the earlier pattern wins.
 _PATTERNS = [
     (kind, regex.compile(pattern))
@@ -38,10 +51,13 @@ _PATTERNS = [
         ("card", r"\b([0-9]{4}([ -])[0-9]{6}\2[0-9]{4,5})\b"),
         ("ipv6", r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?![\w:]|\.[0-9])"),
         ("ipv4", rf"(?<!\w|[0-9]\.)({_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.[0-9])"),
-        ("address", rf"\b([0-9]{{1,5}}(?: {_NAME_WORD}){{1,3}}) (?:{_STREET_TYPES})\b"),
+        ("address", rf"\b([0-9]{{1,5}}(?: {_NAME_WORD}){{1,3}}) (?:{_ENGLISH_STREET})\b"),
         ("ssn", r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])"),
         ("phone", r"((?:\([0-9]{3}\) ?|\b[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})\b"),
         ("phone", r"(?<!\w)\+(?:[17]|[0-9]{2})((?:[ .()-]{0,2}[0-9]){7,12})\b"),
+        ("address", rf"\b(\p{{Lu}}\p{{Ll}}{{2,30}}(?:{_GERMAN_STREET}) {_HOUSE})"),
+        ("address", rf"\b([0-9]{{1,3}},? (?:{_FRENCH_STREET}){_STREET_NAME})"),
+        ("address", rf"\b((?:{_SPANISH_STREET}){_STREET_NAME},? {_HOUSE})"),
     )
 ]
 _FULL_NAME = regex.compile(
@@ -59,7 +75,8 @@ SIGNS = "|".join(
         r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}",
         r"[0-9](?:[ .()-]{0,2}[0-9]){6}",
         r"[0-9](?:\.[0-9]+){3}|:[0-9A-Fa-f]{0,4}:",
-        rf"[0-9](?: \S+){{1,3}} (?:{_STREET_TYPES})\b",
+        rf"[0-9](?: \S+){{1,3}} (?:{_ENGLISH_STREET})\b",
+        rf"(?:{_GERMAN_STREET}) [0-9]|[0-9],? (?:{_FRENCH_STREET}) |(?:{_SPANISH_STREET}) ",
         rf"(?:{_GIVEN}|{_TITLE})\.? \p{{Lu}}",
     ]
 )

@@ -8,7 +8,13 @@ import unicodedata
 from functools import cache
 from random import Random
 
-from sales_margin.llm.entities import GROUPED_KINDS, KEY_PREFIX, iban_remainder, luhn_remainder
+from sales_margin.llm.entities import (
+    GROUPED_KINDS,
+    KEY_PREFIX,
+    STREET_WORDS,
+    iban_remainder,
+    luhn_remainder,
+)
 from sales_margin.llm.person_names import FEMALE, GENDERED_ENDINGS, GIVEN_NAMES, MALE, SURNAME
 
 # Later attempts give up on the exact length, so that even a crowded format runs out of collisions.
@@ -58,7 +64,7 @@ def invent(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "secret":
         return _secret(value + "0" * longer, random)
     if kind == "address":
-        return _shaped("0" * longer + value, random)
+        return _address(re.sub("(?=[0-9])", "0" * longer, value, count=1), random)
     return _number(kind, value, _shaped(value + "0" * longer, random))
 
 
@@ -69,9 +75,14 @@ def spell_like(mention: str, kind: str, surrogate: str) -> str:
         return "".join([next(rest) if each.isalnum() else each for each in mention] + list(rest))
     if kind == "secret":
         return surrogate
+    if kind == "address":
+        upper = (each.isupper() for each in mention if each.isalpha())
+        return "".join(
+            each.upper() if each.isalpha() and next(upper, False) else each for each in surrogate
+        )
     if mention.isupper():
         return surrogate.upper()
-    return surrogate.title() if kind in (FEMALE, MALE, SURNAME, "address") else surrogate
+    return surrogate.title() if kind in (FEMALE, MALE, SURNAME) else surrogate
 
 
 def _keyed(key: bytes, *subject: object) -> Random:
@@ -95,6 +106,13 @@ def _number(kind: str, value: str, drawn: str) -> str:
     return drawn
 
 
+def _address(value: str, random: Random) -> str:
+    """Another name and house number around the same word for a street."""
+    parts = re.split(f"({STREET_WORDS})", value)
+    parts[::2] = [_shaped(part, random) for part in parts[::2]]
+    return re.sub(r"\b0", random.choice("123456789"), "".join(parts))
+
+
 def _secret(value: str, random: Random) -> str:
     prefix = re.match(f"(?:{KEY_PREFIX})?", value)[0]
     rest = value.removeprefix(prefix)
