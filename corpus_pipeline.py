@@ -13,7 +13,8 @@ from sales_margin.llm.queries import read_corpus_table, surrogate_key, training_
 from sales_margin.llm.simhash import drop_near_duplicates
 from sales_margin.llm.surrogates import replace_entities
 from sales_margin.llm.text_statistics import with_statistics
-from sales_margin.sources.scratch import store
+from sales_margin.sources.files import list_names, put_marker
+from sales_margin.sources.scratch import LoopState, unique_name
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +62,31 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents, storing each result in the shared folder.
+
+    A result is removed once the next is written, so the corpus lies there twice at most.
+    """
+    docs, state = read_corpus_table(spark, sf_dir, "documents"), LoopState()
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = state.store(stage(spark, docs, sf_dir))
+    return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """``run`` with every result kept under ``folder``. Called again, it skips finished stages.
+
+    Each attempt at a stage writes a table of its own, which counts once it has a marker. Nothing
+    is removed, so the folder holds personal data until it is expired. New input needs a new folder.
+    """
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        markers = f"{folder}/{name}/_finished"
+        attempt = min(list_names(spark, markers), default=None)
+        if attempt is None:
+            attempt = unique_name("attempt")
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}/{attempt}")
+            put_marker(spark, f"{markers}/{attempt}")
+        docs = spark.read.parquet(f"{folder}/{name}/{attempt}")
     return docs
 
 

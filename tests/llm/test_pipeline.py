@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from sales_margin.sources.files import exists
 from tests.helpers import tuples
 from tests.llm import corpora
 from tests.llm.test_packing import fills, plain_ids
@@ -91,3 +92,36 @@ def test_a_stage_gives_odd_rows_and_columns_back_unchanged_or_not_at_all(spark,
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, {}, {}, {})).collect() == []
+
+
+def test_a_stored_result_goes_once_the_next_is_written(spark, data_dir, monkeypatch):
+    inputs = []
+
+    def keep_all(spark, docs, sf_dir):
+        inputs.append(docs.inputFiles()[0])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("keep_all", keep_all)] * 3)
+    assert corpus_pipeline.run(spark, data_dir).count() == len(CLEAN | JUNK | PLANTED)
+    assert [exists(spark, path) for path in inputs] == [True, False, False]
+
+
+def test_a_resumed_run_repeats_only_the_stage_that_broke(spark, data_dir, folder, monkeypatch):
+    calls = []
+
+    def drop_junk(spark, docs, sf_dir):
+        calls.append("drop_junk")
+        return docs.where(~F.col("doc_id").isin(*JUNK))
+
+    def break_once(spark, docs, sf_dir):
+        calls.append("break_once")
+        return docs if len(calls) > 2 else docs.where(F.raise_error("text").isNull())
+
+    stages = [("drop_junk", drop_junk), ("break_once", break_once)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run_resumably(spark, data_dir, folder)
+    for _ in range(2):
+        kept = corpus_pipeline.run_resumably(spark, data_dir, folder)
+        assert dict(tuples(kept, "doc_id", "text")) == CLEAN | PLANTED
+    assert calls == ["drop_junk", "break_once", "break_once"]
