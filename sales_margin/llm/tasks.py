@@ -22,6 +22,7 @@ Batches = Iterator[pa.RecordBatch]
 BATCH_BYTES = 1 << 18
 _PENDING_KEYS = 1 << 21
 _BLOCK_BITS = 12
+_ENTRIES_PER_BATCH = 64 << _BLOCK_BITS
 
 
 def batch_udf(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
@@ -135,18 +136,19 @@ def _drained(pending: dict) -> Batches:
 
 
 def _blocks(vector: np.ndarray) -> Batches:
-    filled = np.flatnonzero(vector != 0)
-    parts = np.split(filled, run_starts(filled >> _BLOCK_BITS))[1:]
-    rows = [
-        {
-            "block": int(part[0]) >> _BLOCK_BITS,
-            "places": (part % (1 << _BLOCK_BITS)).astype(np.uint16).tobytes(),
-            "values": vector[part].astype(np.float64).tobytes(),
-        }
-        for part in parts
-    ]
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows)
+    """The non-zero entries, a few blocks at a time, so that a full vector is never copied whole."""
+    for first in range(0, len(vector), _ENTRIES_PER_BATCH):
+        filled = first + np.flatnonzero(vector[first : first + _ENTRIES_PER_BATCH] != 0)
+        rows = [
+            {
+                "block": int(part[0]) >> _BLOCK_BITS,
+                "places": (part % (1 << _BLOCK_BITS)).astype(np.uint16).tobytes(),
+                "values": vector[part].astype(np.float64).tobytes(),
+            }
+            for part in np.split(filled, run_starts(filled >> _BLOCK_BITS))[1:]
+        ]
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
 
 
 def _expose_package() -> None:
