@@ -5,7 +5,14 @@ from typing import NamedTuple
 
 import regex
 
-from sales_margin.llm.person_names import GIVEN_NAMES, SURNAME, TITLES
+from sales_margin.llm.person_names import (
+    ABBREVIATED_TITLES,
+    GIVEN_NAMES,
+    INTRODUCTIONS,
+    PARTICLES,
+    SURNAME,
+    TITLES,
+)
 
 # The openings by which well-known kinds of access keys can be told.
 KEY_PREFIX = r"AKIA|ASIA|AIza|gh[opsur]_|github_pat_|xox[abprs]-|[sr]k_(?:live|test)_|sk-|eyJ"
@@ -18,7 +25,8 @@ _SECRET_NAME = r"(?i:pass(?:word|wd|phrase)|pwd|secret|token|(?:api|access|secre
 _ASSIGNS = r"(?:=|:(?=[ \t]*\S{0,64}[0-9]))"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _NAME_WORD = r"\p{Lu}[\p{L}\p{M}]{0,30}(?:['’-]\p{Lu}[\p{L}\p{M}]{0,30})?(?<=[\p{Ll}\p{M}])\b"
-_GIVEN, _TITLE = "|".join(GIVEN_NAMES), "|".join(TITLES)
+_NAME_PART = rf"(?:(?:{PARTICLES}) )?(?<word>{_NAME_WORD})"
+_GIVEN, _TITLE, _ABBREVIATED = map("|".join, (GIVEN_NAMES, TITLES, ABBREVIATED_TITLES))
 
 # Words for a street. Those that often mean something else, such as Platz and Plaza, are left out.
 _ENGLISH_STREET = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Terrace"
@@ -61,9 +69,9 @@ _PATTERNS = [
     )
 ]
 _FULL_NAME = regex.compile(
-    rf"\b(?:(?<title>{_TITLE})\.? (?!(?:{_TITLE})\b)"
-    rf"(?<word>{_NAME_WORD})(?: (?<word>{_NAME_WORD}))?"
-    rf"|(?:(?<word>{_GIVEN}) ){{1,3}}(?:\p{{Lu}}\. )?(?<word>{_NAME_WORD}))"
+    rf"\b(?:(?:(?<cue>{_ABBREVIATED})\.|(?<cue>{_TITLE}|{INTRODUCTIONS})) (?!(?:{_TITLE})\b)"
+    rf"{_NAME_PART}(?: {_NAME_PART})?"
+    rf"|(?:(?<word>{_GIVEN}) ){{1,3}}(?:\p{{Lu}}\. )?{_NAME_PART})"
 )
 _CAPITALIZED = regex.compile(r"\b\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]++)?")
 
@@ -77,7 +85,7 @@ SIGNS = "|".join(
         r"[0-9](?:\.[0-9]+){3}|:[0-9A-Fa-f]{0,4}:",
         rf"[0-9](?: \S+){{1,3}} (?:{_ENGLISH_STREET})\b",
         rf"(?:{_GERMAN_STREET}) [0-9]|[0-9],? (?:{_FRENCH_STREET}) |(?:{_SPANISH_STREET}) ",
-        rf"(?:{_GIVEN}|{_TITLE})\.? \p{{Lu}}",
+        rf"(?:{_GIVEN}|{_TITLE}|{INTRODUCTIONS})\.? (?:(?:{PARTICLES}) )?\p{{Lu}}",
     ]
 )
 
@@ -94,8 +102,9 @@ class Mention(NamedTuple):
 def find_mentions(text: str) -> list[Mention]:
     """The mentions in a text, in order and without overlap.
 
-    A person is known by a title or a listed given name before a surname. Each part of that name is
-    then also a mention wherever else the text has it, alone or in capitals.
+    A person is known by a title, by words like "my name is", or by a listed given name before a
+    surname. Each part of that name is then also a mention wherever else the text has it, alone or
+    in capitals.
     """
     candidates = [
         (*match.span(1), kind) for kind, pattern in _PATTERNS for match in pattern.finditer(text)
@@ -127,9 +136,9 @@ def _name_parts(text: str) -> dict[str, str]:
     kinds = {}
     for match in _FULL_NAME.finditer(text):
         words = match.captures("word")
-        if match["title"] or len(set(words)) > 1:
+        if match["cue"] or len(set(words)) > 1:
             for word in words:
-                implied = TITLES.get(match["title"]) if word != words[-1] else None
+                implied = TITLES.get(match["cue"]) if word != words[-1] else None
                 kind = GIVEN_NAMES[word][0] if word in GIVEN_NAMES else implied or SURNAME
                 kinds.setdefault(word.lower(), kind)
     return kinds

@@ -34,6 +34,16 @@ TITLES = {
     **dict.fromkeys("Mr Sir Herr Monsieur Señor Sr Господин Κύριος".split(), MALE),
     **dict.fromkeys("Dr Prof Доктор".split()),
 }
+# After any other title, a full stop ends the sentence.
+ABBREVIATED_TITLES = "Mrs Ms Mme Sra Mr Sr Dr Prof".split()
+
+# How people give their own name in English, German, French, Spanish and Russian.
+INTRODUCTIONS = (
+    "[Mm]y name is|[Mm]ein Name ist|[Jj]e m['’]appelle|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут"
+)
+
+# The small words that a surname may open with. They stay, as they identify nobody.
+PARTICLES = "van der|van den|van|von|de la|del|de|da|di|du"
 
 # Endings that show the gender of a surname's bearer, longest first.
 GENDERED_ENDINGS = (

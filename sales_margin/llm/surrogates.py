@@ -3,7 +3,7 @@
 A stand-in follows from the entity and a secret key, so all mentions of one entity agree, in every
 document and spelling, without any lookup. What needs the whole corpus is the check that no two
 entities share a stand-in and that none is some other entity's real value. The few that fail it draw
-again, and only those are joined back to their documents.
+again, as do names whose gender only other documents tell. Only those are joined back.
 """
 
 from functools import reduce
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sales_margin.functions.columns import column
 from sales_margin.llm.arrays import struct_array
 from sales_margin.llm.entities import SIGNS, find_mentions
-from sales_margin.llm.person_names import FEMALE, MALE
+from sales_margin.llm.person_names import FEMALE, MALE, SURNAME
 from sales_margin.llm.rows import text_of, unpacked
 from sales_margin.llm.surrogate_forms import invent, spell_like
 from sales_margin.llm.tasks import Batches, batch_udf, map_batches
@@ -57,12 +57,7 @@ def replace_entities(documents: DataFrame, key: bytes, text: str = "text") -> Da
             "row_key bigint, kind string, value string",
         )
     )
-    redrawn = assign_surrogates(mentions, key).where(F.col("attempt") > 0).drop("surrogate")
-    redraws = store(
-        join_lookup(mentions, redrawn, _ENTITY, "inner")
-        .groupBy("row_key")
-        .agg(F.collect_set(F.struct(*_ENTITY, "attempt")).alias("redraws"))
-    )
+    redraws = store(_redraws(mentions, key))
     rewrite = batch_udf(lambda texts, drawn: _rewritten(texts, drawn, key), _REWRITTEN)
     done = join_lookup(keyed, redraws, ["row_key"]).select(
         "row", rewrite(F.make_valid_utf8(original), "redraws").alias("new")
@@ -99,6 +94,31 @@ def assign_surrogates(mentions: DataFrame, key: bytes) -> DataFrame:
     return reduce(DataFrame.unionByName, settled)
 
 
+def _redraws(mentions: DataFrame, key: bytes) -> DataFrame:
+    """For each ``row_key``, the entities whose stand-in its text alone does not decide.
+
+    "Dr" tells no gender where "Ms" does. For both to name one person, a name without a gender takes
+    the one that most other documents give it.
+    """
+    genders = store(
+        mentions.where(F.col("kind").isin(FEMALE, MALE))
+        .groupBy("value")
+        .agg(F.mode("kind", deterministic=True).alias("gender"))
+        .withColumn("kind", F.lit(SURNAME))
+    )
+    resolved = join_lookup(mentions, genders, _ENTITY).withColumns(
+        {"found_as": F.col("kind"), "kind": F.coalesce("gender", "kind")}
+    )
+    redrawn = assign_surrogates(resolved, key).where(F.col("attempt") > 0).drop("surrogate")
+    return (
+        join_lookup(resolved, redrawn, _ENTITY)
+        .where(F.col("attempt").isNotNull() | F.col("gender").isNotNull())
+        .fillna({"attempt": 0})
+        .groupBy("row_key")
+        .agg(F.collect_set(F.struct("found_as", *_ENTITY, "attempt")).alias("redraws"))
+    )
+
+
 def _drawn(key: bytes, attempt: int) -> Column:
     def draw(kinds: pa.Array, values: pa.Array) -> pa.Array:
         entities = zip(kinds.to_pylist(), values.to_pylist())
@@ -130,10 +150,14 @@ def _rewritten(texts: pa.Array, redraws: pa.Array, key: bytes) -> pa.Array:
     new_texts, spans = [None] * len(texts), [[] for _ in range(len(texts))]
     for row in _suspects(texts):
         old = texts[row].as_py()
-        attempts = {(it["kind"], it["value"]): it["attempt"] for it in redraws[row].as_py() or []}
+        redrawn = {
+            (it["found_as"], it["value"]): (it["kind"], it["attempt"])
+            for it in redraws[row].as_py() or []
+        }
         parts, copied, growth = [], 0, 0
-        for start, stop, kind, value in find_mentions(old):
-            surrogate = invent(key, kind, value, attempts.get((kind, value), 0))
+        for start, stop, found_as, value in find_mentions(old):
+            kind, attempt = redrawn.get((found_as, value), (found_as, 0))
+            surrogate = invent(key, kind, value, attempt)
             spelled = spell_like(old[start:stop], kind, surrogate)
             spans[row].append((kind, start + growth, start + growth + len(spelled)))
             parts += [old[copied:start], spelled]
