@@ -14,10 +14,12 @@ that text. It starts afresh for every text, so no score depends on which texts c
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
+from math import log
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,7 @@ from sales_margin.llm.arrays import (
     struct_array,
 )
 from sales_margin.llm.calibration import sigmoid
+from sales_margin.llm.memo import ArrayMemo
 from sales_margin.llm.rows import text_of, with_fields
 from sales_margin.llm.tasks import Batches, count_keys, sum_vectors, text_udf
 from sales_margin.sources.scratch import store
@@ -50,13 +53,11 @@ _LARGEST_ODDS = 12
 _KNOTS = 2 * _LARGEST_ODDS + 2
 _SUREST_ODDS = 15
 _GRAMS_PER_UPDATE = 256
-_GRAMS_PER_LOOKUP = 4096
-_BLOCKS_PER_LOOKUP = 2048
-_TEXT_BYTES = 1 << 20
+_BLOCKS_PER_LOOKUP = 384
+_TEXT_BYTES = 1 << 21
 # Remembered log-odds are whole multiples of this.
 _ODDS_UNIT = np.float32(1 / 256)
 _MEMO_BITS = 20
-_MEMO_ENTRY = np.dtype([("gram", np.int64), ("odds", np.int16, (1 + len(SHORT_CONTEXTS), 8))])
 _SHIFTS = np.arange(7, -1, -1)
 
 
@@ -158,19 +159,19 @@ class ContextModel:
         weights[0] = 1
         # Costs are counted from even odds, which is what pads a last block and so changes nothing.
         bits = 8.0 * np.diff(bounds)
+        block_from = sliding_window_view(np.pad(grams, (0, ADAPTATION_BYTES)), ADAPTATION_BYTES)
         for first in range(0, len(rows), _BLOCKS_PER_LOOKUP):
             turn, row = (each[first : first + _BLOCKS_PER_LOOKUP] for each in (turns, rows))
-            places = (bounds[row] + turn * ADAPTATION_BYTES)[:, None] + np.arange(ADAPTATION_BYTES)
-            inputs = self.odds_of_bits(grams.take(places.ravel(), mode="clip"))
-            inputs[:, (places >= bounds[row + 1, None]).ravel()] = 0
+            starts = bounds[row] + turn * ADAPTATION_BYTES
+            inputs = self.odds_of_bits(block_from[starts].ravel())
+            padding = np.maximum(starts + ADAPTATION_BYTES - bounds[row + 1], 0)
+            inputs[:, ranges(np.arange(1, len(row) + 1) * ADAPTATION_BYTES - padding, padding)] = 0
             inputs = inputs.reshape(len(weights), len(row), -1)
-            for start, stop in pairwise([*run_starts(turn), len(turn)]):
-                own, seen = row[start:stop], inputs[:, start:stop]
-                odds = np.einsum("it,itb->tb", weights[:, own], seen)
-                against = np.exp(-odds.clip(-_SUREST_ODDS, _SUREST_ODDS))
-                surprise = against + 1
-                bits[own] += np.log(surprise / 2).sum(axis=1, dtype=float) / np.log(2)
-                weights[:, own] += rate * np.einsum("tb,itb->it", against / surprise, seen)
+            for start, stop in pairwise([*run_starts(turn).tolist(), len(turn)]):
+                own = row[start:stop]
+                cost, descent = _mixed_blocks(weights[:, own], inputs[:, start:stop])
+                bits[own] += cost
+                weights[:, own] += rate * descent
         return struct_array(score=-bits * np.log10(2), bits_per_byte=bits / np.diff(bounds))
 
     def odds_of_bits(self, grams: np.ndarray) -> np.ndarray:
@@ -178,25 +179,22 @@ class ContextModel:
 
         Those of grams met lately are remembered and not computed again.
         """
-        entries = self._memo.take(_memo_places(grams))
-        missed = np.flatnonzero(entries["gram"] != grams)
-        distinct, places = np.unique(grams[missed], return_inverse=True)
-        computed = np.empty(len(distinct), _MEMO_ENTRY)
-        computed["gram"] = distinct
-        for start in range(0, len(distinct), _GRAMS_PER_LOOKUP):
-            some = distinct[start : start + _GRAMS_PER_LOOKUP]
-            made = self.mixer.predict(self.counts.take(self.contexts.slots(some), 0), some)
-            of_one = np.vstack([made.odds, made.inputs.take(SHORT_CONTEXTS, 0, mode="clip")])
-            odds = of_one.clip(-_SUREST_ODDS, _SUREST_ODDS) * (2 * _bits(some) - 1)
-            units = np.rint(odds / _ODDS_UNIT).reshape(-1, len(some), 8)
-            computed["odds"][start : start + len(some)] = units.swapaxes(0, 1)
-        self._memo.put(_memo_places(distinct), computed)
-        entries.put(missed, computed.take(places))
-        return np.multiply(entries["odds"].swapaxes(0, 1), _ODDS_UNIT, order="C")
+        # The eight odds of a byte move as one item, which is far faster than one by one.
+        by_input = np.ascontiguousarray(self._memo(grams).view("V16").swapaxes(0, 1))
+        odds = by_input.view(np.int16).astype(np.float32)
+        odds *= _ODDS_UNIT
+        return odds
+
+    def _odds_in_units(self, grams: np.ndarray) -> np.ndarray:
+        made = self.mixer.predict(self.counts.take(self.contexts.slots(grams), 0), grams)
+        of_one = np.vstack([made.odds, made.inputs.take(SHORT_CONTEXTS, 0, mode="clip")])
+        odds = of_one.clip(-_SUREST_ODDS, _SUREST_ODDS) * (2 * _bits(grams) - 1)
+        units = np.rint(odds / _ODDS_UNIT).reshape(-1, len(grams), 8)
+        return units.swapaxes(0, 1).astype(np.int16, order="C")
 
     @cached_property
-    def _memo(self) -> np.ndarray:
-        return np.full(1 << _MEMO_BITS, -1, _MEMO_ENTRY)
+    def _memo(self) -> ArrayMemo:
+        return ArrayMemo(self._odds_in_units, _MEMO_BITS)
 
 
 def fit_context_model(
@@ -235,6 +233,18 @@ def with_code_length(documents: DataFrame, model: ContextModel, text: str = "tex
     return with_fields(documents, score(text_of(text)))
 
 
+def _mixed_blocks(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each block costs beyond one bit per bit, and the change of weights that lowers that."""
+    against = np.einsum("it,itb->tb", -weights, inputs)
+    np.exp(against.clip(-_SUREST_ODDS, _SUREST_ODDS, out=against), out=against)
+    surprise = against + 1
+    against /= surprise
+    # Four bits share one logarithm. The product of more could overflow.
+    by_four = surprise.reshape(len(surprise), 4, -1).prod(axis=1)
+    cost = np.log(by_four / 2**4).sum(axis=1, dtype=float) / log(2)
+    return cost, np.einsum("tb,itb->it", against, inputs)
+
+
 def _slot_counts(grams: DataFrame, contexts: Contexts) -> np.ndarray:
     cells = 2 * sum(contexts.sizes)
 
@@ -287,8 +297,3 @@ def _bits(grams: np.ndarray) -> np.ndarray:
 def _bits_so_far(grams: np.ndarray) -> np.ndarray:
     """For each of those bits, the ones before it in the byte, behind a leading 1."""
     return ((grams[:, None] & 0xFF | 0x100) >> _SHIFTS + 1).ravel()
-
-
-def _memo_places(grams: np.ndarray) -> np.ndarray:
-    spread = grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return (spread >> np.uint64(64 - _MEMO_BITS)).view(np.int64)
