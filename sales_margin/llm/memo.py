@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 import numpy as np
 
-_SLOTS_PER_RESULT_BITS = 2
 # Odd, so that no two keys have the same product: 2 ** 64 over the golden ratio.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -21,7 +20,7 @@ class ArrayMemo:
         example = function(np.zeros(1, np.int64))
         self._function = function
         self._results = np.empty((1 << bits, *example.shape[1:]), example.dtype)
-        self._slot_bits = bits + _SLOTS_PER_RESULT_BITS
+        self._slot_bits = bits + 1
         self._slots = np.empty(1 << self._slot_bits, np.uint64)
         self._forget()
 

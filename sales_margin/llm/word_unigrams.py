@@ -23,8 +23,8 @@ from sales_margin.sources.scratch import store
 COMMON_WORDS = 1 << 18
 COMMON_WORD_BYTES = 64
 
-# Large, because Arrow hashes the common words anew for every batch.
-_TEXT_BYTES = 1 << 23
+_COUNTED_BYTES = 1 << 23
+_SCORED_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ def fit_unigrams(documents: DataFrame, text: str = "text") -> UnigramModel:
     """Count the tokens of all documents. A null text has the end token alone."""
 
     def count(batches: Batches) -> Batches:
-        for batch in smaller_batches(batches, _TEXT_BYTES):
+        for batch in smaller_batches(batches, _COUNTED_BYTES):
             words, _ = _words(batch["text"])
             yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
 
@@ -67,7 +67,7 @@ def unigram_scores(
     look_up = text_udf(
         lambda texts: _look_up(texts, common.value),
         "words bigint, known bigint, log_counts double, others array<string>",
-        _TEXT_BYTES,
+        _SCORED_BYTES,
     )
     kept = [column(name) for name in documents.columns if name.lower() != text.lower()]
     looked_up = store(
