@@ -5,13 +5,15 @@ own options adds to that share. Those gains are learned for any two options ever
 however rare. Most are too small to matter, which leaves a sparse table to join the orders to.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_margin.operators.baskets import count_pairs, fitted_options
+from sales_margin.operators.baskets import WIDE_BASKET, count_pairs, fitted_options
 from sales_margin.operators.joins import join_lookup
 from sales_margin.operators.ordered import number_rows, top_per_group
-from sales_margin.sources.scratch import store
+from sales_margin.sources.scratch import store, store_bulk
 from sales_margin.sources.tables import read_table
 
 # Evidence from fewer orders than this counts for little.
@@ -19,8 +21,11 @@ SHRINKAGE = 100
 # An option can add this much to at most 50 others for each further option in its mean order.
 LEAST_GAIN = 0.02
 
-# The place before that of the most popular option, from which every vehicle's search sets out.
-_START = -1
+# An ordered option turns into many pairs and candidates, so a task takes only this many.
+ITEMS_PER_TASK = 125_000
+# The links of at most so many popular options go to every task, and at most so many links.
+BROADCAST_PLACES = 10_000
+BROADCAST_LINKS = 200_000
 
 
 def first_orders(sales: DataFrame) -> DataFrame:
@@ -38,43 +43,38 @@ def make_offers(orders: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` best options for each vehicle among those in ``orders`` that it lacks.
 
     Of the options without a gain, only the most popular ones that a vehicle lacks can be among its
-    best. Each of those lies at most ``count`` places behind the start of the list or behind an
-    option that the vehicle has, so the same join finds them.
+    best. Those lie within as many places from the top as it has options, plus ``count``. So each
+    vehicle also sets out from the negated number of its options, which links to those places.
     """
-    orders = store(orders)
-    vehicles = store(orders.groupBy("vin").agg(F.count("*").alias("owned")))
+    orders = store_bulk(orders)
+    cores = orders.sparkSession.sparkContext.defaultParallelism
+    tasks = max(orders.count() // ITEMS_PER_TASK, cores)
+    vehicles = store_bulk(orders.groupBy("vin").agg(F.count("*").alias("owned")))
+    wide = store(vehicles.where(F.col("owned") > WIDE_BASKET))
     popularity = orders.groupBy("options_code").agg((-F.count("*")).alias("rarity"))
     options = store(
         number_rows(popularity, ["rarity", "options_code"], "place")
         .withColumn("orders", -F.col("rarity"))
         .withColumn("share", F.col("orders") / max(vehicles.count(), 1))
     )
-    placed = store(join_lookup(orders, options, ["options_code"]).select("vin", "place"))
-
-    start = F.lit(_START).cast("bigint").alias("place")
-    place, offer = F.col("place"), F.col("offer")
-    behind = (
-        options.select(place)
-        .unionByName(orders.sparkSession.range(1).select(start))
-        .withColumn("offer", F.explode(F.sequence(place, place + count)))
-    )
-    links = join_lookup(
-        _gains(placed, vehicles, options).unionByName(behind, allowMissingColumns=True),
-        options.select(place, "share"),
-        {"offer": "place"},
-        "inner",
-    )
-    origins = placed.unionByName(vehicles.select("vin", start))
-    candidates = (
-        join_lookup(origins, store(links), ["place"], "inner")
-        .groupBy("vin", offer)
-        .agg(
-            F.round(F.max("share") + F.coalesce(F.sum("gain"), F.lit(0)), 9).alias("score"),
-            F.bool_or(place == offer).alias("owned"),
-        )
-        .where(~F.col("owned"))
-    )
-    best = top_per_group(candidates, ["vin"], [F.desc("score"), offer], count, "offer_rank")
+    placed = store_bulk(join_lookup(orders, options, ["options_code"]).select("vin", "place"))
+
+    place = F.col("place")
+    starts = vehicles.select("vin", (-F.col("owned")).alias("place"))
+    top_places = F.explode(F.sequence(F.lit(0), count - place - 1))
+    popular = starts.select(place).distinct().withColumn("offer", top_places)
+    gainless = popular.unionByName(options.select(place, place.alias("offer")))
+    gains = _gains(placed, wide, options, tasks)
+    every_link = gains.unionByName(gainless, allowMissingColumns=True)
+    shares = options.select(place, "share")
+    links = store(join_lookup(every_link, shares, {"offer": "place"}, "inner"))
+
+    origins = placed.unionByName(starts)
+    gathered = _links_by_vehicle(join_lookup(origins, wide, ["vin"], "left_anti"), links, tasks)
+    # A wide order may reach every link there is, so its links stay spread over the tasks.
+    wide_origins = join_lookup(origins, wide, ["vin"], "left_semi")
+    spread = join_lookup(wide_origins, links, ["place"], "inner")
+    best = _best_offers(gathered, count).unionByName(_best_offers(spread, count))
     named = join_lookup(best, options, {"offer": "place"})
     return named.select("vin", "offer_rank", "options_code")
 
@@ -84,11 +84,49 @@ def recommend_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return make_offers(first_orders(read_table(spark, data_dir, "option_sales")))
 
 
-def _gains(placed: DataFrame, vehicles: DataFrame, options: DataFrame) -> DataFrame:
+def _links_by_vehicle(origins: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
+    """The links from each place of an ordinary vehicle, all of a vehicle in one of ``tasks``.
+
+    Most come from a few popular places. Those are added after the shuffle, and the others before.
+    """
+    place, link = F.col("place"), F.struct("offer", "share", "gain")
+    leading = links.where(place.between(-WIDE_BASKET, BROADCAST_PLACES - 1))
+    sizes = dict(sorted(leading.groupBy(place).count().collect()))
+    totals = zip(sizes, accumulate(sizes.values()))
+    cut = next((at for at, total in totals if total > BROADCAST_LINKS), BROADCAST_PLACES)
+    common = leading.where(place < cut).select(place, link.alias("common"))
+    rare = links.where(place >= cut).select(place, link.alias("rare"))
+    gathered = (
+        join_lookup(origins.where(place >= cut), rare, ["place"], "inner")
+        .unionByName(origins.where(place < cut), allowMissingColumns=True)
+        .repartition(tasks, "vin")
+    )
+    linked = join_lookup(gathered, F.broadcast(common), ["place"])
+    return linked.withColumn("link", F.coalesce("common", "rare")).select("vin", place, "link.*")
+
+
+def _best_offers(linked: DataFrame, count: int) -> DataFrame:
+    """Of the places that a vehicle's links lead to, the ``count`` best that it lacks."""
+    offer = F.col("offer")
+    candidates = (
+        linked.groupBy("vin", offer)
+        .agg(
+            F.round(F.max("share") + F.coalesce(F.sum("gain"), F.lit(0)), 9).alias("score"),
+            F.bool_or(F.col("place") == offer).alias("owned"),
+        )
+        .where(~F.col("owned"))
+        # VINs start alike, which makes them slow to sort by.
+        .withColumn("vin_hash", F.xxhash64("vin"))
+    )
+    order = [F.desc("score"), offer]
+    return top_per_group(candidates, ["vin_hash", "vin"], order, count, "offer_rank")
+
+
+def _gains(placed: DataFrame, wide: DataFrame, options: DataFrame, tasks: int) -> DataFrame:
     """How much likelier the option at ``place`` makes the one at ``offer``, where that matters."""
     both_ways = F.stack(F.lit(2), "one", "other", "other", "one").alias("place", "offer")
     together = (
-        count_pairs(placed, "place", vehicles)
+        count_pairs(placed, "place", wide, tasks=tasks)
         .where(F.col("both_count") >= LEAST_GAIN * SHRINKAGE)
         .select(both_ways, "both_count")
     )

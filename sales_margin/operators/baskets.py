@@ -30,14 +30,19 @@ def option_lists(common_items: DataFrame) -> DataFrame:
 
 
 def count_pairs(
-    items: DataFrame, item: str, sizes: DataFrame, tile_items: int = WIDE_BASKET
+    items: DataFrame,
+    item: str,
+    sizes: DataFrame,
+    tile_items: int = WIDE_BASKET,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The exact ``both_count`` of vehicles for any two items that share one, ``one`` < ``other``.
 
     ``items`` has distinct rows of ``vin`` and ``item``, and ``sizes`` says how many are ``owned``
     by at least the wide vehicles. Those are dealt into tiles of about ``tile_items``, and each two
     tiles meet in a cell of their own, which spreads the work and never changes the result. Pairs
-    are summed within the task that meets them; only their counts are shuffled.
+    are summed within the task that meets them; only their counts are shuffled. ``tasks`` fixes the
+    number of those tasks, which Spark would otherwise size by the items and not by their pairs.
     """
     tiled = sizes.select("vin", F.ceil(F.col("owned") / tile_items).alias("tiles"))
     tiles = F.coalesce("tiles", F.lit(1))
@@ -51,7 +56,7 @@ def count_pairs(
         .withColumn("own", F.pmod(F.xxhash64(item), tiles))
         .withColumn("met", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .withColumns({"low": F.least("own", "met"), "high": F.greatest("own", "met")})
-        .repartition(*cell)
+        .repartition(*([tasks] if tasks else []), *cell)
         .groupBy(*cell)
         .agg(items_of("low").alias("ones"), items_of("high").alias("others"))
         .withColumn("one", F.explode("ones"))
