@@ -6,16 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_margin.functions.fingerprints import FILING
+from sales_margin.functions.fingerprints import FILING, with_filing
 from sales_margin.jobs.incremental import REFRESH_FROM
 from sales_margin.operators.arrivals import unseen_sales
 from sales_margin.operators.costing import apply_costs, first_costs
-from sales_margin.operators.joins import join_lookup
+from sales_margin.operators.joins import join_lookup, join_skewed
 from sales_margin.operators.ordered import number_rows
 from sales_margin.operators.vehicle_lines import LINE_DETAILS, with_vehicle_line
-from sales_margin.schemas import ENRICHED_SALE
+from sales_margin.schemas import ENRICHED_SALE, SALE, conform
 from sales_margin.sources.batch_tables import BatchTable
-from sales_margin.sources.scratch import new_folder, store
+from sales_margin.sources.scratch import new_folder, store, store_bulk
 from sales_margin.sources.tables import read_table
 
 # Each dimension with the column of a sale that names its members.
@@ -47,11 +47,10 @@ class SalesMart:
         """
         if self.facts.holds(load_id):
             return 0
-        new = store(apply_costs(unseen_sales(sales, self.facts.read()), first_costs(cost_sheet)))
+        unseen = unseen_sales(sales, self.facts.read()).select(*SALE)
+        new = store_bulk(apply_costs(unseen, first_costs(cost_sheet), like=conform(sales, SALE)))
         self._add_members(load_id, new, vehicle_lines)
-        facts = new
-        for name, member in DIMENSIONS.items():
-            facts = join_lookup(facts, self.dimension(name).read(), [member])
+        facts = with_filing(self._with_dimensions(new, DIMENSIONS))
         expected = new.count()
 
         def check(written: DataFrame) -> None:
@@ -63,21 +62,26 @@ class SalesMart:
 
     def read(self) -> DataFrame:
         """Every fact with its keys and the values of its members."""
-        rows = self.facts.read()
-        for name in DIMENSIONS:
-            rows = join_lookup(rows, self.dimension(name).read(), [f"{name}_key"])
+        rows = self._with_dimensions(self.facts.read(), dict(zip(DIMENSIONS, _KEYS)))
         return rows.select(*_KEYS, *ENRICHED_SALE, *LINE_DETAILS)
 
     @property
     def facts(self) -> BatchTable:
         columns = {**_KEYS, **_MEASURES, **FILING}
-        return BatchTable(self.spark, f"{self.root}/facts", columns, partitioned_by=["sale_month"])
+        return BatchTable(self.spark, f"{self.root}/facts", columns, ["sale_month"], gathered=False)
 
     def dimension(self, name: str) -> BatchTable:
         values = [DIMENSIONS[name], *(LINE_DETAILS if name == "model" else ())]
         columns = {f"{name}_key": "bigint", **dict.fromkeys(values, "string")}
         return BatchTable(self.spark, f"{self.root}/{name}", columns)
 
+    def _with_dimensions(self, stored: DataFrame, on: dict[str, str]) -> DataFrame:
+        """Join each dimension by the column named for it. Only the vehicles move every row."""
+        rows = stored
+        for name in ("option", "model"):
+            rows = join_skewed(rows, self.dimension(name).read(), [on[name]], like=stored)
+        return join_lookup(rows, self.dimension("vehicle").read(), [on["vehicle"]])
+
     def _add_members(self, load_id: int, sales: DataFrame, vehicle_lines: DataFrame) -> None:
         """Number the new members of all dimensions together, from above the highest key in use."""
 

@@ -1,7 +1,12 @@
 """How much the jobs shuffle, write and give to one task, on sales made up for the tests."""
 
+import pytest
+
+from sales_margin.jobs.mart import SalesMart
 from sales_margin.models import offers
-from tests.helpers import tuples
+from sales_margin.operators import joins
+from sales_margin.sources.tables import read_table, table_path
+from tests.helpers import at, frame, sale, sales_frame, sheet_frame, tuples
 
 SALES = 1200
 
@@ -33,3 +38,53 @@ def test_candidate_offers_are_ranked_where_they_arise(spark, monkeypatch):
     assert shuffled_rows(best) < 2 * len(rows)
     monkeypatch.setattr(offers, "BROADCAST_LINKS", 100)
     assert tuples(offers.make_offers(orders)) == tuples(best)
+
+
+@pytest.fixture(scope="module")
+def data_dir(spark, tmp_path_factory):
+    """Distinct sales of 20 vehicles and 7 options over four months, in 12 files."""
+    folder = tmp_path_factory.mktemp("movement")
+    rows = (
+        sale(vin=f"v{n % 20}", options_code="ABCDEFG"[n % 7], sold_at=at(hours=2 * n))
+        for n in range(SALES)
+    )
+    sales_frame(spark, *rows).repartition(12).write.parquet(table_path(folder, "option_sales"))
+    lines = ("A", "K412", 100), ("B", "N268", 200)
+    sheet_frame(spark, *lines).write.parquet(table_path(folder, "option_costs"))
+    return str(folder)
+
+
+@pytest.fixture
+def sales(spark, data_dir):
+    return read_table(spark, data_dir, "option_sales")
+
+
+@pytest.fixture
+def sheet(spark, data_dir):
+    return read_table(spark, data_dir, "option_costs")
+
+
+@pytest.fixture
+def rows_and_lookup(spark):
+    keys = ["hot"] * 50 + [None] * 20 + ["unlisted"] * 10 + ["long" * 99] * 30 + ["", *"abcdef"]
+    rows = spark.createDataFrame([(key, 1) for key in keys], "key string, size int")
+    entries = [("hot", 1), (None, 2), ("long" * 99, 3), ("", 4), ("a", None), ("unsold", 5)]
+    return rows, spark.createDataFrame(entries, "key string, value int")
+
+
+def test_a_skewed_join_matches_frequent_and_rare_keys_alike(
+    as_if_large, rows_and_lookup, monkeypatch
+):
+    rows, lookup = rows_and_lookup
+    monkeypatch.setattr(joins, "FREQUENT_KEYS", 3)
+    joined = joins.join_skewed(rows, lookup, ["key"], like=rows)
+    assert shuffled_rows(joined) == 37 + 6
+    assert tuples(joined) == tuples(joins.join_lookup(rows, lookup, ["key"]))
+
+
+def test_the_facts_of_the_mart_are_shuffled_for_one_dimension_only(
+    spark, as_if_large, folder, sales, sheet
+):
+    mart = SalesMart(spark, folder)
+    assert mart.load(0, sales, sheet, frame(spark, "vehicle_lines", [])) == SALES
+    assert shuffled_rows(mart.read()) < 1.1 * SALES
