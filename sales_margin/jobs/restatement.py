@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from sales_margin.functions.amounts import outlier_direction
 from sales_margin.operators.cleaning import clean, paid, with_model_code
 from sales_margin.operators.costing import DEFAULT_RULE, first_costs
-from sales_margin.operators.joins import join_lookup
+from sales_margin.operators.joins import join_skewed, join_sparse
 from sales_margin.operators.ordered import scan_in_order, sum_before
 from sales_margin.plans.cost_audits import find_cost_outliers, list_missing_costs
 from sales_margin.plans.price_audits import OUTLIER_FACTOR, match_refunds, usual_prices
 from sales_margin.schemas import COST_TO_SALE, SALE, SALE_COST_KEY
-from sales_margin.sources.scratch import new_folder, store
+from sales_margin.sources.scratch import new_folder, store, store_bulk
 from sales_margin.sources.tables import read_table, write_table
 
 # Where a corrected cost may come from, best first, with the column that an audit gives it in.
@@ -39,8 +39,8 @@ def corrected_sales(raw_sales: DataFrame, sales: DataFrame, cost_sheet: DataFram
     slipped cost gives way to its option's median, and a missing one to a line of the sheet that
     matches but for case or padding.
     """
-    judged = join_lookup(sales, store(_refunded(raw_sales, sales)), list(SALE))
-    judged = join_lookup(judged, store(_findings(sales, cost_sheet)), SALE_COST_KEY)
+    judged = join_sparse(sales, store(_refunded(raw_sales, sales)), list(SALE))
+    judged = join_skewed(judged, store(_findings(sales, cost_sheet)), SALE_COST_KEY, like=sales)
 
     price = F.col("sales_price")
     is_suspect = outlier_direction(price, F.col("median_price"), OUTLIER_FACTOR).isNotNull()
@@ -63,8 +63,8 @@ def restate(raw_sales: DataFrame, cost_sheet: DataFrame, output: str) -> Restate
     Raises:
         RuntimeError: if the two tables do not add up to the published sales.
     """
-    sales = store(with_model_code(clean(paid(raw_sales.select(*SALE)))))
-    corrected = store(corrected_sales(raw_sales.select(*SALE), sales, cost_sheet))
+    sales = store_bulk(with_model_code(clean(paid(raw_sales.select(*SALE)))))
+    corrected = store_bulk(corrected_sales(raw_sales.select(*SALE), sales, cost_sheet))
     is_kept = F.col("status") == "kept"
     kept = write_table(corrected.where(is_kept), f"{output}/kept")
     quarantined = write_table(corrected.where(~is_kept), f"{output}/quarantine")
@@ -83,9 +83,10 @@ def restate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _refunded(raw_sales: DataFrame, sales: DataFrame) -> DataFrame:
     """Of each booking that has matched refunds, as many sales as those, the earliest first."""
-    matches = match_refunds(raw_sales).withColumnRenamed("amount", "sales_price")
+    price = F.col("amount").cast(sales.schema["sales_price"].dataType)
+    matches = match_refunds(raw_sales).withColumn("sales_price", price)
     counts = store(matches.select(*_BOOKING, "matched_count"))
-    booked = join_lookup(sales, counts, _BOOKING, "inner")
+    booked = join_sparse(sales, counts, _BOOKING, "inner")
     nulls_last = {f"no_{name}": F.col(name).isNull() for name in _REFUND_ORDER}
     order = [name for pair in zip(nulls_last, _REFUND_ORDER) for name in pair]
     counted = booked.withColumns({**nulls_last, "one": F.lit(1)})

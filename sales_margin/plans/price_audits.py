@@ -12,7 +12,7 @@ from sales_margin.operators.cleaning import (
     with_known_vehicle,
     with_model_code,
 )
-from sales_margin.operators.joins import join_lookup
+from sales_margin.operators.joins import join_lookup, join_sparse
 from sales_margin.operators.ordered import exact_medians, scan_in_order, sum_before
 from sales_margin.plans.costing import paid_sales
 from sales_margin.schemas import SALE_COST_KEY
@@ -106,7 +106,7 @@ def match_refunds(sales: DataFrame) -> DataFrame:
     )
     refunded = store(booked.where(price < 0).select(*_BOOKING).distinct())
     instants = (
-        drop_copies(join_lookup(booked, refunded, _BOOKING, "left_semi"))
+        drop_copies(join_sparse(booked, refunded, _BOOKING, "left_semi"))
         .groupBy(*_BOOKING, "sold_at")
         .agg(F.count_if(price > 0).alias("sales"), F.count_if(price < 0).alias("refunds"))
         .withColumn("net", F.col("sales") - F.col("refunds"))

@@ -3,8 +3,11 @@
 import pytest
 
 from sales_margin.jobs.mart import SalesMart
+from sales_margin.jobs.restatement import corrected_sales
 from sales_margin.models import offers
 from sales_margin.operators import joins
+from sales_margin.plans import costing
+from sales_margin.sources.scratch import store
 from sales_margin.sources.tables import read_table, table_path
 from tests.helpers import at, frame, sale, sales_frame, sheet_frame, tuples
 
@@ -88,3 +91,19 @@ def test_the_facts_of_the_mart_are_shuffled_for_one_dimension_only(
     mart = SalesMart(spark, folder)
     assert mart.load(0, sales, sheet, frame(spark, "vehicle_lines", [])) == SALES
     assert shuffled_rows(mart.read()) < 1.1 * SALES
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_a_sparse_join_is_exact_with_a_filter_of_one_word(
+    as_if_large, rows_and_lookup, monkeypatch, how
+):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    expected = tuples(joins.join_lookup(*rows_and_lookup, ["key"], how))
+    assert tuples(joins.join_sparse(*rows_and_lookup, ["key"], how)) == expected
+
+
+def test_corrections_leave_most_sales_in_place(spark, as_if_large, data_dir, sales, sheet):
+    raw = sales.unionByName(sales_frame(spark, sale(sales_price=-1000.0, sold_at=at(200))))
+    corrected = corrected_sales(raw, store(costing.paid_sales(spark, data_dir)), sheet)
+    assert shuffled_rows(corrected) < 0.1 * SALES
+    assert tuples(corrected, "status") == [("kept",)] * (SALES - 1) + [("refunded",)]
