@@ -1,5 +1,7 @@
 """How much the jobs shuffle, write and give to one task, on sales made up for the tests."""
 
+import gzip
+
 import pytest
 
 from sales_margin.jobs.mart import SalesMart
@@ -7,6 +9,7 @@ from sales_margin.jobs.restatement import corrected_sales
 from sales_margin.models import offers
 from sales_margin.operators import joins
 from sales_margin.plans import costing
+from sales_margin.sources.csv_files import read_written_csv, write_csv
 from sales_margin.sources.scratch import store
 from sales_margin.sources.tables import read_table, table_path
 from tests.helpers import at, frame, sale, sales_frame, sheet_frame, tuples
@@ -107,3 +110,11 @@ def test_corrections_leave_most_sales_in_place(spark, as_if_large, data_dir, sal
     corrected = corrected_sales(raw, store(costing.paid_sales(spark, data_dir)), sheet)
     assert shuffled_rows(corrected) < 0.1 * SALES
     assert tuples(corrected, "status") == [("kept",)] * (SALES - 1) + [("refunded",)]
+
+
+def test_compressed_csv_has_its_header_and_reads_back_unchanged(spark, tmp_path):
+    rows = spark.createDataFrame([(' a,"b"\r\nç ',), ("0085",)], ["text"]).coalesce(1)
+    write_csv(rows, str(tmp_path), gzip=True)
+    (file,) = tmp_path.glob("v1/part-*")
+    assert gzip.decompress(file.read_bytes()).startswith(b"text\n")
+    assert tuples(read_written_csv(spark, str(tmp_path))) == tuples(rows)
