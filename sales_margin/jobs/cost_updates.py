@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from sales_margin.functions.amounts import AMOUNT_TOLERANCE
 from sales_margin.operators.costing import DEFAULT_RULE, first_costs, with_profit
-from sales_margin.operators.joins import join_lookup
+from sales_margin.operators.joins import join_lookup, join_skewed
 from sales_margin.operators.portions import cut_ascending
 from sales_margin.operators.revisions import deciding_changes, validity_periods
 from sales_margin.plans.costing import enriched_sales
 from sales_margin.schemas import COST_KEY, SALE, SALE_TO_COST, TABLES
 from sales_margin.sources.batch_tables import KeyedTable
-from sales_margin.sources.monthly_table import MonthlyTable, months_of
-from sales_margin.sources.scratch import new_folder, store
+from sales_margin.sources.monthly_table import MonthlyTable, in_months, months_of
+from sales_margin.sources.scratch import new_folder, store, store_bulk
 from sales_margin.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -71,28 +71,24 @@ def reprice(table: MonthlyTable, changes: DataFrame) -> DataFrame:
     revised = store(
         deciding_changes(changes).select(*COST_KEY, F.struct("material_cost").alias("revision"))
     )
-
-    def with_new_cost(sales: DataFrame) -> DataFrame:
-        cost = DEFAULT_RULE.cost(F.col("sales_price"), F.col("revision.material_cost"))
-        moved = F.abs(cost - F.col("production_cost")) > AMOUNT_TOLERANCE
-        return join_lookup(sales, revised, SALE_TO_COST).withColumn(
-            "new_cost", F.when(F.col("revision").isNotNull() & moved, cost)
-        )
-
-    changed = store(
-        with_new_cost(table.read())
-        .where(F.col("new_cost").isNotNull())
-        .select(
-            *SALE,
-            "model_code",
-            F.col("production_cost").alias("old_cost"),
-            "new_cost",
-            (F.col("sales_price") - F.col("new_cost")).alias("new_profit"),
-        )
+    sales = table.read().drop("fingerprint")
+    cost = DEFAULT_RULE.cost(F.col("sales_price"), F.col("revision.material_cost"))
+    moved = F.abs(cost - F.col("production_cost")) > AMOUNT_TOLERANCE
+    repriced = store_bulk(
+        join_skewed(sales, revised, SALE_TO_COST, like=sales)
+        .withColumn("new_cost", F.when(F.col("revision").isNotNull() & moved, cost))
+        .drop("revision", "profit")
+    )
+    changed = repriced.where(F.col("new_cost").isNotNull()).select(
+        *SALE,
+        "model_code",
+        F.col("production_cost").alias("old_cost"),
+        "new_cost",
+        (F.col("sales_price") - F.col("new_cost")).alias("new_profit"),
     )
     months = months_of(changed)
     if months:
-        affected = with_new_cost(table.read_months(months))
+        affected = repriced.where(in_months(months))
         table.replace_months(with_profit(affected, F.coalesce("new_cost", "production_cost")))
     log.info("Repricing rewrote %d months of %s", len(months), table.path)
     return changed

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_margin.functions.calendar import utc_month
-from sales_margin.functions.fingerprints import FILING, with_filing
+from sales_margin.functions.fingerprints import FILING, fingerprint, with_filing
 from sales_margin.schemas import ENRICHED_SALE, ddl
 from sales_margin.sources import files
+from sales_margin.sources.parquet import compact_writer, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -56,12 +57,14 @@ class MonthlyTable:
         The sales may come from this table.
         """
         self._finish_swaps()
+        is_first = not self._month_folders(self.path)
         staged = files.OwnFolder(self.spark, self._swaps)
-        # Rebalancing gives each month few, full files and spreads a large month over many tasks.
-        filed = with_filing(sales.select(*ENRICHED_SALE)).hint("rebalance", "sale_month")
-        filed.write.mode("append").partitionBy("sale_month").parquet(staged.path)
+        filed = with_filing(sales.select(*ENRICHED_SALE))
+        # Fingerprints are over half of the bytes, so a copy that is written again goes without.
+        writer = compact_writer(filed if is_first else filed.drop("fingerprint"))
+        writer.mode("append").partitionBy("sale_month").parquet(staged.path)
         files.put_marker(self.spark, f"{staged.path}.begun")
-        self._swap_in(staged.path)
+        (self._move_in if is_first else self._swap_in)(staged.path)
         staged.remove()
 
     @property
@@ -75,9 +78,19 @@ class MonthlyTable:
                 log.warning("Finishing a swap of months that was cut off in %s", self.path)
                 self._swap_in(f"{self._swaps}/{name}")
 
+    def _month_folders(self, folder: str) -> list[str]:
+        names = files.list_names(self.spark, folder)
+        return [name for name in names if name.startswith("sale_month=")]
+
+    def _move_in(self, staged: str) -> None:
+        """Fill a table that has no month to replace, without writing the rows a second time."""
+        for name in self._month_folders(staged):
+            files.move(self.spark, f"{staged}/{name}", f"{self.path}/{name}")
+        files.put_marker(self.spark, f"{staged}.done")
+
     def _swap_in(self, staged: str) -> None:
-        rows = self._rows_in(staged)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rows = self._rows_in(staged).withColumn("fingerprint", fingerprint())
+        writer = compact_writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("sale_month").parquet(self.path)
         wanted = dict(rows.groupBy("sale_month").count().collect())
         found = self._rows_in(self.path).where(in_months(list(wanted))).count()
@@ -86,5 +99,5 @@ class MonthlyTable:
         files.put_marker(self.spark, f"{staged}.done")
 
     def _rows_in(self, folder: str) -> DataFrame:
-        reader = self.spark.read.schema(ddl(_STORED))
-        return reader.parquet(*([folder] if files.exists(self.spark, folder) else []))
+        folders = [folder] if files.exists(self.spark, folder) else []
+        return read_parquet(self.spark, *folders, schema=ddl(_STORED))

@@ -4,12 +4,15 @@ import gzip
 
 import pytest
 
+from sales_margin.functions.fingerprints import with_filing
 from sales_margin.jobs.mart import SalesMart
 from sales_margin.jobs.restatement import corrected_sales
 from sales_margin.models import offers
 from sales_margin.operators import joins
 from sales_margin.plans import costing
+from sales_margin.sources import files
 from sales_margin.sources.csv_files import read_written_csv, write_csv
+from sales_margin.sources.monthly_table import MonthlyTable
 from sales_margin.sources.scratch import store
 from sales_margin.sources.tables import read_table, table_path
 from tests.helpers import at, frame, sale, sales_frame, sheet_frame, tuples
@@ -118,3 +121,19 @@ def test_compressed_csv_has_its_header_and_reads_back_unchanged(spark, tmp_path)
     (file,) = tmp_path.glob("v1/part-*")
     assert gzip.decompress(file.read_bytes()).startswith(b"text\n")
     assert tuples(read_written_csv(spark, str(tmp_path))) == tuples(rows)
+
+
+def test_first_months_are_moved_in_and_a_cut_off_move_is_finished(
+    spark, folder, data_dir, monkeypatch
+):
+    move = files.move
+
+    def move_once(*arguments):
+        move(*arguments)
+        raise OSError("the machine went away")
+
+    table, enriched = MonthlyTable(spark, folder), costing.enriched_sales(spark, data_dir)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "move", move_once)
+        table.replace_months(enriched)
+    assert tuples(table.read()) == tuples(with_filing(enriched))
