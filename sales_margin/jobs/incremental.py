@@ -7,15 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_margin.functions.fingerprints import FILING
+from sales_margin.functions.fingerprints import FILING, with_filing
 from sales_margin.operators.arrivals import unseen_sales
 from sales_margin.operators.costing import apply_costs, clean_and_enrich, first_costs
 from sales_margin.operators.joins import join_lookup
 from sales_margin.operators.portions import cut_ascending
-from sales_margin.schemas import ENRICHED_SALE
+from sales_margin.schemas import ENRICHED_SALE, SALE, conform
 from sales_margin.sources.batch_tables import BatchTable
 from sales_margin.sources.monthly_table import MonthlyTable, in_months, months_of
-from sales_margin.sources.scratch import new_folder, store
+from sales_margin.sources.scratch import new_folder, store, store_bulk
 from sales_margin.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ REFRESH_FROM = date(2024, 12, 1)
 def received_sales_table(spark: SparkSession, path: str) -> BatchTable:
     """The table that ``merge_batches`` fills: enriched sales and the day each first arrived."""
     columns = {**ENRICHED_SALE, "first_received_on": "date", **FILING}
-    return BatchTable(spark, path, columns, partitioned_by=["sale_month"])
+    return BatchTable(spark, path, columns, partitioned_by=["sale_month"], gathered=False)
 
 
 def merge_batches(
@@ -45,7 +45,10 @@ def merge_batches(
         if table.holds(batch_id):
             inserted.append(0)
         else:
-            table.append(batch_id, apply_costs(unseen_sales(batch, table.read()), lookup))
+            unseen = unseen_sales(batch, table.read()).drop(*FILING)
+            costed = apply_costs(unseen, lookup, like=conform(batch, SALE))
+            # Fingerprints do not compress, so they are added behind the join.
+            table.append(batch_id, with_filing(costed))
             inserted.append(table.read_batches([batch_id]).count())
         log.info("Batch %d inserted %d rows into %s", batch_id, inserted[-1], table.path)
     return inserted
@@ -59,7 +62,8 @@ def refresh_months(
     Only months with an arrival are read, and only those that gain a row are written.
     """
     unseen = unseen_sales(arrivals, table.read())
-    new = store(apply_costs(unseen, first_costs(cost_sheet)).select(*ENRICHED_SALE))
+    costed = apply_costs(unseen, first_costs(cost_sheet), like=conform(arrivals, SALE))
+    new = store_bulk(costed.select(*ENRICHED_SALE))
     months = months_of(new)
     if months:
         table.replace_months(table.read_months(months).select(*ENRICHED_SALE).unionByName(new))

@@ -1,23 +1,38 @@
 """Telling new sales from those that a table already holds."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from sales_margin.functions.fingerprints import with_filing
+from sales_margin.functions.fingerprints import FILING, with_filing
 from sales_margin.operators.cleaning import ARRIVAL_COLUMN, first_arrivals, paid
 from sales_margin.schemas import TABLES, conform
-from sales_margin.sources.monthly_table import in_months, months_of
-from sales_margin.sources.scratch import store
+from sales_margin.sources.monthly_table import in_months
+from sales_margin.sources.scratch import store_bulk
 
 
 def unseen_sales(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """The paid, valid sales among raw arrivals that ``stored`` lacks, with ``first_received_on``.
 
     The table may be far larger than the arrivals. Of it, only the ``fingerprint`` is read, and only
-    where its ``sale_month`` has an arrival. The result has these two columns as well.
+    where its ``sale_month`` has an arrival. The result has these two columns as well. Sales are
+    joined to the repeats only in months that have both new and repeated ones.
     """
     sales = first_arrivals(paid(conform(arrivals, TABLES["option_sales"])))
-    offered = store(with_filing(sales).withColumnRenamed(ARRIVAL_COLUMN, "first_received_on"))
-    nearby = stored.where(in_months(months_of(offered))).select("fingerprint")
+    offered = with_filing(store_bulk(sales.withColumnRenamed(ARRIVAL_COLUMN, "first_received_on")))
+    sizes = _month_sizes(offered)
+    nearby = stored.where(in_months(list(sizes))).select(*FILING)
+    shared_months = list(_month_sizes(nearby))
+    if not shared_months:
+        return offered
+    doubtful = offered.where(in_months(shared_months))
     # Asked this way round, Spark can send a small batch to the table and leave the table in place.
-    repeated = nearby.join(offered, "fingerprint", "left_semi")
-    return offered.join(repeated, "fingerprint", "left_anti").select(*offered.columns)
+    repeated = store_bulk(nearby.join(doubtful, "fingerprint", "left_semi").distinct())
+    repeats = _month_sizes(repeated)
+    mixed = in_months([month for month, count in repeats.items() if count < sizes[month]])
+    sifted = offered.where(mixed).join(repeated.where(mixed), "fingerprint", "left_anti")
+    return offered.where(~in_months(list(repeats))).unionByName(sifted)
+
+
+def _month_sizes(rows: DataFrame) -> dict[date | None, int]:
+    return dict(rows.groupBy("sale_month").count().collect())

@@ -5,10 +5,12 @@ import gzip
 import pytest
 
 from sales_margin.functions.fingerprints import with_filing
+from sales_margin.jobs.incremental import merge_batches, received_sales_table
 from sales_margin.jobs.mart import SalesMart
 from sales_margin.jobs.restatement import corrected_sales
 from sales_margin.models import offers
 from sales_margin.operators import joins
+from sales_margin.operators.arrivals import unseen_sales
 from sales_margin.plans import costing
 from sales_margin.sources import files
 from sales_margin.sources.csv_files import read_written_csv, write_csv
@@ -137,3 +139,13 @@ def test_first_months_are_moved_in_and_a_cut_off_move_is_finished(
         patch.setattr(files, "move", move_once)
         table.replace_months(enriched)
     assert tuples(table.read()) == tuples(with_filing(enriched))
+
+
+def test_wholly_new_and_wholly_repeated_months_are_not_shuffled_again(
+    spark, as_if_large, folder, sales, sheet
+):
+    table, january = received_sales_table(spark, folder), sales.sold_at < at(31)
+    merge_batches(table, [sales.where(january)], sheet)
+    unseen = unseen_sales(sales, table.read())
+    assert shuffled_rows(unseen) == 0
+    assert tuples(unseen, "vin", "sold_at") == tuples(sales.where(~january), "vin", "sold_at")
