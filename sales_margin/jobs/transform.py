@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from sales_margin.operators.cleaning import audit_copies, count_copies, valid_sales
 from sales_margin.operators.costing import DEFAULT_RULE, CostingRule, apply_costs, usable_costs
 from sales_margin.sources.csv_files import write_csv
-from sales_margin.sources.inputs import read_cost_sheet, read_sales
-from sales_margin.sources.scratch import new_folder, store
+from sales_margin.sources.inputs import is_parquet, read_cost_sheet, read_sales
+from sales_margin.sources.scratch import new_folder, store_bulk
 from sales_margin.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -33,13 +33,14 @@ def run_transform(
     costs_path: str,
     destinations: Sequence[str],
     rule: CostingRule = DEFAULT_RULE,
+    gzip: bool = False,
     **csv_options: bool,
 ) -> TransformOutcome:
     """Enrich the sales at one location from the cost sheet at another, and write each destination.
 
     If no sale has a valid VIN, the input is taken to be broken: nothing is written and older
     output stays, as it does if the job fails. Valid sales without a positive price give output
-    with only a header. ``csv_options`` are those of ``read_csv``.
+    with only a header. ``gzip`` compresses the output. ``csv_options`` are those of ``read_csv``.
 
     Raises:
         MissingColumnError: if an input lacks a required column.
@@ -48,10 +49,14 @@ def run_transform(
         destinations = [destinations]
     sales = read_sales(spark, sales_path, **csv_options)
     cost_rows = usable_costs(read_cost_sheet(spark, costs_path, **csv_options), sales, rule)
+    valid = valid_sales(sales)
+    if not is_parquet(sales_path):
+        # The keys are read ahead of the rows, and CSV is too slow to parse more than once.
+        valid = store_bulk(valid)
 
-    # Prices are filtered last, so that one pass over the input serves the audit and every copy.
-    counted = count_copies(valid_sales(sales))
-    costed = store(apply_costs(counted, cost_rows, rule))
+    # Prices are filtered last, so that one shuffle of the input serves the audit and every copy.
+    counted = count_copies(valid)
+    costed = store_bulk(apply_costs(counted, cost_rows, rule, like=valid))
     audit = audit_copies(counted if rule.all_matches else costed).first()
     enriched = costed.where(rule.keeps(F.col("sales_price"))).drop("_copies")
 
@@ -59,7 +64,7 @@ def run_transform(
         log.error("No sale in %s has a valid VIN; nothing was written", sales_path)
         return TransformOutcome(enriched, 0, 0, written=False)
     log.info("Removed %d duplicates from %d rows", audit.duplicates_removed, audit.rows_before)
-    write_csv(enriched, *destinations)
+    write_csv(enriched, *destinations, gzip=gzip)
     log.info("Published the enriched sales to %s", ", ".join(destinations))
     return TransformOutcome(enriched, audit.rows_before, audit.duplicates_removed, written=True)
 
