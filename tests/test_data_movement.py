@@ -12,11 +12,14 @@ from sales_margin.models import offers
 from sales_margin.operators import joins
 from sales_margin.operators.arrivals import unseen_sales
 from sales_margin.plans import costing
+from sales_margin.session import using_settings
 from sales_margin.sources import files
 from sales_margin.sources.csv_files import read_written_csv, write_csv
 from sales_margin.sources.monthly_table import MonthlyTable
 from sales_margin.sources.scratch import store
 from sales_margin.sources.tables import read_table, table_path
+from sales_margin.streaming import job
+from sales_margin.streaming.sales import EnrichedSalesJob
 from tests.helpers import at, frame, sale, sales_frame, sheet_frame, tuples
 
 SALES = 1200
@@ -149,3 +152,24 @@ def test_wholly_new_and_wholly_repeated_months_are_not_shuffled_again(
     unseen = unseen_sales(sales, table.read())
     assert shuffled_rows(unseen) == 0
     assert tuples(unseen, "vin", "sold_at") == tuples(sales.where(~january), "vin", "sold_at")
+
+
+def test_catching_up_leaves_no_log_for_the_next_start_to_replay(tmp_path, sales, sheet):
+    stream = EnrichedSalesJob(sheet, str(tmp_path / "in"), str(tmp_path), partitions=2)
+    sales.write.parquet(stream.inbox)
+    stream.catch_up()
+    assert not list(tmp_path.rglob("*.changelog"))
+
+    sales.write.mode("append").parquet(stream.inbox)
+    running = stream.start(every="1 second")
+    running.processAllAvailable()
+    running.stop()
+    assert list(tmp_path.rglob("*.changelog"))
+    assert stream.backfill(sales, portions=1).count() == SALES
+
+
+def test_state_partitions_come_in_whole_waves(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(job, "ROWS_PER_STATE_PARTITION", 10)
+    with using_settings(spark, {"spark.sql.shuffle.partitions": str(9 * cores)}):
+        assert job.partitions_for(spark.range(15 * cores)) == 2 * cores
