@@ -89,7 +89,9 @@ def _transform(spark: SparkSession, options: Namespace) -> int:
         all_matches=options.all_matches,
     )
     inputs = options.sales, options.costs
-    outcome = run_transform(spark, *inputs, options.output, rule, **_csv_options(options))
+    outcome = run_transform(
+        spark, *inputs, options.output, rule, gzip=options.gzip, **_csv_options(options)
+    )
     return DONE if outcome.written else INCOMPLETE
 
 
@@ -225,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
         "--average-fallback": "try the option's mean cost before that share",
         "--keep-nonpositive": "keep free options and refunds, at a cost of 0",
         "--all-matches": "one row per matching line of the sheet, not only for the first",
+        "--gzip": "publish the CSV files compressed",
     }.items():
         transform.add_argument(flag, action="store_true", help=meaning)
 

@@ -77,4 +77,5 @@ def transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
         table_path(data_dir, "option_sales"),
         table_path(data_dir, "option_costs"),
         [f"{folder}/published", f"{folder}/archive"],
+        gzip=True,
     ).rows

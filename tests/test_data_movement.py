@@ -1,6 +1,7 @@
 """How much the jobs shuffle, write and give to one task, on sales made up for the tests."""
 
 import gzip
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +9,7 @@ from sales_margin.functions.fingerprints import with_filing
 from sales_margin.jobs.incremental import merge_batches, received_sales_table
 from sales_margin.jobs.mart import SalesMart
 from sales_margin.jobs.restatement import corrected_sales
+from sales_margin.jobs.transform import transform_job
 from sales_margin.models import offers
 from sales_margin.operators import joins
 from sales_margin.operators.arrivals import unseen_sales
@@ -16,7 +18,7 @@ from sales_margin.session import using_settings
 from sales_margin.sources import files
 from sales_margin.sources.csv_files import read_written_csv, write_csv
 from sales_margin.sources.monthly_table import MonthlyTable
-from sales_margin.sources.scratch import store
+from sales_margin.sources.scratch import shared_folder, store
 from sales_margin.sources.tables import read_table, table_path
 from sales_margin.streaming import job
 from sales_margin.streaming.sales import EnrichedSalesJob
@@ -173,3 +175,16 @@ def test_state_partitions_come_in_whole_waves(spark, monkeypatch):
     monkeypatch.setattr(job, "ROWS_PER_STATE_PARTITION", 10)
     with using_settings(spark, {"spark.sql.shuffle.partitions": str(9 * cores)}):
         assert job.partitions_for(spark.range(15 * cores)) == 2 * cores
+
+
+def run_and_list_csv(query, spark, data_dir):
+    """The query's result, and the endings of the CSV files that it published."""
+    shared = Path(shared_folder(spark))
+    before = set(shared.rglob("part-*.csv*"))
+    result = query(spark, data_dir)
+    return result, {path.suffix for path in set(shared.rglob("part-*.csv*")) - before}
+
+
+def test_the_main_job_publishes_compressed_files(spark, data_dir):
+    rows, endings = run_and_list_csv(transform_job, spark, data_dir)
+    assert (rows.count(), endings) == (SALES, {".gz"})
