@@ -120,7 +120,7 @@ def multi_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the enriched sales to two destinations, and total each copy to show they agree."""
     folder = new_folder(spark, "copies")
     copies = {name: f"{folder}/{name}" for name in ("published", "archive")}
-    write_csv_copies(enriched_sales(spark, data_dir), list(copies.values()))
+    write_csv_copies(enriched_sales(spark, data_dir), list(copies.values()), gzip=True)
     first, second = (
         read_written_csv(spark, path, ddl(ENRICHED_SALE)).withColumn("destination", F.lit(name))
         for name, path in copies.items()

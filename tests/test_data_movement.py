@@ -7,6 +7,7 @@ import pytest
 
 from sales_margin.functions.fingerprints import with_filing
 from sales_margin.jobs.incremental import merge_batches, received_sales_table
+from sales_margin.jobs.loading import multi_sink
 from sales_margin.jobs.mart import SalesMart
 from sales_margin.jobs.restatement import corrected_sales
 from sales_margin.jobs.transform import transform_job
@@ -188,3 +189,8 @@ def run_and_list_csv(query, spark, data_dir):
 def test_the_main_job_publishes_compressed_files(spark, data_dir):
     rows, endings = run_and_list_csv(transform_job, spark, data_dir)
     assert (rows.count(), endings) == (SALES, {".gz"})
+
+
+def test_both_copies_are_compressed_and_whole(spark, data_dir):
+    totals, endings = run_and_list_csv(multi_sink, spark, data_dir)
+    assert (tuples(totals, "sale_count"), endings) == ([(SALES,)] * 2, {".gz"})
