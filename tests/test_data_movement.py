@@ -1,12 +1,14 @@
 """How much the jobs shuffle, write and give to one task, on sales made up for the tests."""
 
 import gzip
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from sales_margin.functions.fingerprints import with_filing
-from sales_margin.jobs.incremental import merge_batches, received_sales_table
+from sales_margin.jobs.incremental import merge_batches, received_sales_table, refresh_months
 from sales_margin.jobs.loading import multi_sink
 from sales_margin.jobs.mart import SalesMart
 from sales_margin.jobs.restatement import corrected_sales
@@ -194,3 +196,18 @@ def test_the_main_job_publishes_compressed_files(spark, data_dir):
 def test_both_copies_are_compressed_and_whole(spark, data_dir):
     totals, endings = run_and_list_csv(multi_sink, spark, data_dir)
     assert (tuples(totals, "sale_count"), endings) == ([(SALES,)] * 2, {".gz"})
+
+
+def test_a_refresh_writes_each_fingerprint_once(spark, folder, sheet, monkeypatch):
+    table, swap_in, staged_columns = MonthlyTable(spark, folder), MonthlyTable._swap_in, set()
+
+    def watched(table, staged):
+        for path in Path(staged).rglob("part-*"):
+            staged_columns.update(pq.read_schema(path).names)
+        swap_in(table, staged)
+
+    monkeypatch.setattr(MonthlyTable, "_swap_in", watched)
+    batches = (sales_frame(spark, sale(vin=vin)) for vin in ("v1", "v2", "v2"))
+    january = [date(2024, 1, 1)]
+    assert [refresh_months(table, batch, sheet) for batch in batches] == [january, january, []]
+    assert "vin" in staged_columns and "fingerprint" not in staged_columns
