@@ -211,3 +211,14 @@ def test_a_refresh_writes_each_fingerprint_once(spark, folder, sheet, monkeypatc
     january = [date(2024, 1, 1)]
     assert [refresh_months(table, batch, sheet) for batch in batches] == [january, january, []]
     assert "vin" in staged_columns and "fingerprint" not in staged_columns
+
+
+def test_both_cost_candidates_take_one_shuffle_of_the_sales(spark, as_if_large, data_dir):
+    assert shuffled_rows(costing.join_cost_candidates(spark, data_dir)) < 1.1 * SALES
+
+
+def test_frequent_and_rare_options_share_the_removal_of_copies(
+    spark, as_if_large, data_dir, monkeypatch
+):
+    monkeypatch.setattr(joins, "FREQUENT_KEYS", 6)
+    assert shuffled_rows(costing.join_cost_candidates(spark, data_dir)) < 1.4 * SALES
