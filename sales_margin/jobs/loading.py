@@ -104,7 +104,7 @@ def load_csv(
 def table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the enriched sales as CSV, load that into a new table and return the table."""
     folder, table = new_folder(spark, "load"), unique_name("enriched_sales")
-    write_csv(enriched_sales(spark, data_dir), f"{folder}/published")
+    write_csv(enriched_sales(spark, data_dir), f"{folder}/published", gzip=True)
     load_csv(spark, f"{folder}/published", table, location=f"{folder}/table")
     return spark.table(table)
 

@@ -9,7 +9,7 @@ import pytest
 
 from sales_margin.functions.fingerprints import with_filing
 from sales_margin.jobs.incremental import merge_batches, received_sales_table, refresh_months
-from sales_margin.jobs.loading import multi_sink
+from sales_margin.jobs.loading import multi_sink, table_load
 from sales_margin.jobs.mart import SalesMart
 from sales_margin.jobs.restatement import corrected_sales
 from sales_margin.jobs.transform import transform_job
@@ -222,3 +222,8 @@ def test_frequent_and_rare_options_share_the_removal_of_copies(
 ):
     monkeypatch.setattr(joins, "FREQUENT_KEYS", 6)
     assert shuffled_rows(costing.join_cost_candidates(spark, data_dir)) < 1.4 * SALES
+
+
+def test_the_table_is_loaded_from_compressed_files(spark, data_dir):
+    rows, endings = run_and_list_csv(table_load, spark, data_dir)
+    assert (tuples(rows), endings) == (tuples(costing.enriched_sales(spark, data_dir)), {".gz"})
