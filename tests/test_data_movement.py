@@ -227,3 +227,7 @@ def test_frequent_and_rare_options_share_the_removal_of_copies(
 def test_the_table_is_loaded_from_compressed_files(spark, data_dir):
     rows, endings = run_and_list_csv(table_load, spark, data_dir)
     assert (tuples(rows), endings) == (tuples(costing.enriched_sales(spark, data_dir)), {".gz"})
+
+
+def test_choosing_a_cost_candidate_takes_one_shuffle_of_the_sales(spark, as_if_large, data_dir):
+    assert shuffled_rows(costing.drop_columns(spark, data_dir)) < 1.1 * SALES
