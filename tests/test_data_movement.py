@@ -231,3 +231,7 @@ def test_the_table_is_loaded_from_compressed_files(spark, data_dir):
 
 def test_choosing_a_cost_candidate_takes_one_shuffle_of_the_sales(spark, as_if_large, data_dir):
     assert shuffled_rows(costing.drop_columns(spark, data_dir)) < 1.1 * SALES
+
+
+def test_the_average_fallback_takes_one_shuffle_of_the_sales(spark, as_if_large, data_dir):
+    assert shuffled_rows(costing.enrich_average_fallback(spark, data_dir)) < 1.1 * SALES
