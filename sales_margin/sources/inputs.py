@@ -11,6 +11,7 @@ from sales_margin.schemas import (
     require_columns,
 )
 from sales_margin.sources.csv_files import read_csv
+from sales_margin.sources.parquet import read_parquet
 
 _FILE_ORDER = "_file_order"
 
@@ -56,9 +57,11 @@ def _read(
 ) -> DataFrame:
     if not is_parquet(path):
         return read_csv(spark, path, types, order_column=order_column, **csv_options)
-    rows = spark.read.parquet(path)
     if order_column:
-        rows = rows.withColumn(order_column, F.struct("_metadata.file_path", "_metadata.row_index"))
+        position = F.struct("_metadata.file_path", "_metadata.row_index")
+        rows = spark.read.parquet(path).withColumn(order_column, position)
+    else:
+        rows = read_parquet(spark, path)
     present = {name.lower() for name in rows.columns}
     return rows.withColumns(
         {name: F.col(name).cast(kind) for name, kind in types.items() if name in present}

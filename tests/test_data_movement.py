@@ -16,9 +16,9 @@ from sales_margin.jobs.transform import transform_job
 from sales_margin.models import offers
 from sales_margin.operators import joins
 from sales_margin.operators.arrivals import unseen_sales
-from sales_margin.plans import costing
+from sales_margin.plans import cleaning, costing
 from sales_margin.session import using_settings
-from sales_margin.sources import files
+from sales_margin.sources import files, parquet
 from sales_margin.sources.csv_files import read_written_csv, write_csv
 from sales_margin.sources.monthly_table import MonthlyTable
 from sales_margin.sources.scratch import shared_folder, store
@@ -235,3 +235,24 @@ def test_choosing_a_cost_candidate_takes_one_shuffle_of_the_sales(spark, as_if_l
 
 def test_the_average_fallback_takes_one_shuffle_of_the_sales(spark, as_if_large, data_dir):
     assert shuffled_rows(costing.enrich_average_fallback(spark, data_dir)) < 1.1 * SALES
+
+
+@pytest.fixture
+def scan_tasks(spark, data_dir, monkeypatch):
+    """How many tasks a query's scans have at least, in a session that would give each just one."""
+
+    def count(query):
+        settings = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "0"}
+        with using_settings(spark, settings):
+            expected, before = tuples(query(spark, data_dir)), spark.conf.getAll
+            monkeypatch.setattr(parquet, "SPLIT_BYTES", 4096)
+            rows = query(spark, data_dir)
+            scans = [node for node in plan_nodes(rows) if node.nodeName().startswith("Scan")]
+            assert tuples(rows) == expected and spark.conf.getAll == before
+            return min(scan.inputRDD().getNumPartitions() for scan in scans)
+
+    return count
+
+
+def test_copies_are_dropped_from_small_splits(scan_tasks):
+    assert scan_tasks(cleaning.distinct_rows) >= 6
