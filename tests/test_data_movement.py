@@ -256,3 +256,7 @@ def scan_tasks(spark, data_dir, monkeypatch):
 
 def test_copies_are_dropped_from_small_splits(scan_tasks):
     assert scan_tasks(cleaning.distinct_rows) >= 6
+
+
+def test_copies_are_counted_in_small_splits(scan_tasks):
+    assert scan_tasks(cleaning.duplicate_audit) >= 6
