@@ -260,3 +260,7 @@ def test_copies_are_dropped_from_small_splits(scan_tasks):
 
 def test_copies_are_counted_in_small_splits(scan_tasks):
     assert scan_tasks(cleaning.duplicate_audit) >= 6
+
+
+def test_first_arrivals_are_found_in_small_splits(scan_tasks):
+    assert scan_tasks(cleaning.cleaning_funnel) >= 6
