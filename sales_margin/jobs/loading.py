@@ -112,7 +112,7 @@ def table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched sales as a reader of the published CSV finds them: empty texts are null."""
     folder = new_folder(spark, "published")
-    write_csv(enriched_sales(spark, data_dir), folder)
+    write_csv(enriched_sales(spark, data_dir), folder, gzip=True)
     return read_written_csv(spark, folder, ddl(ENRICHED_SALE))
 
 

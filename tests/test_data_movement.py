@@ -9,7 +9,7 @@ import pytest
 
 from sales_margin.functions.fingerprints import with_filing
 from sales_margin.jobs.incremental import merge_batches, received_sales_table, refresh_months
-from sales_margin.jobs.loading import multi_sink, table_load
+from sales_margin.jobs.loading import csv_sink, multi_sink, table_load
 from sales_margin.jobs.mart import SalesMart
 from sales_margin.jobs.restatement import corrected_sales
 from sales_margin.jobs.transform import transform_job
@@ -264,3 +264,8 @@ def test_copies_are_counted_in_small_splits(scan_tasks):
 
 def test_first_arrivals_are_found_in_small_splits(scan_tasks):
     assert scan_tasks(cleaning.cleaning_funnel) >= 6
+
+
+def test_published_sales_are_read_back_from_compressed_files(spark, data_dir):
+    rows, endings = run_and_list_csv(csv_sink, spark, data_dir)
+    assert (tuples(rows), endings) == (tuples(costing.enriched_sales(spark, data_dir)), {".gz"})
