@@ -269,3 +269,7 @@ def test_first_arrivals_are_found_in_small_splits(scan_tasks):
 def test_published_sales_are_read_back_from_compressed_files(spark, data_dir):
     rows, endings = run_and_list_csv(csv_sink, spark, data_dir)
     assert (tuples(rows), endings) == (tuples(costing.enriched_sales(spark, data_dir)), {".gz"})
+
+
+def test_sales_are_cleaned_in_small_splits(scan_tasks):
+    assert scan_tasks(cleaning.clean_sales) >= 6
