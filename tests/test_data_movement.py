@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sales_margin.functions.fingerprints import with_filing
 from sales_margin.jobs.incremental import merge_batches, received_sales_table, refresh_months
@@ -14,8 +15,9 @@ from sales_margin.jobs.mart import SalesMart
 from sales_margin.jobs.restatement import corrected_sales
 from sales_margin.jobs.transform import transform_job
 from sales_margin.models import offers
-from sales_margin.operators import joins
+from sales_margin.operators import grouping, joins
 from sales_margin.operators.arrivals import unseen_sales
+from sales_margin.operators.cleaning import clean
 from sales_margin.plans import cleaning, costing
 from sales_margin.session import using_settings
 from sales_margin.sources import files, parquet
@@ -25,7 +27,16 @@ from sales_margin.sources.scratch import shared_folder, store
 from sales_margin.sources.tables import read_table, table_path
 from sales_margin.streaming import job
 from sales_margin.streaming.sales import EnrichedSalesJob
-from tests.helpers import at, frame, sale, sales_frame, sheet_frame, tuples
+from tests.helpers import (
+    assert_same_table,
+    at,
+    frame,
+    sale,
+    sales_frame,
+    sheet_frame,
+    stated,
+    tuples,
+)
 
 SALES = 1200
 
@@ -273,3 +284,39 @@ def test_published_sales_are_read_back_from_compressed_files(spark, data_dir):
 
 def test_sales_are_cleaned_in_small_splits(scan_tasks):
     assert scan_tasks(cleaning.clean_sales) >= 6
+
+
+@pytest.fixture
+def outgrown_session(spark, monkeypatch):
+    """Two shuffle partitions, for tables that need many more tasks than that."""
+    for name, value in {"TASK_ROWS": 100, "TASK_BYTES": 1024, "SAMPLED_SHARE": 1.0}.items():
+        monkeypatch.setattr(grouping, name, value)
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
+def widest_shuffle(rows):
+    shuffles = (node for node in plan_nodes(rows) if node.nodeName() == "Exchange")
+    return max(node.numPartitions() for node in shuffles)
+
+
+def test_no_task_cleans_much_of_a_large_table(spark, outgrown_session, data_dir):
+    cleaned = cleaning.clean_sales(spark, data_dir)
+    sizes = [size for _, size in cleaned.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == SALES and max(sizes) < 0.15 * SALES
+    assert shuffled_rows(cleaned) == SALES
+
+
+def test_a_crowd_of_copies_in_a_large_table_collapses_before_its_shuffle(
+    spark, outgrown_session, sales
+):
+    crowd = sales_frame(spark, *[sale(vin="tbd", sold_at=None)] * (4 * SALES))
+    cleaned = clean(store(sales.unionByName(crowd)))
+    assert shuffled_rows(cleaned) < 1.1 * SALES
+    assert tuples(cleaned) == tuples(sales.unionByName(crowd.limit(1)).drop("received_on"))
+
+
+def test_small_tasks_clean_awkward_sales_as_stated(spark, outgrown_session, awkward_dir):
+    cleaned = cleaning.clean_sales(spark, awkward_dir)
+    assert widest_shuffle(cleaned) > 2
+    assert_same_table(cleaned, stated("clean_sales", awkward_dir))
