@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 
 from sales_margin.functions.fingerprints import FILING, with_filing
 from sales_margin.operators.cleaning import ARRIVAL_COLUMN, first_arrivals, paid
+from sales_margin.operators.joins import join_sparse
 from sales_margin.schemas import TABLES, conform
 from sales_margin.sources.monthly_table import in_months
 from sales_margin.sources.scratch import store_bulk
 
+# Arrivals below this share of the stored sales of their months are worth a Bloom filter.
+SPARSE_SHARE = 0.25
+
 
 def unseen_sales(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """The paid, valid sales among raw arrivals that ``stored`` lacks, with ``first_received_on``.
@@ -22,12 +26,16 @@ def unseen_sales(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     offered = with_filing(store_bulk(sales.withColumnRenamed(ARRIVAL_COLUMN, "first_received_on")))
     sizes = _month_sizes(offered)
     nearby = stored.where(in_months(list(sizes))).select(*FILING)
-    shared_months = list(_month_sizes(nearby))
-    if not shared_months:
+    held = _month_sizes(nearby)
+    if not held:
         return offered
-    doubtful = offered.where(in_months(shared_months))
-    # Asked this way round, Spark can send a small batch to the table and leave the table in place.
-    repeated = store_bulk(nearby.join(doubtful, "fingerprint", "left_semi").distinct())
+    doubtful = offered.where(in_months(list(held))).select("fingerprint")
+    # Asked this way round, a small batch or its filter goes to the table, which stays in place.
+    if sum(sizes[month] for month in held) < SPARSE_SHARE * sum(held.values()):
+        matches = join_sparse(nearby, doubtful, ["fingerprint"], "left_semi")
+    else:
+        matches = nearby.join(doubtful, "fingerprint", "left_semi")
+    repeated = store_bulk(matches.distinct())
     repeats = _month_sizes(repeated)
     mixed = in_months([month for month, count in repeats.items() if count < sizes[month]])
     sifted = offered.where(mixed).join(repeated.where(mixed), "fingerprint", "left_anti")

@@ -9,13 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from sales_margin.functions.fingerprints import with_filing
-from sales_margin.jobs.incremental import merge_batches, received_sales_table, refresh_months
+from sales_margin.jobs.incremental import (
+    late_month_refresh,
+    merge_batches,
+    received_sales_table,
+    refresh_months,
+)
 from sales_margin.jobs.loading import csv_sink, multi_sink, table_load
 from sales_margin.jobs.mart import SalesMart
 from sales_margin.jobs.restatement import corrected_sales
 from sales_margin.jobs.transform import transform_job
 from sales_margin.models import offers
-from sales_margin.operators import grouping, joins
+from sales_margin.operators import arrivals, grouping, joins
 from sales_margin.operators.arrivals import unseen_sales
 from sales_margin.operators.cleaning import clean
 from sales_margin.plans import cleaning, costing
@@ -23,7 +28,7 @@ from sales_margin.session import using_settings
 from sales_margin.sources import files, parquet
 from sales_margin.sources.csv_files import read_written_csv, write_csv
 from sales_margin.sources.monthly_table import MonthlyTable
-from sales_margin.sources.scratch import shared_folder, store
+from sales_margin.sources.scratch import shared_folder, store, store_bulk
 from sales_margin.sources.tables import read_table, table_path
 from sales_margin.streaming import job
 from sales_margin.streaming.sales import EnrichedSalesJob
@@ -320,3 +325,26 @@ def test_small_tasks_clean_awkward_sales_as_stated(spark, outgrown_session, awkw
     cleaned = cleaning.clean_sales(spark, awkward_dir)
     assert widest_shuffle(cleaned) > 2
     assert_same_table(cleaned, stated("clean_sales", awkward_dir))
+
+
+def test_a_few_late_sales_leave_the_stored_fingerprints_in_place(
+    spark, as_if_large, sales, monkeypatch
+):
+    moved = []
+
+    def watched(rows):
+        moved.append(shuffled_rows(rows))
+        return store_bulk(rows)
+
+    monkeypatch.setattr(arrivals, "store_bulk", watched)
+    late = [sale(vin="late", sold_at=at(day)) for day in (5, 40, 70)]
+    unseen = unseen_sales(sales_frame(spark, sale(vin="v0"), *late), store(with_filing(sales)))
+    assert tuples(unseen, "vin", "sold_at") == tuples(sales_frame(spark, *late), "vin", "sold_at")
+    assert sum(moved) < 0.05 * SALES
+
+
+def test_small_tasks_refresh_awkward_months_as_stated(
+    spark, as_if_large, outgrown_session, awkward_dir
+):
+    months = late_month_refresh(spark, awkward_dir)
+    assert_same_table(months, stated("late_month_refresh", awkward_dir))
