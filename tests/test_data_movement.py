@@ -348,3 +348,12 @@ def test_small_tasks_refresh_awkward_months_as_stated(
 ):
     months = late_month_refresh(spark, awkward_dir)
     assert_same_table(months, stated("late_month_refresh", awkward_dir))
+
+
+def test_sales_of_rare_options_are_shuffled_once_for_both_cost_candidates(
+    spark, as_if_large, outgrown_session, data_dir, awkward_dir, monkeypatch
+):
+    monkeypatch.setattr(joins, "FREQUENT_KEYS", 1)
+    for query in (costing.join_cost_candidates, costing.drop_columns):
+        assert shuffled_rows(query(spark, data_dir)) < 2 * SALES
+        assert_same_table(query(spark, awkward_dir), stated(query.__name__, awkward_dir))
