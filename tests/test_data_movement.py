@@ -357,3 +357,12 @@ def test_sales_of_rare_options_are_shuffled_once_for_both_cost_candidates(
     for query in (costing.join_cost_candidates, costing.drop_columns):
         assert shuffled_rows(query(spark, data_dir)) < 2 * SALES
         assert_same_table(query(spark, awkward_dir), stated(query.__name__, awkward_dir))
+
+
+def test_sales_of_rare_options_are_shuffled_once_for_the_average_fallback(
+    spark, as_if_large, outgrown_session, data_dir, awkward_dir, monkeypatch
+):
+    monkeypatch.setattr(joins, "FREQUENT_KEYS", 1)
+    assert shuffled_rows(costing.enrich_average_fallback(spark, data_dir)) < 2 * SALES
+    enriched = costing.enrich_average_fallback(spark, awkward_dir)
+    assert_same_table(enriched, stated("enrich_average_fallback", awkward_dir))
