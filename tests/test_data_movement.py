@@ -366,3 +366,11 @@ def test_sales_of_rare_options_are_shuffled_once_for_the_average_fallback(
     assert shuffled_rows(costing.enrich_average_fallback(spark, data_dir)) < 2 * SALES
     enriched = costing.enrich_average_fallback(spark, awkward_dir)
     assert_same_table(enriched, stated("enrich_average_fallback", awkward_dir))
+
+
+def test_copies_are_counted_by_as_many_tasks_as_the_table_needs(
+    spark, outgrown_session, data_dir, awkward_dir
+):
+    assert widest_shuffle(cleaning.duplicate_audit(spark, data_dir)) >= 12
+    audit = cleaning.duplicate_audit(spark, awkward_dir)
+    assert_same_table(audit, stated("duplicate_audit", awkward_dir))
