@@ -374,3 +374,11 @@ def test_copies_are_counted_by_as_many_tasks_as_the_table_needs(
     assert widest_shuffle(cleaning.duplicate_audit(spark, data_dir)) >= 12
     audit = cleaning.duplicate_audit(spark, awkward_dir)
     assert_same_table(audit, stated("duplicate_audit", awkward_dir))
+
+
+def test_first_arrivals_are_found_by_as_many_tasks_as_the_table_needs(
+    spark, outgrown_session, data_dir, awkward_dir
+):
+    assert widest_shuffle(cleaning.cleaning_funnel(spark, data_dir)) >= 12
+    funnel = cleaning.cleaning_funnel(spark, awkward_dir)
+    assert_same_table(funnel, stated("cleaning_funnel", awkward_dir))
